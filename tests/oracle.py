@@ -38,7 +38,7 @@ def norm(v):
         f = float(v)
         if math.isnan(f):
             return "nan"
-        return round(f, 6)
+        return f
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, dt.date):
@@ -46,8 +46,24 @@ def norm(v):
     return v
 
 
+def _sortable(x):
+    if isinstance(x, float):
+        return (False, f"{x:.6g}")
+    if isinstance(x, tuple):
+        return (False, str(tuple(_sortable(y) for y in x)))
+    return (x is None, str(x))
+
+
 def _key(t):
-    return tuple((x is None, str(x)) for x in t)
+    return tuple(_sortable(x) for x in t)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_matches_sql(df: DataFrame, sql: str, root: str, columns: list[str] | None = None) -> int:
@@ -58,10 +74,10 @@ def assert_matches_sql(df: DataFrame, sql: str, root: str, columns: list[str] |
     want = [tuple(norm(x) for x in row[: len(cols)]) if columns is None else tuple(norm(row[cols_index]) for cols_index in range(len(cols))) for row in expected]
     got.sort(key=_key)
     want.sort(key=_key)
-    if got != want:
-        gs, ws = set(got), set(want)
-        only_got = [r for r in got if r not in ws][:5]
-        only_want = [r for r in want if r not in gs][:5]
+    if len(got) != len(want) or not all(_close(g, w) for g, w in zip(got, want)):
+        bad = [(g, w) for g, w in zip(got, want) if not _close(g, w)]
+        only_got = [b[0] for b in bad][:3]
+        only_want = [b[1] for b in bad][:3]
         raise AssertionError(
             f"{len(got)} rows vs {len(want)} expected\nonly in DataFrame: {only_got}\nonly in SQL: {only_want}"
         )
