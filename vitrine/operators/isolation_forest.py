@@ -10,6 +10,7 @@ are gathered to interpolate.
 
 from __future__ import annotations
 
+import functools
 import math
 from collections.abc import Iterator
 
@@ -83,7 +84,7 @@ def grow_tree(x: np.ndarray, rng: np.random.Generator, max_depth: int) -> tuple[
     return feature, threshold, left, right, size
 
 
-def _fit_group(key, pdf: pd.DataFrame, n_trees: int, max_samples: int, seed: int) -> pd.DataFrame:
+def _fit_group(key: tuple, pdf: pd.DataFrame, n_trees: int, max_samples: int, seed: int) -> pd.DataFrame:
     category = key[0]
     pdf = pdf.sort_values("id", kind="mergesort")
     x = pdf[FEATURE_COLUMNS].to_numpy(dtype=float)
@@ -115,7 +116,7 @@ def fit_isolation_forests(scaled: DataFrame, n_trees: int = N_TREES, max_samples
     ship_package(scaled.sparkSession)
     sample = forest_sample(scaled, n_trees, max_samples, seed).select("category", "id", "n_rows", *FEATURE_COLUMNS)
     return sample.groupBy("category").applyInPandas(
-        lambda key, pdf: _fit_group(key, pdf, n_trees, max_samples, seed), FOREST_SCHEMA
+        functools.partial(_fit_group, n_trees=n_trees, max_samples=max_samples, seed=seed), FOREST_SCHEMA
     )
 
 
