@@ -48,19 +48,28 @@ def with_offer_features(rows: DataFrame) -> DataFrame:
     )
 
 
-def with_store_coverage(rows: DataFrame) -> DataFrame:
-    """Add ``num_stores_norm``: the snapshot's store count over the largest in the whole table."""
-    top = rows.agg(F.max("num_stores").alias("_m"))
+def coverage_divisor(rows: DataFrame) -> DataFrame:
+    """One row: the largest store count of the table (``_m``), the divisor of the coverage feature."""
+    return rows.agg(F.max("num_stores").alias("_m"))
+
+
+def with_store_coverage(rows: DataFrame, divisor: DataFrame | None = None) -> DataFrame:
+    """Add ``num_stores_norm``: the snapshot's store count over the largest in the whole table.
+
+    ``divisor`` (one row, column ``_m``) fixes the largest count, e.g. to score new rows with the
+    value a model was trained with.
+    """
+    top = coverage_divisor(rows) if divisor is None else divisor.select("_m")
     divisor = F.when(F.col("_m") > 0, F.col("_m")).otherwise(F.lit(1)).cast("double")
     return rows.crossJoin(F.broadcast(top)).withColumn(
         "num_stores_norm", F.coalesce(F.col("num_stores"), F.lit(1)).cast("double") / divisor
     ).drop("_m")
 
 
-def feature_rows(history: DataFrame, products: DataFrame) -> DataFrame:
+def feature_rows(history: DataFrame, products: DataFrame, divisor: DataFrame | None = None) -> DataFrame:
     """Enriched history with all four raw model features."""
     rows = with_offer_features(enriched_history(history, products))
-    return with_store_coverage(rows).withColumn("price_d", F.col("price").cast("double"))
+    return with_store_coverage(rows, divisor).withColumn("price_d", F.col("price").cast("double"))
 
 
 def offer_features(history: DataFrame, products: DataFrame) -> DataFrame:

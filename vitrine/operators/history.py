@@ -312,3 +312,9 @@ SELECT f.product_id, f.collected_at, f.first_id,
        date_diff('microsecond', f.collected_at, pm.prior) / 3600000000.0 AS lag_hours
 FROM f JOIN pm ON pm.id = f.first_id
 WHERE date_diff('microsecond', f.collected_at, pm.prior) / 3600000000.0 > 24"""
+
+STREAM_OFFER_COUNTS_SQL = """
+SELECT date_trunc('day', collected_at) + to_hours(CAST(hour(collected_at) - hour(collected_at) % 6 AS BIGINT)) AS run_start,
+       count(DISTINCT (product_id, collected_at)) AS snapshots,
+       count(DISTINCT id) AS offers
+FROM price_history GROUP BY 1"""

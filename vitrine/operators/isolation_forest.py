@@ -10,7 +10,6 @@ are gathered to interpolate.
 
 from __future__ import annotations
 
-import functools
 import math
 from collections.abc import Iterator
 
@@ -115,9 +114,11 @@ def fit_isolation_forests(scaled: DataFrame, n_trees: int = N_TREES, max_samples
     """One isolation forest per category on the z-scored features: a table of tree nodes."""
     ship_package(scaled.sparkSession)
     sample = forest_sample(scaled, n_trees, max_samples, seed).select("category", "id", "n_rows", *FEATURE_COLUMNS)
-    return sample.groupBy("category").applyInPandas(
-        functools.partial(_fit_group, n_trees=n_trees, max_samples=max_samples, seed=seed), FOREST_SCHEMA
-    )
+
+    def fit(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        return _fit_group(key, pdf, n_trees, max_samples, seed)
+
+    return sample.groupBy("category").applyInPandas(fit, FOREST_SCHEMA)
 
 
 def _forests_by_category(rows: list) -> dict:
@@ -222,6 +223,29 @@ def exact_percentile(df: DataFrame, group: str, value: str, p: float, accuracy:
     return part.select(group, (v0 + (v1 - v0) * F.col("frac")).alias("percentile"))
 
 
+def category_thresholds(raw: DataFrame, contamination: float = CONTAMINATION) -> DataFrame:
+    """Per category the ``contamination`` quantile of the raw scores (the outlier threshold)."""
+    return exact_percentile(raw.filter(F.col("raw").isNotNull()), "category", "raw", contamination)
+
+
+def scoring_gates(scaled: DataFrame, min_table_rows: int = 10, min_category_rows: int = 5) -> DataFrame:
+    """Per category whether it is scored: the table has 10 rows or more and the category 5 or more."""
+    sizes = scaled.groupBy("category").agg(F.count(F.lit(1)).alias("cat_rows"))
+    total = scaled.agg(F.count(F.lit(1)).alias("total"))
+    return sizes.crossJoin(F.broadcast(total)).select(
+        "category", ((F.col("total") >= min_table_rows) & (F.col("cat_rows") >= min_category_rows)).alias("scorable")
+    )
+
+
+def label_scores(raw: DataFrame, thresholds: DataFrame, gates: DataFrame, keep: list[str]) -> DataFrame:
+    """Labels from raw scores: −1 below the category threshold, 1 otherwise, 0 where not scored."""
+    out = raw.join(F.broadcast(thresholds), "category", "left").join(F.broadcast(gates), "category", "left")
+    scorable = F.coalesce(F.col("scorable"), F.lit(False)) & F.col("raw").isNotNull() & F.col("percentile").isNotNull()
+    score = F.when(scorable, F.col("raw") - F.col("percentile")).otherwise(F.lit(0.0))
+    label = F.when(~scorable, 0).when(score < 0, -1).otherwise(1).cast("int")
+    return out.select(*keep, label.alias("anomaly"), score.alias("anomaly_score"))
+
+
 def score_anomalies(scaled: DataFrame, forests: DataFrame, contamination: float = CONTAMINATION,
                     min_table_rows: int = 10, min_category_rows: int = 5, keep: list[str] | None = None) -> DataFrame:
     """Label every row: −1 when its score is below its category's ``contamination`` quantile, else 1.
@@ -231,11 +255,6 @@ def score_anomalies(scaled: DataFrame, forests: DataFrame, contamination: float
     """
     keep = list(dict.fromkeys(["id", "category"] + (keep or [])))
     raw = raw_scores(scaled, forests, keep).persist()
-    threshold = exact_percentile(raw.filter(F.col("raw").isNotNull()), "category", "raw", contamination)
-    sizes = scaled.groupBy("category").agg(F.count(F.lit(1)).alias("_cat_rows"))
-    total = scaled.agg(F.count(F.lit(1)).alias("_total"))
-    out = raw.join(threshold, "category", "left").join(sizes, "category").crossJoin(F.broadcast(total))
-    scorable = (F.col("_total") >= min_table_rows) & (F.col("_cat_rows") >= min_category_rows) & F.col("raw").isNotNull()
-    score = F.when(scorable, F.col("raw") - F.col("percentile")).otherwise(F.lit(0.0))
-    label = F.when(~scorable, 0).when(score < 0, -1).otherwise(1).cast("int")
-    return out.select(*keep, label.alias("anomaly"), score.alias("anomaly_score"))
+    thresholds = category_thresholds(raw, contamination)
+    gates = scoring_gates(scaled, min_table_rows, min_category_rows)
+    return label_scores(raw, thresholds, gates, keep)

@@ -10,14 +10,15 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vitrine.operators.features import (
-    DEAL_THRESHOLD_PCT, FEATURES, apply_scaler, deal_table, feature_rows, filter_deals, fit_scaler,
+    DEAL_THRESHOLD_PCT, apply_scaler, coverage_divisor, deal_table, feature_rows, filter_deals, fit_scaler,
     replace_anomalies,
 )
-from vitrine.operators.history import DEFAULT_AS_OF
-from vitrine.operators.isolation_forest import fit_isolation_forests, score_anomalies
+from vitrine.operators.history import DEFAULT_AS_OF, enriched_history
+from vitrine.operators.isolation_forest import (
+    category_thresholds, fit_isolation_forests, label_scores, raw_scores, scoring_gates,
+)
 from vitrine.session import run_dir
 from vitrine.sources.tables import read_table
 from vitrine.sources.versions import VersionedTable
@@ -26,18 +27,21 @@ SCORED_KEEP = ["product_id", "store_name", "price", "avg_price", "discount_pct"]
 
 
 class ModelStore:
-    """Versioned model tables (scalers and forests) under one folder."""
+    """Versioned model tables under one folder: coverage divisor, scalers, forests, thresholds."""
 
     def __init__(self, spark: SparkSession, base: str | None = None):
         self.spark = spark
         self.base = (base or run_dir(spark, "models")).rstrip("/")
         self.scalers = VersionedTable(spark, f"{self.base}/scalers")
         self.forests = VersionedTable(spark, f"{self.base}/forests")
+        self.thresholds = VersionedTable(spark, f"{self.base}/thresholds")
+        self.divisors = VersionedTable(spark, f"{self.base}/coverage")
 
 
 def scaled_features(history: DataFrame, products: DataFrame, store: ModelStore) -> DataFrame:
-    """Z-scored features of every offer, with the scaler written to ``store`` first."""
-    features = feature_rows(history, products)
+    """Z-scored features of every offer, with the coverage divisor and scaler written to ``store`` first."""
+    divisor = store.divisors.publish(coverage_divisor(enriched_history(history, products)))
+    features = feature_rows(history, products, divisor)
     scaler = store.scalers.publish(fit_scaler(features))
     return apply_scaler(features, scaler)
 
@@ -48,10 +52,29 @@ def trained_forests(scaled: DataFrame, store: ModelStore) -> DataFrame:
 
 
 def detect(history: DataFrame, products: DataFrame, store: ModelStore) -> DataFrame:
-    """Every offer scored by its category's forest, with the fields a deal row needs."""
+    """Every offer scored by its category's forest, with the fields a deal row needs.
+
+    The per-category thresholds and scoring gates are written to ``store`` so that new offers can
+    later be scored against the same model.
+    """
     scaled = scaled_features(history, products, store)
     forests = trained_forests(scaled, store)
-    return score_anomalies(scaled, forests, keep=SCORED_KEEP)
+    keep = ["id", "category", *SCORED_KEEP]
+    raw = raw_scores(scaled, forests, keep).persist()
+    gates = scoring_gates(scaled)
+    thresholds = store.thresholds.publish(category_thresholds(raw).join(gates, "category"))
+    return label_scores(raw, thresholds.select("category", "percentile"), thresholds.select("category", "scorable"), keep)
+
+
+def score_new_offers(history: DataFrame, products: DataFrame, store: ModelStore) -> DataFrame:
+    """Score new offers against the newest stored model (divisor, scalers, forests, thresholds)."""
+    divisor = store.divisors.latest()
+    features = feature_rows(history, products, divisor)
+    scaled = apply_scaler(features, store.scalers.latest())
+    keep = ["id", "category", *SCORED_KEEP]
+    raw = raw_scores(scaled, store.forests.latest(), keep)
+    thresholds = store.thresholds.latest()
+    return label_scores(raw, thresholds.select("category", "percentile"), thresholds.select("category", "scorable"), keep)
 
 
 def detect_anomalies(spark: SparkSession, history: DataFrame, products: DataFrame, old_anomalies: DataFrame,
@@ -88,10 +111,3 @@ def run_detect_anomalies(spark: SparkSession, root: str, as_of: str = DEFAULT_AS
         read_table(spark, root, "anomalies"), as_of,
     )
 
-
-def scored_features(spark: SparkSession, root: str) -> DataFrame:
-    """Scored offers of ``root`` with their z-scored features (for inspection)."""
-    store = ModelStore(spark)
-    scaled = scaled_features(read_table(spark, root, "price_history"), read_table(spark, root, "products"), store)
-    forests = trained_forests(scaled, store)
-    return score_anomalies(scaled, forests, keep=SCORED_KEEP + FEATURES).withColumn("scored_at", F.current_timestamp())
