@@ -19,6 +19,7 @@ CASES = [
     ("alert_feed", A.run_alert_feed, A.ALERT_FEED_SQL),
     ("batch_alerts", A.run_batch_alerts, A.BATCH_ALERTS_SQL),
     ("daily_digest", A.run_daily_digest, A.DAILY_DIGEST_SQL),
+    ("top_anomalies", A.run_top_anomalies, A.TOP_ANOMALIES_SQL),
     ("list_products", C.run_list_products, C.LIST_PRODUCTS_SQL),
     ("product_detail", C.run_product_detail, C.PRODUCT_DETAIL_SQL),
 ]
