@@ -14,7 +14,7 @@ from vitrine.functions.text import parse_price, slug_from_url
 from vitrine.operators import ingest as I
 from vitrine.plans import collect as C
 from vitrine.sources.html import listing_links, product_page
-from vitrine.sources.tables import read_table
+from vitrine.sources.tables import SCHEMAS, read_table
 
 PAGE_SCHEMA = "url STRING, category STRING, html STRING, collected_at TIMESTAMP_NTZ, fetched_at TIMESTAMP_NTZ"
 
@@ -188,3 +188,22 @@ def test_frontier_and_slugs_match_reference_sql(spark, request, folder):
     root = request.getfixturevalue(folder)
     assert assert_matches_sql(I.run_search_frontier(spark, root), I.SEARCH_FRONTIER_SQL, root) > 0
     assert assert_matches_sql(I.run_product_slugs(spark, root), I.PRODUCT_SLUGS_SQL, root) > 0
+
+
+def test_unusable_pages_are_quarantined_with_reason(spark):
+    t0 = dt.datetime(2026, 11, 29, 6)
+    card = '<div class="OfferCardMin_OfferCardWrapper__a"><img alt="Loja"><p>R$ 10,00</p></div>'
+    pages = spark.createDataFrame([
+        ("https://www.comparador.example/tablet", "tablets", f"<h1>x</h1>{card}", t0, t0),
+        ("https://www.comparador.example/tablet/no-title", "tablets", card, t0, t0),
+        ("https://www.comparador.example/tablet/no-offer", "tablets", "<h1>y</h1><p>R$ 0,00</p>", t0, t0),
+        ("https://www.comparador.example/tablet/ok", "tablets", f"<h1>ok</h1>{card}", t0, t0),
+    ], PAGE_SCHEMA)
+    reasons = {r["url"].rsplit("/", 1)[-1]: r["reason"] for r in I.drop_reason(pages).collect()}
+    assert reasons == {"tablet": "no_slug", "no-title": "no_title", "no-offer": "no_offer", "ok": None}
+    products = spark.createDataFrame([], SCHEMAS["products"])
+    history = spark.createDataFrame([], SCHEMAS["price_history"])
+    store = C.IngestStore(spark)
+    appended = C.collect_prices(spark, pages, products, history, store).collect()
+    assert [(r["slug"], r["price"]) for r in appended] == [("ok", Decimal("10.00"))]
+    assert sorted(r["reason"] for r in spark.read.parquet(store.quarantine).collect()) == ["no_offer", "no_slug", "no_title"]

@@ -28,7 +28,7 @@ from vitrine.functions.ranking import number_rows
 from vitrine.operators.alerts import pending_deals
 from vitrine.operators.history import DEFAULT_AS_OF, enriched_history
 from vitrine.operators.market import current_market
-from vitrine.session import run_dir, ship_package
+from vitrine.session import run_dir, ship_package, work_partitions
 from vitrine.sources.tables import read_table
 from vitrine.sources.versions import VersionedTable
 
@@ -243,31 +243,29 @@ def _fourier(days_since_epoch: np.ndarray, order: int) -> np.ndarray:
     return np.column_stack(cols) if cols else np.zeros((len(days_since_epoch), 0))
 
 
-def _lasso_cd(X: np.ndarray, y: np.ndarray, penalized: np.ndarray, lam: float, iters: int = 500) -> np.ndarray:
-    """Coordinate descent for ½‖y − Xβ‖² + lam Σ_{penalized} |β_j| (others unpenalised)."""
-    n, p = X.shape
-    beta = np.zeros(p)
+def _lasso(X: np.ndarray, y: np.ndarray, penalized: np.ndarray, lam: float, iters: int = 3000, tol: float = 1e-12) -> np.ndarray:
+    """Minimise ½‖y − Xβ‖² + lam Σ_{penalized} |β_j| by accelerated proximal gradient (FISTA).
+
+    Works on the Gram matrix, so each step is a small matrix-vector product whatever the series
+    length; unpenalised coefficients start from their least-squares values.
+    """
+    G = X.T @ X
+    c = X.T @ y
+    step = 1.0 / max(np.linalg.eigvalsh(G).max(), 1e-12)
+    beta = np.zeros(X.shape[1])
     free = ~penalized
     if free.any():
         beta[free] = np.linalg.lstsq(X[:, free], y, rcond=None)[0]
-    r = y - X @ beta
-    col_sq = (X * X).sum(axis=0)
+    z, t = beta.copy(), 1.0
+    thresh = lam * step * penalized
     for _ in range(iters):
-        change = 0.0
-        for j in range(p):
-            if col_sq[j] == 0:
-                continue
-            old = beta[j]
-            rho = X[:, j] @ r + col_sq[j] * old
-            if penalized[j]:
-                new = np.sign(rho) * max(abs(rho) - lam, 0.0) / col_sq[j]
-            else:
-                new = rho / col_sq[j]
-            if new != old:
-                r -= X[:, j] * (new - old)
-                beta[j] = new
-                change = max(change, abs(new - old))
-        if change < 1e-10:
+        g = z - step * (G @ z - c)
+        new = np.sign(g) * np.maximum(np.abs(g) - thresh, 0.0)
+        t_next = 0.5 * (1.0 + math.sqrt(1.0 + 4.0 * t * t))
+        z = new + ((t - 1.0) / t_next) * (new - beta)
+        done = np.max(np.abs(new - beta)) < tol
+        beta, t = new, t_next
+        if done:
             break
     return beta
 
@@ -291,9 +289,9 @@ def fit_trend_model(ds: np.ndarray, y: np.ndarray, weekly: bool, prior: float =
     penalized = np.zeros(X.shape[1], dtype=bool)
     penalized[2 : 2 + len(cps)] = True
     sigma = 0.0
-    for _ in range(3):
+    for _ in range(2):
         s2 = max(sigma, 1e-3) ** 2
-        beta = _lasso_cd(X, ys, penalized, lam=s2 / prior)
+        beta = _lasso(X, ys, penalized, lam=s2 / prior)
         resid = ys - X @ beta
         sigma = float(np.sqrt(np.mean(resid**2))) if n > 2 else 0.0
     sigma = max(sigma, 1e-4)
@@ -337,8 +335,10 @@ def fit_forecasts(series: DataFrame) -> DataFrame:
     ``status`` is 'trained', 'skipped' (under 2 days) or 'failed'; only trained rows carry
     parameters. Groups hold one row per observed day of one product, so they stay small.
     """
-    ship_package(series.sparkSession)
-    return series.select("product_id", "ds", "y").groupBy("product_id").applyInPandas(_fit_product, MODEL_SCHEMA)
+    spark = series.sparkSession
+    ship_package(spark)
+    spread = series.select("product_id", "ds", "y").repartition(work_partitions(spark), "product_id")
+    return spread.groupBy("product_id").applyInPandas(_fit_product, MODEL_SCHEMA)
 
 
 def predict_prices(models: DataFrame, days: int = DEFAULT_DAYS) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitrine.functions.ranking import top_k
-from vitrine.session import ship_package
+from vitrine.session import ship_package, work_partitions
 
 FEATURE_COLUMNS = ["z_price", "z_discount", "z_spread", "z_coverage"]
 N_TREES = 100
@@ -112,8 +112,10 @@ def forest_sample(scaled: DataFrame, n_trees: int = N_TREES, max_samples: int =
 
 def fit_isolation_forests(scaled: DataFrame, n_trees: int = N_TREES, max_samples: int = MAX_SAMPLES, seed: int = SEED) -> DataFrame:
     """One isolation forest per category on the z-scored features: a table of tree nodes."""
-    ship_package(scaled.sparkSession)
+    spark = scaled.sparkSession
+    ship_package(spark)
     sample = forest_sample(scaled, n_trees, max_samples, seed).select("category", "id", "n_rows", *FEATURE_COLUMNS)
+    sample = sample.repartition(work_partitions(spark), "category")
 
     def fit(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         return _fit_group(key, pdf, n_trees, max_samples, seed)
@@ -122,39 +124,49 @@ def fit_isolation_forests(scaled: DataFrame, n_trees: int = N_TREES, max_samples
 
 
 def _forests_by_category(rows: list) -> dict:
-    forests: dict[str, list] = {}
+    """Pack each category's trees into padded (trees × nodes) arrays for vectorised traversal."""
+    grouped: dict[str, list] = {}
     for r in rows:
-        forests.setdefault(r["category"], []).append(
-            (r["tree"], r["psi"], np.array(r["feature"], dtype=np.int64), np.array(r["threshold"], dtype=float),
-             np.array(r["left_child"], dtype=np.int64), np.array(r["right_child"], dtype=np.int64),
-             np.array(r["size"], dtype=float))
-        )
-    for trees in forests.values():
-        trees.sort(key=lambda t: t[0])
-    return forests
-
-
-def score_matrix(x: np.ndarray, trees: list) -> np.ndarray:
-    """Raw isolation scores ``−2^(−mean path / c(ψ))`` of the rows of ``x`` under ``trees``."""
-    m = len(x)
-    total = np.zeros(m)
-    idx = np.arange(m)
-    psi = trees[0][1]
-    for _t, _psi, feat, thr, lc, rc, size in trees:
-        node = np.zeros(m, dtype=np.int64)
-        depth = np.zeros(m)
-        while True:
-            f = feat[node]
-            inner = f >= 0
-            if not inner.any():
-                break
-            go_left = x[idx, np.maximum(f, 0)] <= thr[node]
-            nxt = np.where(go_left, lc[node], rc[node])
-            node = np.where(inner, nxt, node)
-            depth += inner
-        total += depth + average_path_length(size[node])
-    mean_path = total / len(trees)
-    return -np.power(2.0, -mean_path / average_path_length(np.array([float(psi)]))[0])
+        grouped.setdefault(r["category"], []).append(r)
+    packed = {}
+    for cat, trees in grouped.items():
+        trees.sort(key=lambda r: r["tree"])
+        width = max(len(r["feature"]) for r in trees)
+        shape = (len(trees), width)
+        feat = np.full(shape, -1, dtype=np.int64)
+        thr = np.zeros(shape)
+        left = np.zeros(shape, dtype=np.int64)
+        right = np.zeros(shape, dtype=np.int64)
+        size = np.ones(shape)
+        for i, r in enumerate(trees):
+            n = len(r["feature"])
+            feat[i, :n] = r["feature"]
+            thr[i, :n] = r["threshold"]
+            left[i, :n] = r["left_child"]
+            right[i, :n] = r["right_child"]
+            size[i, :n] = r["size"]
+        packed[cat] = (int(trees[0]["psi"]), feat, thr, left, right, size)
+    return packed
+
+
+def score_matrix(x: np.ndarray, forest: tuple) -> np.ndarray:
+    """Raw isolation scores ``−2^(−mean path / c(ψ))`` of the rows of ``x``, all trees at once."""
+    psi, feat, thr, left, right, size = forest
+    m, n_trees = len(x), feat.shape[0]
+    trees = np.arange(n_trees)[None, :]
+    rows = np.arange(m)[:, None]
+    node = np.zeros((m, n_trees), dtype=np.int64)
+    depth = np.zeros((m, n_trees))
+    while True:
+        f = feat[trees, node]
+        inner = f >= 0
+        if not inner.any():
+            break
+        go_left = x[rows, np.maximum(f, 0)] <= thr[trees, node]
+        node = np.where(inner, np.where(go_left, left[trees, node], right[trees, node]), node)
+        depth += inner
+    path = depth + average_path_length(size[trees, node])
+    return -np.power(2.0, -path.mean(axis=1) / average_path_length(np.array([float(psi)]))[0])
 
 
 def raw_scores(scaled: DataFrame, forests: DataFrame, keep: list[str] | None = None) -> DataFrame:

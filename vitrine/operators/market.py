@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.money import gap_pct
 from vitrine.functions.ranking import top_1, top_k
 from vitrine.functions.sqltext import gap_pct_sql
-from vitrine.operators.history import distinct_history, enriched_history
+from vitrine.operators.history import distinct_history, enriched_history, snapshot_changes
 from vitrine.sources.tables import read_table
 
 HISTORY_STATS = ["price", "avg_price", "min_price", "max_price", "num_stores", "collected_at"]
@@ -140,6 +140,16 @@ def store_vs_market(history: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def price_drops(history: DataFrame, products: DataFrame, min_drop_pct: float = 5.0) -> DataFrame:
+    """Products whose latest market mean fell more than ``min_drop_pct`` percent from the snapshot
+    before it: the movement a price-watcher wants to hear about even without a single cheap offer."""
+    changes = snapshot_changes(history)
+    latest = top_1(changes, ["product_id"], [F.col("collected_at").desc()])
+    return latest.filter(F.col("change_pct") < -min_drop_pct).join(_titles(products), "product_id").select(
+        "product_id", "title", "collected_at", "avg_price", "prev_avg_price", "change_pct"
+    )
+
+
 # ---------------------------------------------------------------------------------------------
 # Jobs over a folder of tables
 
@@ -183,6 +193,11 @@ def run_price_lows(spark: SparkSession, root: str) -> DataFrame:
     return price_lows(*_hp(spark, root))
 
 
+def run_price_drops(spark: SparkSession, root: str, min_drop_pct: float = 5.0) -> DataFrame:
+    """Products whose latest mean dropped clearly, from the tables in ``root``."""
+    return price_drops(*_hp(spark, root), min_drop_pct=min_drop_pct)
+
+
 def run_store_vs_market(spark: SparkSession, root: str) -> DataFrame:
     """Store pricing against the market, from the tables in ``root``."""
     return store_vs_market(*_hp(spark, root))
@@ -259,3 +274,18 @@ SELECT h.store_name, count(*) AS offers, count(DISTINCT h.product_id) AS product
 FROM (SELECT DISTINCT * FROM price_history) h JOIN products p ON p.id = h.product_id
 WHERE h.avg_price > 0 AND h.store_name IS NOT NULL
 GROUP BY h.store_name"""
+
+PRICE_DROPS_SQL = """
+WITH s AS (
+  SELECT product_id, collected_at, avg_price
+  FROM (SELECT *, row_number() OVER (PARTITION BY product_id, collected_at ORDER BY id DESC) AS rn
+        FROM price_history WHERE avg_price > 0)
+  WHERE rn = 1),
+c AS (
+  SELECT product_id, collected_at, avg_price, lag(avg_price) OVER w AS prev_avg_price,
+         CAST((avg_price - lag(avg_price) OVER w) * 100 / lag(avg_price) OVER w AS DOUBLE) AS change_pct,
+         row_number() OVER (PARTITION BY product_id ORDER BY collected_at DESC) AS latest
+  FROM s WINDOW w AS (PARTITION BY product_id ORDER BY collected_at))
+SELECT c.product_id, p.title, c.collected_at, c.avg_price, c.prev_avg_price, c.change_pct
+FROM c JOIN products p ON p.id = c.product_id
+WHERE c.latest = 1 AND c.change_pct < -5.0"""

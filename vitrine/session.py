@@ -71,3 +71,14 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def work_partitions(spark: SparkSession) -> int:
+    """Partitions for Python-heavy per-group work: at least one per core of the cluster.
+
+    Shuffles sized by bytes would pack small but CPU-heavy inputs (one daily series per product,
+    one forest sample per category) into a single task; an explicit partition count keeps them
+    spread, and AQE does not coalesce it.
+    """
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(spark.sparkContext.defaultParallelism, shuffle)
