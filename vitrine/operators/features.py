@@ -131,15 +131,17 @@ def approx_category_quantiles(history: DataFrame, products: DataFrame, accuracy:
     )
 
 
-def approx_store_reach(history: DataFrame, exact_below: int = 200, rsd: float = 0.01) -> DataFrame:
+def approx_store_reach(history: DataFrame, exact_below: int = 200, rsd: float = 0.02) -> DataFrame:
     """Per store: exact offer count and an approximate count of distinct products.
 
     The product count comes from a HyperLogLog sketch; stores whose estimate is under
     ``exact_below`` are counted exactly instead, from their (few) distinct product pairs.
     """
     stores = history.filter(F.col("store_name").isNotNull())
-    approx = stores.groupBy("store_name").agg(
-        F.count_distinct("id").alias("offers"),
+    # Copies of a row share its store, so counting rows after removing id copies counts distinct
+    # ids, and the sketch stays one per store (a distinct count beside it would make one per id).
+    approx = stores.dropDuplicates(["id"]).groupBy("store_name").agg(
+        F.count(F.lit(1)).alias("offers"),
         F.approx_count_distinct("product_id", rsd).alias("approx_products"),
     )
     small = approx.filter(F.col("approx_products") < exact_below).select("store_name")

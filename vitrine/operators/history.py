@@ -30,15 +30,6 @@ def distinct_history(history: DataFrame) -> DataFrame:
     return history.dropDuplicates(["id"])
 
 
-def snapshot_rows(history: DataFrame) -> DataFrame:
-    """History clustered by snapshot with id copies removed, ready for per-snapshot work.
-
-    Copies of a row share its snapshot, so removing them inside the snapshot partitioning costs no
-    extra shuffle, and one snapshot is one product page, so no group is unbounded.
-    """
-    return history.repartition(*SNAPSHOT).dropDuplicates(SNAPSHOT + ["id"])
-
-
 def enriched_history(history: DataFrame, products: DataFrame) -> DataFrame:
     """History rows (one per id) with their product's title, slug and category; orphans dropped."""
     dims = products.select(F.col("id").alias("product_id"), "title", "slug", "category")
@@ -51,7 +42,7 @@ def dedupe_history(history: DataFrame) -> DataFrame:
     NULL store names compare equal to each other; case and space variants stay apart.
     """
     keys = ["product_id", "collected_at", "store_name", "price"]
-    return top_1(snapshot_rows(history), keys, [F.col("id").asc()]).select(*HISTORY_COLUMNS)
+    return top_1(history, keys, [F.col("id").asc()]).select(*HISTORY_COLUMNS)
 
 
 def system_stats(products: DataFrame, history: DataFrame, anomalies: DataFrame) -> DataFrame:
@@ -113,12 +104,19 @@ def snapshot_stats_check(history: DataFrame) -> DataFrame:
     from the recomputed mean, min, max and pair count).
     """
     stats = ["avg_price", "min_price", "max_price", "num_stores"]
-    pairs = snapshot_rows(history).groupBy(*SNAPSHOT, "store_name", "price").agg(
-        F.count(F.lit(1)).alias("n"),
+    # Three aggregations, each combined map-side before its shuffle: id copies, then store and
+    # price pairs, then snapshots. A snapshot replayed many times never reaches one task whole.
+    rows = history.groupBy(*SNAPSHOT, "store_name", "price", "id").agg(
         F.max(F.greatest(*[F.col(c).isNull() for c in stats])).alias("has_null"),
         *[F.min(c).alias(f"lo_{c}") for c in stats],
         *[F.max(c).alias(f"hi_{c}") for c in stats],
     )
+    pairs = rows.groupBy(*SNAPSHOT, "store_name", "price").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.max("has_null").alias("has_null"),
+        *[F.min(f"lo_{c}").alias(f"lo_{c}") for c in stats],
+        *[F.max(f"hi_{c}").alias(f"hi_{c}") for c in stats],
+    )
     snaps = pairs.groupBy(*SNAPSHOT).agg(
         F.sum("n").alias("rows"),
         F.count(F.lit(1)).alias("offers"),

@@ -10,10 +10,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitrine.operators.features import (
     DEAL_THRESHOLD_PCT, apply_scaler, coverage_divisor, deal_table, feature_rows, filter_deals, fit_scaler,
-    replace_anomalies,
+    replace_anomalies, with_offer_features, with_store_coverage,
 )
 from vitrine.operators.history import DEFAULT_AS_OF, enriched_history
 from vitrine.operators.isolation_forest import (
@@ -36,12 +37,19 @@ class ModelStore:
         self.forests = VersionedTable(spark, f"{self.base}/forests")
         self.thresholds = VersionedTable(spark, f"{self.base}/thresholds")
         self.divisors = VersionedTable(spark, f"{self.base}/coverage")
+        self.features = VersionedTable(spark, f"{self.base}/features")
 
 
 def scaled_features(history: DataFrame, products: DataFrame, store: ModelStore) -> DataFrame:
-    """Z-scored features of every offer, with the coverage divisor and scaler written to ``store`` first."""
-    divisor = store.divisors.publish(coverage_divisor(enriched_history(history, products)))
-    features = feature_rows(history, products, divisor)
+    """Z-scored features of every offer, with the coverage divisor and scaler written to ``store`` first.
+
+    The enriched rows with their gap and spread features are written once to the model folder; the
+    divisor, the scaler, the forest sample and the scoring pass all read that table, so the
+    history is de-duplicated and joined to the catalogue a single time (and lineage stops there).
+    """
+    base = store.features.publish(with_offer_features(enriched_history(history, products)))
+    divisor = store.divisors.publish(coverage_divisor(base))
+    features = with_store_coverage(base, divisor).withColumn("price_d", F.col("price").cast("double"))
     scaler = store.scalers.publish(fit_scaler(features))
     return apply_scaler(features, scaler)
 

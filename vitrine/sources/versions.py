@@ -57,8 +57,7 @@ class VersionedTable:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         written = self.spark.read.schema(df.schema).parquet(path) if not partition_by else self.spark.read.parquet(path)
-        n = written.count()
-        entry = self.spark.createDataFrame([(v, path, n, dt.datetime.now())], _LOG_SCHEMA)
+        entry = self.spark.createDataFrame([(v, path, None, dt.datetime.now())], _LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
         return written.select(*df.columns)
 
