@@ -31,3 +31,15 @@ def test_matches_reference_sql(spark, request, folder, name, run, sql):
     root = request.getfixturevalue(folder)
     n = assert_matches_sql(run(spark, root), sql, root)
     assert n > 0
+
+
+def test_spread_numbering_equals_window_numbering(spark, sf001):
+    from vitrine.functions.ranking import positions
+    from vitrine.sources.tables import read_table
+
+    tables = [read_table(spark, sf001, n) for n in ("anomalies", "products", "price_history", "channels")]
+    feed = A._feed(*tables).drop("position", "card").cache()
+    window = positions(feed, ["channel"], ["kind_order", "product_id"], "position")
+    spread = positions(feed, ["channel"], ["kind_order", "product_id"], "position", max_group_rows=0)
+    key = ["channel", "kind_order", "product_id", "position"]
+    assert sorted(tuple(r) for r in window.select(*key).collect()) == sorted(tuple(r) for r in spread.select(*key).collect())

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions.money import cents, mean_half_up
-from vitrine.functions.ranking import number_rows, top_1
+from vitrine.functions.ranking import positions, top_1
 from vitrine.functions.text import (
     DEFAULT_BASE_URL, DEFAULT_HOST, MAX_KEY_CHARS, UNKNOWN_STORE, absolute_link, parse_price, slug_from_url,
     strip_space,
@@ -77,7 +77,8 @@ def normalize_links(links: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataF
     """
     kept = links.filter(~F.col("href").contains("/lead")).withColumn("url", absolute_link(F.col("href"), base_url))
     first = kept.groupBy("category", "url").agg(F.min(F.struct("collected_at", "page", "pos")).alias("seen"))
-    return number_rows(first, ["category"], [F.col("seen")], "rank").select("category", "rank", "url")
+    flat = first.select("category", "url", "seen.collected_at", "seen.page", "seen.pos")
+    return positions(flat, ["category"], ["collected_at", "page", "pos", "url"], "rank").select("category", "rank", "url")
 
 
 def discover_product_links(listing_pages: DataFrame, category_map: DataFrame, requested: Sequence[str] | None = None,
