@@ -16,6 +16,7 @@ T0 = dt.datetime(2026, 11, 27, 23, 30)
 
 
 def _tables(spark, deals, n_products=1, category="tablets"):
+    # Catalogue, deals and the channel (with its role id) are made up for the test.
     products = spark.createDataFrame(
         [(i, f"slug-{i}", f"Produto {i}", category, f"https://x/{i}", "", T0, T0) for i in range(1, n_products + 1)],
         SCHEMAS["products"])

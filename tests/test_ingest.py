@@ -131,6 +131,7 @@ def test_snapshot_statistics_match_brute_force(spark, sf001):
 
 
 def test_links_are_cleaned_in_first_seen_order(spark):
+    # A result page made up for the test, with an advert link and a card without a link.
     t0 = dt.datetime(2026, 11, 27)
     html = ('<div data-testid="product-card"><a href="/t/a?x=1">a</a></div>'
             '<div data-testid="product-card"><span>no link</span></div>'
@@ -191,6 +192,7 @@ def test_frontier_and_slugs_match_reference_sql(spark, request, folder):
 
 
 def test_unusable_pages_are_quarantined_with_reason(spark):
+    # Broken pages made up for the test: no slug, no title, no priced offer.
     t0 = dt.datetime(2026, 11, 29, 6)
     card = '<div class="OfferCardMin_OfferCardWrapper__a"><img alt="Loja"><p>R$ 10,00</p></div>'
     pages = spark.createDataFrame([
@@ -207,3 +209,19 @@ def test_unusable_pages_are_quarantined_with_reason(spark):
     appended = C.collect_prices(spark, pages, products, history, store).collect()
     assert [(r["slug"], r["price"]) for r in appended] == [("ok", Decimal("10.00"))]
     assert sorted(r["reason"] for r in spark.read.parquet(store.quarantine).collect()) == ["no_offer", "no_slug", "no_title"]
+
+
+def test_first_card_of_each_store_and_price_pair_stays(spark):
+    # A product page made up for the test: store A twice at 100, once at 90, store B at 110.
+    t0 = dt.datetime(2026, 11, 29, 6)
+    cards = "".join(
+        f'<div class="OfferCardMin_OfferCardWrapper__a"><img alt="{s}"><p>R$ {p}</p></div>'
+        for s, p in [("A", "100,00"), ("A", "100,00"), ("A", "90,00"), ("B", "110,00")]
+    )
+    url = "https://www.comparador.example/tablet/par-1"
+    pages = spark.createDataFrame([(url, "tablets", f"<h1>P</h1>{cards}", t0, t0)] * 2, PAGE_SCHEMA)
+    offers = sorted((r["pos"], r["store_name"], r["price"]) for r in I.dedupe_offers(pages).collect())
+    assert offers == [(1, "A", Decimal("100.00")), (3, "A", Decimal("90.00")), (4, "B", Decimal("110.00"))]
+    row = I.market_stats(pages).first()
+    assert (row["avg_price"], row["min_price"], row["max_price"], row["num_stores"]) == (
+        Decimal("100.00"), Decimal("90.00"), Decimal("110.00"), 3)

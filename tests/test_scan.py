@@ -19,6 +19,7 @@ def test_scan_matches_reference_sql(spark, request, folder):
 
 
 def test_each_rule(spark):
+    # Rows made up for the test, each breaking one rule.
     t = dt.datetime(2026, 1, 1)
     products = spark.createDataFrame([
         (1, "a", "A", "tablets", None, None, t, t), (2, "a", "A2", "tablets", None, None, t, t),

@@ -7,8 +7,6 @@ separate offers unless a job removes them on purpose (``dedupe_history``).
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -229,11 +227,6 @@ def run_late_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return late_snapshots(read_table(spark, root, "price_history"))
 
 
-def as_of_timestamp(as_of: str | dt.datetime) -> dt.datetime:
-    """``as_of`` as a naive datetime."""
-    return as_of if isinstance(as_of, dt.datetime) else dt.datetime.fromisoformat(str(as_of))
-
-
 # ---------------------------------------------------------------------------------------------
 # Reference SQL over the stored tables (DuckDB dialect)
 

@@ -190,9 +190,12 @@ def _dedupe_cards(offers) -> F.Column:
 def dedupe_offers(product_pages: DataFrame, host: str = DEFAULT_HOST) -> DataFrame:
     """Per page row, the first offer of each distinct (store, price); exact repeated rows once."""
     rows = page_rows(product_pages.dropDuplicates(PAGE_COLUMNS), host).filter(F.col("slug").isNotNull())
-    one = rows.select(*PAGE_KEY, F.explode(_dedupe_cards(F.col("offers"))).alias("o"))
-    return one.select(*PAGE_KEY, F.col("o.pos").alias("pos"), F.col("o.store_name").alias("store_name"),
-                      F.col("o.price").alias("price")).dropDuplicates(PAGE_KEY + ["store_name", "price"])
+    one = rows.select(*PAGE_KEY, F.explode("offers").alias("o")).select(
+        *PAGE_KEY, F.col("o.pos").alias("pos"), F.col("o.store_name").alias("store_name"), F.col("o.price").alias("price")
+    )
+    return one.groupBy(*PAGE_KEY, "store_name", "price").agg(F.min("pos").alias("pos")).select(
+        *PAGE_KEY, "pos", "store_name", "price"
+    )
 
 
 def snapshot_pages(product_pages: DataFrame, host: str = DEFAULT_HOST) -> DataFrame:
