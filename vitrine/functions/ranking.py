@@ -56,6 +56,7 @@ def positions(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: st
     offset within the group plus its place inside the partition. Only the small table of
     per-partition counts is ever combined across tasks.
     """
+    df = df.persist()
     largest = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
     if largest <= max_group_rows:
         return number_rows(df, keys, [F.col(c).asc() for c in order], name)

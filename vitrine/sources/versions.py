@@ -10,6 +10,8 @@ whole new one.
 from __future__ import annotations
 
 import datetime as dt
+import threading
+import time
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +20,15 @@ from pyspark.sql import functions as F
 from vitrine.session import run_dir
 
 _LOG_SCHEMA = "version BIGINT, path STRING, rows BIGINT, published_at TIMESTAMP_NTZ"
+_last_version = [0]
+_version_lock = threading.Lock()
+
+
+def _next_version() -> int:
+    with _version_lock:
+        v = max(time.time_ns() // 1000, _last_version[0] + 1)
+        _last_version[0] = v
+        return v
 
 
 class VersionedTable:
@@ -49,8 +60,12 @@ class VersionedTable:
         return reader.parquet(f"{self.base}/v={v}")
 
     def publish(self, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as the next version and return it as read back from storage."""
-        v = (self.latest_version() or 0) + 1
+        """Write ``df`` as the next version and return it as read back from storage.
+
+        Version numbers are microsecond timestamps made strictly increasing within the process, so
+        publishing needs no read of the log first; the newest version is the largest number.
+        """
+        v = _next_version()
         path = f"{self.base}/v={v}"
         writer = df.write.mode("errorifexists")
         if partition_by:
