@@ -150,6 +150,28 @@ def price_drops(history: DataFrame, products: DataFrame, min_drop_pct: float = 5
     )
 
 
+#: Gaps (percent) beyond which an offer is implausible: an instalment amount or an overpriced seller.
+IMPLAUSIBLY_LOW_PCT = -50.0
+IMPLAUSIBLY_HIGH_PCT = 30.0
+
+
+def store_reliability(history: DataFrame, products: DataFrame) -> DataFrame:
+    """Per store, how often its offers are implausible against their snapshot mean.
+
+    An offer more than 50% below its mean is most likely an instalment amount read as a price; one
+    more than 30% above is an overpriced seller. Stores with a high share distort means and deals.
+    """
+    rows = enriched_history(history, products).filter((F.col("avg_price") > 0) & F.col("store_name").isNotNull())
+    p, a = F.col("price").cast("double"), F.col("avg_price").cast("double")
+    gap = (p - a) / a * 100
+    out = rows.groupBy("store_name").agg(
+        F.count(F.lit(1)).alias("offers"),
+        F.count_if(gap < IMPLAUSIBLY_LOW_PCT).alias("far_below"),
+        F.count_if(gap > IMPLAUSIBLY_HIGH_PCT).alias("far_above"),
+    )
+    return out.withColumn("implausible_share", (F.col("far_below") + F.col("far_above")) / F.col("offers"))
+
+
 # ---------------------------------------------------------------------------------------------
 # Jobs over a folder of tables
 
@@ -198,6 +220,11 @@ def run_price_drops(spark: SparkSession, root: str, min_drop_pct: float = 5.0) -
     return price_drops(*_hp(spark, root), min_drop_pct=min_drop_pct)
 
 
+def run_store_reliability(spark: SparkSession, root: str) -> DataFrame:
+    """Implausible-offer shares per store, from the tables in ``root``."""
+    return store_reliability(*_hp(spark, root))
+
+
 def run_store_vs_market(spark: SparkSession, root: str) -> DataFrame:
     """Store pricing against the market, from the tables in ``root``."""
     return store_vs_market(*_hp(spark, root))
@@ -289,3 +316,12 @@ c AS (
 SELECT c.product_id, p.title, c.collected_at, c.avg_price, c.prev_avg_price, c.change_pct
 FROM c JOIN products p ON p.id = c.product_id
 WHERE c.latest = 1 AND c.change_pct < -5.0"""
+
+STORE_RELIABILITY_SQL = """
+WITH e AS (SELECT DISTINCT h.* FROM price_history h JOIN products p ON p.id = h.product_id
+           WHERE h.avg_price > 0 AND h.store_name IS NOT NULL),
+g AS (SELECT store_name, (price::DOUBLE - avg_price::DOUBLE) / avg_price::DOUBLE * 100 AS gap FROM e)
+SELECT store_name, count(*) AS offers, count(*) FILTER (WHERE gap < -50.0) AS far_below,
+       count(*) FILTER (WHERE gap > 30.0) AS far_above,
+       (count(*) FILTER (WHERE gap < -50.0) + count(*) FILTER (WHERE gap > 30.0))::DOUBLE / count(*) AS implausible_share
+FROM g GROUP BY store_name"""
