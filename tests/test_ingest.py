@@ -208,7 +208,9 @@ def test_unusable_pages_are_quarantined_with_reason(spark):
     store = C.IngestStore(spark)
     appended = C.collect_prices(spark, pages, products, history, store).collect()
     assert [(r["slug"], r["price"]) for r in appended] == [("ok", Decimal("10.00"))]
-    assert sorted(r["reason"] for r in spark.read.parquet(store.quarantine).collect()) == ["no_offer", "no_slug", "no_title"]
+    assert sorted(r["reason"] for r in store.quarantined().collect()) == ["no_offer", "no_slug", "no_title"]
+    C.collect_prices(spark, pages, products, history, store).count()
+    assert store.quarantined().count() == 3
 
 
 def test_first_card_of_each_store_and_price_pair_stays(spark):

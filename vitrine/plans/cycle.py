@@ -33,7 +33,7 @@ def monitoring_cycle(spark: SparkSession, tables: dict[str, DataFrame], base: st
     """Run one full cycle over ``tables`` writing under ``base``; returns (step, rows) counts."""
     ingest = IngestStore(spark, f"{base}/ingest")
     appended = collect_prices(spark, tables["product_pages"], tables["products"], tables["price_history"], ingest).count()
-    quarantined = spark.read.parquet(ingest.quarantine).count()
+    quarantined = ingest.quarantined().count()
     products = ingest.products(tables["products"])
     history = ingest.history(tables["price_history"])
 
