@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vitrine.functions.money import cents, money_from_cents
 from vitrine.functions.ranking import top_k
 from vitrine.session import ship_package, work_partitions
 
@@ -182,8 +183,11 @@ def raw_scores(scaled: DataFrame, forests: DataFrame, keep: list[str] | None = N
         raise ValueError(f"forest table has {nodes} nodes, above the broadcast limit {MAX_BROADCAST_NODES}")
     shared = spark.sparkContext.broadcast(_forests_by_category(forests.collect()))
     keep = keep or ["id", "category"]
-    cols = list(dict.fromkeys(keep + ["category"]))
-    out_schema = T.StructType([*scaled.select(*keep).schema.fields, T.StructField("raw", T.DoubleType())])
+    # Money columns cross to Python as whole cents: Arrow moves longs far cheaper than decimals.
+    money = [f.name for f in scaled.select(*keep).schema.fields if isinstance(f.dataType, T.DecimalType)]
+    source = scaled.select(*[cents(F.col(c)).alias(c) if c in money else F.col(c) for c in dict.fromkeys(keep + ["category"])],
+                           *FEATURE_COLUMNS)
+    out_schema = T.StructType([*source.select(*keep).schema.fields, T.StructField("raw", T.DoubleType())])
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         table = shared.value
@@ -200,7 +204,8 @@ def raw_scores(scaled: DataFrame, forests: DataFrame, keep: list[str] | None = N
             res["raw"] = out
             yield res
 
-    return scaled.select(*cols, *FEATURE_COLUMNS).mapInPandas(score, out_schema)
+    scored = source.mapInPandas(score, out_schema)
+    return scored.select(*[money_from_cents(F.col(c)).alias(c) if c in money else F.col(c) for c in keep], "raw")
 
 
 def exact_percentile(df: DataFrame, group: str, value: str, p: float, accuracy: int = 1_000_000) -> DataFrame:
