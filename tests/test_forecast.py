@@ -83,3 +83,13 @@ def test_trend_thresholds(spark):
     df = spark.createDataFrame([(-5.01,), (-5.0,), (5.0,), (5.01,)], "c DOUBLE")
     got = [r[0] for r in df.select(FC.trend_of(df["c"])).collect()]
     assert got == ["falling", "stable", "stable", "rising"]
+
+
+def test_model_table_lists_every_product_keyed_by_id(spark, sf001):
+    from vitrine.sources.tables import read_table
+
+    got = {r["product_id"]: r["status"] for r in FC.run_model_tables(spark, sf001).collect()}
+    products = {r["id"] for r in read_table(spark, sf001, "products").collect()}
+    eligible = {r["product_id"] for r in FC.run_forecast_eligibility(spark, sf001).collect() if r["trainable"]}
+    assert set(got) == products
+    assert {p for p, s in got.items() if s == "trained"} == eligible

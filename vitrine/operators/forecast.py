@@ -422,6 +422,13 @@ def run_fit_forecasts(spark: SparkSession, root: str) -> DataFrame:
     return VersionedTable(spark, f"{run_dir(spark, 'forecast-models')}/models").publish(models)
 
 
+def run_model_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Train and store trend models for ``root``, reload the model table, and list every catalogue
+    product with 'trained' or 'untrained' (models are keyed by product id)."""
+    models = run_fit_forecasts(spark, root).filter(F.col("status") == "trained")
+    return model_status(read_table(spark, root, "products"), models)
+
+
 def run_predict_prices(spark: SparkSession, root: str, days: int = DEFAULT_DAYS) -> DataFrame:
     """Trend-model forecasts of the tables in ``root``, read from the model table just written."""
     return predict_prices(run_fit_forecasts(spark, root), days)
