@@ -93,3 +93,25 @@ def test_stream_alerts_announce_each_deal_once(spark, sf001):
     assert sent.count() == sent.distinct().count() > 0
     pending_before = anomalies.filter(~F.col("notified")).select("id")
     assert sent.join(pending_before, "id", "left_anti").count() == 0
+
+
+def test_replayed_micro_batches_change_nothing(spark, sf001):
+    tmp = tempfile.mkdtemp(prefix="vitrine-stream-")
+    pages = read_table(spark, sf001, "product_pages")
+    rows = pages.orderBy("fetched_at").collect()
+    first = spark.createDataFrame(rows[: len(rows) // 2], pages.schema)
+    second = spark.createDataFrame(rows[len(rows) // 2:], pages.schema)
+    sink = f"{tmp}/stats"
+    S.emit_stats_batch(first, 0, sink)
+    S.emit_stats_batch(second, 1, sink)
+    once = sorted(tuple(r) for r in S.emitted_stats(spark, sink).collect())
+    S.emit_stats_batch(second, 1, sink)
+    S.emit_stats_batch(first, 0, sink)
+    assert sorted(tuple(r) for r in S.emitted_stats(spark, sink).collect()) == once
+    products, history = read_table(spark, sf001, "products"), read_table(spark, sf001, "price_history")
+    store = C.IngestStore(spark, f"{tmp}/ingest")
+    C.collect_prices(spark, first, products, history, store, 0).count()
+    C.collect_prices(spark, second, products, history, store, 1).count()
+    n = store.appended().count()
+    assert C.collect_prices(spark, second, products, history, store, 1).count() == 0
+    assert store.appended().count() == n

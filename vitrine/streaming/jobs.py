@@ -81,16 +81,21 @@ def stream_market_stats(pages: DataFrame, sink: str, checkpoint: str, available_
     """
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        seen = _read_or_empty(spark, sink, STATS_SCHEMA + ", batch_id BIGINT").filter(F.col("batch_id") < batch_id)
-        fresh = market_stats(batch).join(seen.select("slug", "collected_at"), ["slug", "collected_at"], "left_anti")
-        fresh.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        emit_stats_batch(batch, batch_id, sink)
 
     writer = pages.writeStream.foreachBatch(emit).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def emit_stats_batch(batch: DataFrame, batch_id: int, sink: str) -> None:
+    """Write micro-batch ``batch_id``'s new snapshots to ``sink`` (a replay rewrites the same rows)."""
+    spark = batch.sparkSession
+    seen = _read_or_empty(spark, sink, STATS_SCHEMA + ", batch_id BIGINT").filter(F.col("batch_id") < batch_id)
+    fresh = market_stats(batch).join(seen.select("slug", "collected_at"), ["slug", "collected_at"], "left_anti")
+    fresh.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+
+
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
