@@ -16,6 +16,7 @@ CASES = [
     ("model_status", FC.run_model_status, FC.MODEL_STATUS_SQL),
     ("forecast_milestones", FC.run_forecast_milestones, FC.FORECAST_MILESTONES_SQL),
     ("forecast_insight", FC.run_forecast_insight, FC.FORECAST_INSIGHT_SQL),
+    ("forecast_report", FC.run_forecast_report, FC.FORECAST_REPORT_SQL),
 ]
 
 
@@ -93,3 +94,13 @@ def test_model_table_lists_every_product_keyed_by_id(spark, sf001):
     eligible = {r["product_id"] for r in FC.run_forecast_eligibility(spark, sf001).collect() if r["trainable"]}
     assert set(got) == products
     assert {p for p, s in got.items() if s == "trained"} == eligible
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_trend_advice_matches_reference_sql(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    df = FC.run_trend_advice(spark, root)
+    assert assert_matches_sql(df, FC.TREND_ADVICE_TREND_SQL, root, columns=["product_id", "change_pct", "trend"]) > 0
+    for r in df.collect():
+        word = {"falling": "fall", "rising": "rise", "stable": "steady"}[r["trend"]]
+        assert word in r["advice"] and "30 days" in r["advice"]

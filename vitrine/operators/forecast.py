@@ -498,3 +498,26 @@ WITH {_SERIES}, {_LINES},
 SELECT product_id, anomaly_id, change_30d,
        CASE WHEN change_30d < -5 THEN 'falling' WHEN change_30d > 5 THEN 'rising' ELSE 'stable' END AS trend
 FROM ch"""
+
+FORECAST_REPORT_SQL = f"""
+WITH {_SERIES}, {_LINES},
+  ms AS (SELECT fut.product_id, CAST(position AS INT) AS day, ds, round(yhat, 2) AS yhat,
+                round((round(yhat, 2) - current) / current * 100, 2) AS change_pct
+         FROM fut JOIN cur USING (product_id) WHERE position IN (7, 14, 30)),
+  endp AS (SELECT product_id, round(yhat, 2) AS e FROM fut WHERE position = 30),
+  agg AS (SELECT product_id,
+                 list({{'day': day, 'ds': ds, 'yhat': yhat, 'change_pct': change_pct}} ORDER BY day) AS milestones,
+                 arg_max(yhat, day) AS last_yhat, arg_max(change_pct, day) AS last_change
+          FROM ms GROUP BY product_id),
+  r AS (SELECT l.product_id, c.current AS current_price, endp.e, agg.milestones, agg.last_yhat, agg.last_change,
+               CASE WHEN endp.e IS NOT NULL THEN round((endp.e - c.current) / c.current * 100, 2)
+                    ELSE coalesce(agg.last_change, 0.0) END AS change
+        FROM lines l JOIN cur c USING (product_id) LEFT JOIN endp USING (product_id) LEFT JOIN agg USING (product_id))
+SELECT product_id, current_price, coalesce(e, last_yhat, current_price) AS final_price, change AS change_pct,
+       CASE WHEN change < -5 THEN 'falling' WHEN change > 5 THEN 'rising' ELSE 'stable' END AS trend,
+       coalesce(milestones, []) AS milestones
+FROM r"""
+
+TREND_ADVICE_TREND_SQL = f"""
+WITH report AS ({FORECAST_REPORT_SQL})
+SELECT product_id, change_pct, trend FROM report"""
