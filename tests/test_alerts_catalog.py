@@ -38,7 +38,7 @@ def test_spread_numbering_equals_window_numbering(spark, sf001):
     from vitrine.sources.tables import read_table
 
     tables = [read_table(spark, sf001, n) for n in ("anomalies", "products", "price_history", "channels")]
-    feed = A._feed(*tables).drop("position", "card").cache()
+    feed = A.card_feed(*tables).drop("position", "card").cache()
     window = positions(feed, ["channel"], ["kind_order", "product_id"], "position")
     spread = positions(feed, ["channel"], ["kind_order", "product_id"], "position", max_group_rows=0)
     key = ["channel", "kind_order", "product_id", "position"]

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators.alerts import (
-    BATCH_SIZE, SENDER, _batched, apply_notifications, daily_digest, digest_messages, outbox_messages, sent_deal_ids,
+    BATCH_SIZE, SENDER, batched_cards, apply_notifications, daily_digest, digest_messages, outbox_messages, sent_deal_ids,
 )
 from vitrine.operators.history import DEFAULT_AS_OF
 from vitrine.session import run_dir
@@ -73,7 +73,7 @@ def alert_cycle(spark: SparkSession, anomalies: DataFrame, products: DataFrame,
                 insights: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Run one cycle: write its outbox messages and log the sent deals, then publish the deal table
     with flags derived from the log. Returns (numbered cards, outbox rows of the cycle, new deals)."""
-    batched = _batched(anomalies, products, history, channels, size, insights).persist()
+    batched = batched_cards(anomalies, products, history, channels, size, insights).persist()
     outbox = store.append_outbox(outbox_messages(batched, sender), cycle, "alert")
     store.append_log(sent_deal_ids(outbox), cycle)
     deals = store.deals.publish(apply_notifications(anomalies.select(*ANOMALY_COLUMNS), store.log()))
