@@ -12,6 +12,7 @@ from vitrine.operators import forecast as FC
 
 CASES = [
     ("daily_price_series", FC.run_daily_price_series, FC.DAILY_PRICE_SERIES_SQL),
+    ("category_price_index", FC.run_category_price_index, FC.CATEGORY_PRICE_INDEX_SQL),
     ("forecast_eligibility", FC.run_forecast_eligibility, FC.FORECAST_ELIGIBILITY_SQL),
     ("model_status", FC.run_model_status, FC.MODEL_STATUS_SQL),
     ("forecast_milestones", FC.run_forecast_milestones, FC.FORECAST_MILESTONES_SQL),

@@ -95,6 +95,22 @@ def model_status(products: DataFrame, models: DataFrame) -> DataFrame:
     )
 
 
+def category_price_index(history: DataFrame, products: DataFrame) -> DataFrame:
+    """Per category and day, the mean of its products' daily means relative to each product's first
+    observed day (= 100): a market-wide price movement that new or dropped products do not bend.
+
+    The base per product is an aggregate (its earliest day's mean), joined back, so no window spans
+    a product or a category.
+    """
+    series = daily_price_series(history, products)
+    base = series.groupBy("product_id").agg(F.min_by("y", "ds").alias("base"))
+    cats = products.select(F.col("id").alias("product_id"), "category")
+    rel = series.join(base, "product_id").join(cats, "product_id").filter(F.col("base") > 0)
+    return rel.groupBy("category", "ds").agg(
+        F.avg(F.col("y") / F.col("base") * 100).alias("index"), F.count(F.lit(1)).alias("products")
+    )
+
+
 # ---------------------------------------------------------------------------------------------
 # Linear model
 
@@ -384,6 +400,11 @@ def run_daily_price_series(spark: SparkSession, root: str) -> DataFrame:
     return _series(spark, root)
 
 
+def run_category_price_index(spark: SparkSession, root: str) -> DataFrame:
+    """Daily price index per category of the tables in ``root``."""
+    return category_price_index(read_table(spark, root, "price_history"), read_table(spark, root, "products"))
+
+
 def run_forecast_eligibility(spark: SparkSession, root: str) -> DataFrame:
     """Forecast eligibility of every catalogue product in ``root``."""
     return forecast_eligibility(read_table(spark, root, "products"), _series(spark, root))
@@ -521,3 +542,11 @@ FROM r"""
 TREND_ADVICE_TREND_SQL = f"""
 WITH report AS ({FORECAST_REPORT_SQL})
 SELECT product_id, change_pct, trend FROM report"""
+
+CATEGORY_PRICE_INDEX_SQL = f"""
+WITH {_SERIES},
+  b AS (SELECT product_id, arg_min(y, ds) AS base FROM s GROUP BY product_id)
+SELECT p.category, s.ds, avg(s.y / b.base * 100) AS index, count(*) AS products
+FROM s JOIN b USING (product_id) JOIN products p ON p.id = s.product_id
+WHERE b.base > 0
+GROUP BY p.category, s.ds"""

@@ -170,6 +170,7 @@ def late_snapshots(history: DataFrame, min_lag_hours: float = 24.0, rows_per_blo
     block_prefix = block_max.withColumn(
         "before_block", F.max("bmax").over(Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
     ).select("block", "before_block")
+    # One row per block of about rows_per_block ids: bounded by construction, so it may be broadcast.
     prior = in_block.join(F.broadcast(block_prefix), "block").select(
         F.col("id").alias("first_id"), F.greatest("before_in_block", "before_block").alias("prior_max")
     )

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from vitrine.functions.money import cents, money_from_cents
 from vitrine.functions.ranking import top_k
-from vitrine.session import ship_package, work_partitions
+from vitrine.session import bounded_broadcast, ship_package, work_partitions
 
 FEATURE_COLUMNS = ["z_price", "z_discount", "z_spread", "z_coverage"]
 N_TREES = 100
@@ -224,7 +224,7 @@ def exact_percentile(df: DataFrame, group: str, value: str, p: float, accuracy:
              F.coalesce(F.col("_b")[1], F.col("_max")).alias("hi"))
     pos = (F.col("n") - 1) * F.lit(p)
     stats = stats.withColumn("k", F.floor(pos).cast("long")).withColumn("frac", pos - F.floor(pos))
-    joined = df.select(group, value).join(F.broadcast(stats), group)
+    joined = df.select(group, value).join(bounded_broadcast(stats.persist()), group)
     inside = (F.col(value) >= F.col("lo")) & (F.col(value) <= F.col("hi"))
     part = joined.groupBy(group, "n", "k", "frac", "lo", "hi").agg(
         F.count_if(F.col(value) < F.col("lo")).alias("below"),
@@ -256,7 +256,7 @@ def scoring_gates(scaled: DataFrame, min_table_rows: int = 10, min_category_rows
 
 def label_scores(raw: DataFrame, thresholds: DataFrame, gates: DataFrame, keep: list[str]) -> DataFrame:
     """Labels from raw scores: −1 below the category threshold, 1 otherwise, 0 where not scored."""
-    out = raw.join(F.broadcast(thresholds), "category", "left").join(F.broadcast(gates), "category", "left")
+    out = raw.join(bounded_broadcast(thresholds), "category", "left").join(bounded_broadcast(gates), "category", "left")
     scorable = F.coalesce(F.col("scorable"), F.lit(False)) & F.col("raw").isNotNull() & F.col("percentile").isNotNull()
     score = F.when(scorable, F.col("raw") - F.col("percentile")).otherwise(F.lit(0.0))
     label = F.when(~scorable, 0).when(score < 0, -1).otherwise(1).cast("int")
