@@ -115,3 +115,30 @@ def test_replayed_micro_batches_change_nothing(spark, sf001):
     n = store.appended().count()
     assert C.collect_prices(spark, second, products, history, store, 1).count() == 0
     assert store.appended().count() == n
+
+
+def test_stream_scoring_of_the_training_history_gives_the_batch_deals(spark, sf001):
+    from vitrine.operators.features import deal_table, filter_deals
+    from vitrine.plans import detect as DT
+
+    tmp = tempfile.mkdtemp(prefix="vitrine-stream-")
+    history, products = read_table(spark, sf001, "price_history"), read_table(spark, sf001, "products")
+    models = DT.ModelStore(spark, f"{tmp}/models")
+    batch = deal_table(filter_deals(DT.detect(history, products, models)), products)
+    landing = f"{tmp}/history"
+    for i, chunk in enumerate(_land(history, landing, "id", 3)):
+        _write_chunk(spark, chunk, history.schema, landing, i)
+    stream = S.table_stream(spark, f"{landing}/*", "price_history")
+    S._run(S.stream_score_offers(stream, products, models, f"{tmp}/deals", f"{tmp}/ckpt"))
+    got = sorted(r["id"] for r in spark.read.parquet(f"{tmp}/deals").collect())
+    want = sorted(r["id"] for r in batch.collect())
+    assert got == want and len(got) > 0
+
+
+def test_monitoring_cycle_runs_every_step(spark, data_dir):
+    from vitrine.plans import cycle
+
+    steps = {r["step"]: r["rows"] for r in cycle.run_monitoring_cycle(spark, f"{data_dir}/sf0.001").collect()}
+    assert set(steps) == {"offers_appended", "pages_quarantined", "links_to_fetch", "deals", "models_trained",
+                          "alert_cards", "alert_messages", "digest_messages"}
+    assert steps["offers_appended"] > 0 and steps["deals"] > 0 and steps["digest_messages"] > 0

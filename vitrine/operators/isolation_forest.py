@@ -254,9 +254,10 @@ def scoring_gates(scaled: DataFrame, min_table_rows: int = 10, min_category_rows
     )
 
 
-def label_scores(raw: DataFrame, thresholds: DataFrame, gates: DataFrame, keep: list[str]) -> DataFrame:
-    """Labels from raw scores: −1 below the category threshold, 1 otherwise, 0 where not scored."""
-    out = raw.join(bounded_broadcast(thresholds), "category", "left").join(bounded_broadcast(gates), "category", "left")
+def label_scores(raw: DataFrame, model: DataFrame, keep: list[str]) -> DataFrame:
+    """Labels from raw scores with a per-category ``model`` table (``percentile``, ``scorable``):
+    −1 below the category threshold, 1 otherwise, 0 where the category is not scored."""
+    out = raw.join(bounded_broadcast(model.select("category", "percentile", "scorable")), "category", "left")
     scorable = F.coalesce(F.col("scorable"), F.lit(False)) & F.col("raw").isNotNull() & F.col("percentile").isNotNull()
     score = F.when(scorable, F.col("raw") - F.col("percentile")).otherwise(F.lit(0.0))
     label = F.when(~scorable, 0).when(score < 0, -1).otherwise(1).cast("int")
@@ -272,6 +273,7 @@ def score_anomalies(scaled: DataFrame, forests: DataFrame, contamination: float
     """
     keep = list(dict.fromkeys(["id", "category"] + (keep or [])))
     raw = raw_scores(scaled, forests, keep).persist()
-    thresholds = category_thresholds(raw, contamination)
-    gates = scoring_gates(scaled, min_table_rows, min_category_rows)
-    return label_scores(raw, thresholds, gates, keep)
+    model = category_thresholds(raw, contamination).join(
+        scoring_gates(scaled, min_table_rows, min_category_rows), "category", "right"
+    )
+    return label_scores(raw, model, keep)

@@ -70,8 +70,8 @@ def detect(history: DataFrame, products: DataFrame, store: ModelStore) -> DataFr
     keep = ["id", "category", *SCORED_KEEP]
     raw = raw_scores(scaled, forests, keep).persist()
     gates = scoring_gates(scaled)
-    thresholds = store.thresholds.publish(category_thresholds(raw).join(gates, "category"))
-    return label_scores(raw, thresholds.select("category", "percentile"), thresholds.select("category", "scorable"), keep)
+    thresholds = store.thresholds.publish(category_thresholds(raw).join(gates, "category", "right"))
+    return label_scores(raw, thresholds, keep)
 
 
 def score_new_offers(history: DataFrame, products: DataFrame, store: ModelStore) -> DataFrame:
@@ -81,8 +81,7 @@ def score_new_offers(history: DataFrame, products: DataFrame, store: ModelStore)
     scaled = apply_scaler(features, store.scalers.latest())
     keep = ["id", "category", *SCORED_KEEP]
     raw = raw_scores(scaled, store.forests.latest(), keep)
-    thresholds = store.thresholds.latest()
-    return label_scores(raw, thresholds.select("category", "percentile"), thresholds.select("category", "scorable"), keep)
+    return label_scores(raw, store.thresholds.latest(), keep)
 
 
 def detect_anomalies(spark: SparkSession, history: DataFrame, products: DataFrame, old_anomalies: DataFrame,
