@@ -45,8 +45,15 @@ def run_dir(spark: SparkSession, name: str) -> str:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make ``vitrine`` importable on Python workers whatever their working directory."""
+    """Make ``vitrine`` importable on Python workers whatever their working directory.
+
+    On a local master the package is zipped and added with ``addPyFile``. On a cluster nothing is
+    written to a machine-local folder: deploy the package with ``--py-files`` (or install it on the
+    executors), as for any PySpark library.
+    """
     key = spark.sparkContext.applicationId
+    if not spark.sparkContext.getConf().get("spark.master", "").startswith("local"):
+        return
     with _lock:
         if key in _shipped:
             return
