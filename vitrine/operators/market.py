@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.money import gap_pct
 from vitrine.functions.ranking import top_1, top_k
 from vitrine.functions.sqltext import gap_pct_sql
-from vitrine.operators.history import distinct_history, enriched_history, snapshot_changes
+from vitrine.operators.history import enriched_history, snapshot_changes
 from vitrine.sources.tables import read_table
 
 HISTORY_STATS = ["price", "avg_price", "min_price", "max_price", "num_stores", "collected_at"]
@@ -105,9 +105,13 @@ def cheapest_prices(history: DataFrame, products: DataFrame, k: int = 50) -> Dat
     """
     if not 1 <= k <= 500:
         raise ValueError("k must be between 1 and 500")
-    ranked = top_k(
-        distinct_history(history), ["product_id"],
-        [F.col("price").asc(), F.col("collected_at").desc(), F.col("id").asc()], k, rank_col="rank",
+    # Copies of a row share every sort key, so dense_rank gives them one rank: the top-k is cut
+    # before the shuffle (partial WindowGroupLimit) and copies are dropped from the k kept rows
+    # only, instead of de-duplicating the whole history first.
+    order = Window.partitionBy("product_id").orderBy(F.col("price").asc(), F.col("collected_at").desc(), F.col("id").asc())
+    ranked = (
+        history.withColumn("rank", F.dense_rank().over(order)).filter(F.col("rank") <= k)
+        .dropDuplicates(["product_id", "rank"])
     )
     slugs = products.select(F.col("id").alias("product_id"), "slug")
     return ranked.join(slugs, "product_id").select(
@@ -118,9 +122,10 @@ def cheapest_prices(history: DataFrame, products: DataFrame, k: int = 50) -> Dat
 
 def price_lows(history: DataFrame, products: DataFrame) -> DataFrame:
     """Each product's lowest price ever seen, with its store and time, and its offer count."""
-    rows = distinct_history(history)
-    low = top_1(rows, ["product_id"], [F.col("price").asc(), F.col("collected_at").desc(), F.col("id").asc()])
-    counts = rows.groupBy("product_id").agg(F.count(F.lit(1)).alias("offers"))
+    # Copies of a row are identical, so the top-1 needs no de-duplication and the offer count is a
+    # distinct count of ids (combined map-side) rather than a pass that removes copies first.
+    low = top_1(history, ["product_id"], [F.col("price").asc(), F.col("collected_at").desc(), F.col("id").asc()])
+    counts = history.groupBy("product_id").agg(F.count_distinct("id").alias("offers"))
     slugs = products.select(F.col("id").alias("product_id"), "slug")
     return low.join(counts, "product_id").join(slugs, "product_id").select(
         "product_id", "slug", F.col("price").alias("low_price"), "store_name", "collected_at", "avg_price",
