@@ -4,7 +4,7 @@ The training series is each product's daily mean of ``avg_price`` (a snapshot we
 offer count; missing days stay missing). Two model families share the downstream operators:
 
 * the **linear model**: the least-squares line of y on day number (``regr_slope`` /
-  ``regr_intercept``), a plain aggregate that needs no Python and gives exact references;
+  ``regr_intercept``), a plain aggregate that needs no Python and whose results SQL can state exactly;
 * the **trend model** (Taylor and Letham, 2018 family): piecewise-linear trend with up to 25
   changepoints in the first 80% of the series under a Laplace(0.05) prior, plus a weekly Fourier
   term of order 3 for series of 14 days or more. It is fitted per product with ``applyInPandas``

@@ -188,6 +188,11 @@ def raw_scores(scaled: DataFrame, forests: DataFrame, keep: list[str] | None = N
     source = scaled.select(*[cents(F.col(c)).alias(c) if c in money else F.col(c) for c in dict.fromkeys(keep + ["category"])],
                            *FEATURE_COLUMNS)
     out_schema = T.StructType([*source.select(*keep).schema.fields, T.StructField("raw", T.DoubleType())])
+    # Scoring is CPU-bound Python: when the input arrives in fewer partitions than there are cores
+    # (small files), spread it first. Large inputs already come in many partitions and skip this.
+    parts = work_partitions(spark)
+    if source.rdd.getNumPartitions() < parts:
+        source = source.repartition(parts)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         table = shared.value
