@@ -19,6 +19,7 @@ CASES = [
     ("store_vs_market", M.run_store_vs_market, M.STORE_VS_MARKET_SQL),
     ("price_drops", M.run_price_drops, M.PRICE_DROPS_SQL),
     ("store_reliability", M.run_store_reliability, M.STORE_RELIABILITY_SQL),
+    ("store_price_leaders", M.run_store_price_leaders, M.STORE_PRICE_LEADERS_SQL),
     ("enriched_history", H.run_enriched_history, H.ENRICHED_HISTORY_SQL),
     ("system_stats", H.run_system_stats, H.SYSTEM_STATS_SQL),
     ("digest_counts", H.run_digest_counts, H.DIGEST_COUNTS_SQL),

@@ -177,6 +177,25 @@ def store_reliability(history: DataFrame, products: DataFrame) -> DataFrame:
     return out.withColumn("implausible_share", (F.col("far_below") + F.col("far_above")) / F.col("offers"))
 
 
+def store_price_leaders(history: DataFrame, products: DataFrame, top: int = 3) -> DataFrame:
+    """Per category and week (Monday start), the ``top`` stores that most often held the cheapest
+    offer of a snapshot (ties for cheapest all count; rank ties go to the store name).
+
+    The cheapest price is taken from the snapshot's own rows, not from the stored minimum. A
+    snapshot is one page, so the window that finds it is bounded; the per-week ranking keeps
+    ``top`` rows per group with a partial limit before the shuffle.
+    """
+    rows = enriched_history(history, products).filter(F.col("store_name").isNotNull())
+    snap = Window.partitionBy("product_id", "collected_at")
+    cheapest = rows.withColumn("_low", F.min("price").over(snap)).filter(F.col("price") == F.col("_low"))
+    week = F.to_date(F.date_trunc("week", F.col("collected_at").cast("timestamp")))
+    wins = cheapest.withColumn("week", week).groupBy("category", "week", "store_name").agg(
+        F.count_distinct("product_id", "collected_at").alias("wins")
+    )
+    ranked = top_k(wins, ["category", "week"], [F.col("wins").desc(), F.col("store_name").asc()], top, rank_col="rank")
+    return ranked.select("category", "week", F.col("rank").cast("int").alias("rank"), "store_name", "wins")
+
+
 # ---------------------------------------------------------------------------------------------
 # Jobs over a folder of tables
 
@@ -230,6 +249,11 @@ def run_store_reliability(spark: SparkSession, root: str) -> DataFrame:
     return store_reliability(*_hp(spark, root))
 
 
+def run_store_price_leaders(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly cheapest-store leaders per category, from the tables in ``root``."""
+    return store_price_leaders(*_hp(spark, root))
+
+
 def run_store_vs_market(spark: SparkSession, root: str) -> DataFrame:
     """Store pricing against the market, from the tables in ``root``."""
     return store_vs_market(*_hp(spark, root))
@@ -330,3 +354,13 @@ SELECT store_name, count(*) AS offers, count(*) FILTER (WHERE gap < -50.0) AS fa
        count(*) FILTER (WHERE gap > 30.0) AS far_above,
        (count(*) FILTER (WHERE gap < -50.0) + count(*) FILTER (WHERE gap > 30.0))::DOUBLE / count(*) AS implausible_share
 FROM g GROUP BY store_name"""
+
+STORE_PRICE_LEADERS_SQL = """
+WITH e AS (SELECT DISTINCT h.*, p.category FROM price_history h JOIN products p ON p.id = h.product_id
+           WHERE h.store_name IS NOT NULL),
+c AS (SELECT *, min(price) OVER (PARTITION BY product_id, collected_at) AS low FROM e),
+w AS (SELECT category, CAST(date_trunc('week', collected_at) AS DATE) AS week, store_name,
+             count(DISTINCT (product_id, collected_at)) AS wins
+      FROM c WHERE price = low GROUP BY 1, 2, 3),
+r AS (SELECT *, row_number() OVER (PARTITION BY category, week ORDER BY wins DESC, store_name ASC) AS rank FROM w)
+SELECT category, week, CAST(rank AS INT) AS rank, store_name, wins FROM r WHERE rank <= 3"""
