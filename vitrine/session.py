@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 _lock = threading.Lock()
 _shipped: set[str] = set()
+_chosen: dict[str, str] = {}
 
 #: Rows above which a dimension is joined by shuffle instead of broadcast.
 BROADCAST_ROW_LIMIT = 2_000_000
@@ -22,20 +23,20 @@ BROADCAST_ROW_LIMIT = 2_000_000
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    On a local master without that setting a fresh temporary folder is used (tests, laptops). On a
-    cluster the setting is required, because a machine-local folder would not survive the loss of
-    an executor.
+    When that setting is absent, a checkpoint folder already set on the context is used. On a
+    local master without either a fresh temporary folder is used (tests, laptops). On a cluster the
+    setting is required, because a machine-local folder would not survive the loss of an executor.
     """
-    conf = spark.sparkContext.getConf()
-    path = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        master = conf.get("spark.master", "")
-        if not master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running vitrine jobs")
-        path = tempfile.mkdtemp(prefix="vitrine-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
+    sc = spark.sparkContext
+    with _lock:
+        path = sc.getConf().get("spark.checkpoint.dir", None) or _chosen.get(sc.applicationId) or sc.getCheckpointDir()
+        if not path:
+            if not sc.getConf().get("spark.master", "").startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a shared folder before running vitrine jobs")
+            path = tempfile.mkdtemp(prefix="vitrine-")
+        _chosen[sc.applicationId] = path
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 
