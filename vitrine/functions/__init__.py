@@ -1,0 +1 @@
+"""Column expressions shared by the operators: money, text, time, ranking and SQL fragments."""

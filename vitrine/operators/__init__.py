@@ -1,0 +1 @@
+"""The data work: market figures, history checks, catalogue, ingest, features, models, forecasts, alerts."""
