@@ -43,3 +43,24 @@ def test_spread_numbering_equals_window_numbering(spark, sf001):
     spread = positions(feed, ["channel"], ["kind_order", "product_id"], "position", max_group_rows=0)
     key = ["channel", "kind_order", "product_id", "position"]
     assert sorted(tuple(r) for r in window.select(*key).collect()) == sorted(tuple(r) for r in spread.select(*key).collect())
+
+
+@pytest.mark.parametrize("offset", [0, 3, 20])
+def test_deep_pages_equal_top_k_pages(spark, odd, offset):
+    from vitrine.sources.tables import read_table
+
+    products = read_table(spark, odd, "products")
+    top = C.list_products(products, limit=5, offset=offset).collect()
+    deep = C.list_products(products, limit=5, offset=offset, deep_offset=0).collect()
+    assert [tuple(r) for r in sorted(top)] == [tuple(r) for r in sorted(deep)]
+
+
+def test_spread_numbering_without_group_keys(spark, odd):
+    from vitrine.functions.ranking import positions
+    from vitrine.sources.tables import read_table
+
+    products = read_table(spark, odd, "products").select("id")
+    window = positions(products, [], ["id"], "n").collect()
+    spread = positions(products, [], ["id"], "n", max_group_rows=0).collect()
+    assert sorted(tuple(r) for r in window) == sorted(tuple(r) for r in spread)
+    assert sorted(r["n"] for r in spread) == list(range(1, len(spread) + 1))

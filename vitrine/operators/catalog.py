@@ -7,13 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.functions.ranking import page_of
+from vitrine.functions.ranking import page_of, positions
 from vitrine.sources.tables import PRODUCT_COLUMNS, read_table
 
 DEFAULT_SLUGS = ("tablet-orbita-tab-x11-128gb-wi-fi-grafite-1",)
+#: Offsets from which a page is cut from a numbered catalogue rather than a top-k.
+DEEP_OFFSET = 100_000
+_FAR_FUTURE = "9999-12-31 00:00:00"
 
 
-def list_products(products: DataFrame, category: str = "", limit: int = 50, offset: int = 0) -> DataFrame:
+def list_products(products: DataFrame, category: str = "", limit: int = 50, offset: int = 0,
+                  deep_offset: int = DEEP_OFFSET) -> DataFrame:
     """A page of the catalogue, most recently updated first (NULL last, ties by id).
 
     ``category`` '' means all, otherwise an exact match; ``limit`` is 1..200 and ``offset`` ≥ 0.
@@ -24,8 +28,16 @@ def list_products(products: DataFrame, category: str = "", limit: int = 50, offs
     if offset < 0:
         raise ValueError("offset must not be negative")
     rows = products if category == "" else products.filter(F.col("category") == category)
-    order = [F.col("updated_at").desc_nulls_last(), F.col("id").asc()]
-    return page_of(rows, order, offset, limit).select("position", *PRODUCT_COLUMNS)
+    if offset < deep_offset:
+        order = [F.col("updated_at").desc_nulls_last(), F.col("id").asc()]
+        return page_of(rows, order, offset, limit).select("position", *PRODUCT_COLUMNS)
+    # A deep page would make the top-k hold offset + limit rows; number the catalogue instead with
+    # the size-checked numbering (ascending keys: missing times last, newest first, then id).
+    keyed = rows.withColumn("_missing", F.col("updated_at").isNull()).withColumn(
+        "_age", F.timestamp_diff("MICROSECOND", F.col("updated_at"), F.lit(_FAR_FUTURE).cast("timestamp_ntz"))
+    )
+    numbered = positions(keyed, [], ["_missing", "_age", "id"], "position")
+    return numbered.filter(F.col("position").between(offset + 1, offset + limit)).select("position", *PRODUCT_COLUMNS)
 
 
 def product_detail(products: DataFrame, slugs: Sequence[str] | DataFrame = DEFAULT_SLUGS) -> DataFrame:
