@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm.components import connected_components
-from vitrine.llm.text import map_batches, read_table, stored, texts
+from vitrine.llm.text import keyed, map_batches, read_table, stored, texts
 from vitrine.session import ship_package
 
 #: Fingerprints under one variant that are compared directly; more are first cut by finer variants.
@@ -171,8 +171,7 @@ def keep_one_of_each(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> Da
     """``docs`` with one row of each group of near duplicates, all columns unchanged."""
     keepers = near_duplicates(docs, shingle, max_bits).filter("keeper").select(
         F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("_id"), F.col("text_key").alias("_text"))
-    keyed = docs.withColumns({"_id": F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "_text": F.xxhash64("text")})
-    return keyed.join(keepers, ["_id", "_text"], "left_semi").dropDuplicates(["_id", "_text"]).drop("_id", "_text")
+    return keyed(docs).join(keepers, ["_id", "_text"], "left_semi").dropDuplicates(["_id", "_text"]).drop("_id", "_text")
 
 
 def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

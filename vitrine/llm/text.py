@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vitrine.session import run_dir, ship_package
@@ -24,6 +25,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_id`` and ``_text``, which name a row by its id and its text even where ids are null
+    or repeated; both are never null."""
+    return docs.withColumns({"_id": F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "_text": F.xxhash64("text")})
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once under the shared folder and read it back: a cut in the lineage that survives
     the loss of any executor."""
