@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm.text import map_batches, read_table, texts, word_codes
+from vitrine.llm.text import map_batches, portions, read_table, texts, word_codes
 from vitrine.session import ship_package
 
 BUCKETS = 1 << 16
@@ -54,7 +54,7 @@ def log_ratios(docs: DataFrame) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         corpus, target = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
-        for batch in batches:
+        for batch in portions(batches):
             _, words, distinct, doc = _batch_words(batch)
             if len(words):
                 buckets, doc = _hashed_ngrams(words, distinct, doc)

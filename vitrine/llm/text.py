@@ -18,6 +18,8 @@ from vitrine.session import run_dir, ship_package
 
 #: A word: a run of characters other than ASCII white space (Java regular expression).
 WORD = r"[^\x20\x09-\x0D]+"
+#: Rows that a Python task works on at once.
+PORTION_ROWS = 2_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -39,14 +41,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str | StructType) -> DataFrame:
-    """Apply ``fn`` to every Arrow batch of ``df`` inside Spark tasks."""
+def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in pieces small enough to hold all words of their texts as separate objects."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, PORTION_ROWS):
+            yield batch.slice(start, PORTION_ROWS)
+
+
+def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | StructType) -> DataFrame:
+    """Apply ``fn`` to all rows of ``df`` as small Arrow batches inside Spark tasks."""
     ship_package(df.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows and (out := fn(batch)) is not None:
-                yield out
+        yield from map(fn, portions(batches))
 
     return df.mapInArrow(run, schema)
 
