@@ -103,6 +103,7 @@ def find(windows: Windows, words: pa.Array, counts: np.ndarray, positions: np.nd
     if not len(windows.rows) or not len(positions):
         return none, none
     code = pc.fill_null(pc.index_in(pa.array(windows.words, pa.binary()), value_set=words), -1).to_numpy().astype(np.int64)
+    counts = counts.astype(np.int64)
     total, first = np.where(code >= 0, counts[code], 0), np.cumsum(counts) - counts
     absent = np.iinfo(np.int64).max
     often = np.where(windows.rows >= 0, total[windows.rows], absent)

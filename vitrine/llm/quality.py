@@ -22,6 +22,8 @@ from vitrine.session import ship_package
 BUCKETS = 1 << 16
 #: Trusted documents that the target distribution is estimated from at most (lowest hashes of their id).
 TRUSTED_DOCUMENTS = 20_000
+#: Weight of the corpus distribution in the trusted one, in n-grams.
+PRIOR_NGRAMS = 10_000
 #: Lowest mean log ratio of a document worth keeping.
 MIN_RATIO = -0.1
 _SYMBOLS = b"#*$%&|<>"
@@ -48,7 +50,8 @@ def _batch_words(batch: pa.RecordBatch) -> tuple[list[bytes], np.ndarray, list[b
 def log_ratios(docs: DataFrame) -> np.ndarray:
     """Per bucket, the log ratio of its share in trusted documents to its share in all ``docs(text, trusted)``.
 
-    Shares are smoothed by one n-gram per bucket. Without trusted documents all ratios are 0.
+    The trusted shares are smoothed by ``PRIOR_NGRAMS`` n-grams spread like the corpus, so a bucket without
+    evidence has a ratio near 0, as have all buckets without trusted documents.
     """
     ship_package(docs.sparkSession)
 
@@ -66,12 +69,10 @@ def log_ratios(docs: DataFrame) -> np.ndarray:
 
     rows = docs.select("text", "trusted").mapInArrow(count, "bucket long, corpus long, target long")
     counts = rows.groupBy("bucket").agg(F.sum("corpus").alias("corpus"), F.sum("target").alias("target")).toPandas()
-    corpus, target = np.ones(BUCKETS), np.ones(BUCKETS)
-    corpus[counts.bucket] += counts.corpus
-    target[counts.bucket] += counts.target
-    if target.sum() == BUCKETS:
-        return np.zeros(BUCKETS)
-    return np.log(target / target.sum()) - np.log(corpus / corpus.sum())
+    corpus, target = np.zeros(BUCKETS), np.zeros(BUCKETS)
+    corpus[counts.bucket], target[counts.bucket] = counts.corpus, counts.target
+    share = (corpus + 1) / (corpus + 1).sum()
+    return np.log((target + PRIOR_NGRAMS * share) / (target.sum() + PRIOR_NGRAMS)) - np.log(share)
 
 
 def repeated_words(words: np.ndarray, doc: np.ndarray, n_docs: int) -> np.ndarray:

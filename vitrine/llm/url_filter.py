@@ -3,8 +3,8 @@
 The tree is grown from the root of each host, one path segment at a time. Where a branch has many
 different segments they are taken as variable and become one wildcard; branches whose labelled
 pages look statistically alike are merged. A template is rejected when most of its labelled pages are
-blocked, with the share smoothed towards that of all pages, so that a template needs evidence to be
-rejected. Pages that a rule decides serve as labelled examples.
+blocked, with the share smoothed towards that of all pages (a half at most), so that a template needs
+evidence to be rejected. Pages that a rule decides serve as labelled examples.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block
 MAX_BRANCHES = 16
 #: Segments told apart in a path; what follows the last counts as part of it.
 MAX_DEPTH = 8
-#: Labelled pages that the overall share weighs as much as, and the smoothed share from which templates are rejected.
+#: Labelled pages that the overall share weighs as much as, and the smoothed share above which templates are rejected.
 PRIOR_PAGES, MAX_BLOCKED = 4.0, 0.5
 #: Labelled pages a branch needs to be compared, and the score from which two shares differ.
 MIN_LABELLED, DIFFERENT = 5, 1.96
@@ -91,7 +91,7 @@ def path_templates(pages: DataFrame) -> DataFrame:
         names = _branch_names(children.join(few.filter(fixed).select("host", "template"), ["host", "template"]))
         step = F.when(F.col("segment").isNull(), F.lit("")).otherwise(F.concat(F.lit("/"), F.coalesce("name", F.lit("*"))))
         state = stored(inner.join(names, ["host", "template", "segment"], "left").withColumn("template", F.concat("template", step)).select(*state.columns), "paths")
-    prior = state.agg(F.sum("blocked") / F.sum("labelled")).first()[0] or 0.0
+    prior = min(MAX_BLOCKED, state.agg(F.sum("blocked") / F.sum("labelled")).first()[0] or 0.0)
     share = (F.sum("blocked") + PRIOR_PAGES * prior) / (F.sum("labelled") + PRIOR_PAGES)
     return state.select("host", "path", "template").join(state.groupBy("host", "template").agg(share.alias("share")), ["host", "template"])
 
@@ -107,7 +107,7 @@ def judge(pages: DataFrame, rules: Mapping[str, str] = RULES) -> DataFrame:
     ruled = F.coalesce(*(F.when(F.col("rule") == r, F.lit(v)) for r, v in rules.items()), F.lit(None).cast("string"))
     labelled = stored(parsed.withColumn("ruled", ruled), "page-rules")
     templates = path_templates(labelled.select("host", "path", (F.col("ruled") == "block").cast("int").alias("blocked")))
-    learned = F.when(F.col("share") >= MAX_BLOCKED, "block").otherwise("allow")
+    learned = F.when(F.col("share") > MAX_BLOCKED, "block").otherwise("allow")
     return labelled.join(templates, ["host", "path"]).select("page_id", "host", "path", "rule", F.coalesce("ruled", learned).alias("verdict"), "template", "share")
 
 
