@@ -31,7 +31,7 @@ KEPT_TERMS = 1_000
 BUCKETS = 1 << 20
 THRESHOLD = 0.7
 _WORDS = re.compile(r"[^\W\d_]+")
-_REMEMBERED = 1_000_000
+_REMEMBERED = 250_000
 
 
 class Terms(dict):
