@@ -50,7 +50,7 @@ def test_repeating_a_cycle_adds_nothing(spark):
     assert store.outbox().count() == 1
     assert store.log().count() == 1
     payload = json.loads(store.outbox().first()["payload"])
-    assert payload["username"] == "Price Monitor" and payload["content"] == "<@&42>"
+    assert payload["username"] == "vitrine" and payload["content"] == "<@&42>"
     assert payload["embeds"][0]["fields"][0]["value"] == "R$ 65,00"
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_matches_sql
 from vitrine.operators import alerts as A
@@ -34,33 +35,33 @@ def test_matches_reference_sql(spark, request, folder, name, run, sql):
 
 
 def test_spread_numbering_equals_window_numbering(spark, sf001):
-    from vitrine.functions.ranking import positions
+    from vitrine.functions.ranking import number_rows, positions
     from vitrine.sources.tables import read_table
 
     tables = [read_table(spark, sf001, n) for n in ("anomalies", "products", "price_history", "channels")]
     feed = A.card_feed(*tables).drop("position", "card").cache()
-    window = positions(feed, ["channel"], ["kind_order", "product_id"], "position")
-    spread = positions(feed, ["channel"], ["kind_order", "product_id"], "position", max_group_rows=0)
+    window = number_rows(feed, ["channel"], [F.col("kind_order"), F.col("product_id")], "position")
+    spread = positions(feed, ["channel"], ["kind_order", "product_id"], "position")
     key = ["channel", "kind_order", "product_id", "position"]
     assert sorted(tuple(r) for r in window.select(*key).collect()) == sorted(tuple(r) for r in spread.select(*key).collect())
 
 
 @pytest.mark.parametrize("offset", [0, 3, 20])
-def test_deep_pages_equal_top_k_pages(spark, odd, offset):
+def test_pages_are_cut_from_the_sorted_catalogue(spark, odd, offset):
     from vitrine.sources.tables import read_table
 
     products = read_table(spark, odd, "products")
-    top = C.list_products(products, limit=5, offset=offset).collect()
-    deep = C.list_products(products, limit=5, offset=offset, deep_offset=0).collect()
-    assert [tuple(r) for r in sorted(top)] == [tuple(r) for r in sorted(deep)]
+    page = C.list_products(products, limit=5, offset=offset).orderBy("position").collect()
+    whole = products.orderBy(F.col("updated_at").desc_nulls_last(), "id").collect()
+    assert [(r["position"], r["id"]) for r in page] == [(i + 1, r["id"]) for i, r in enumerate(whole)][offset : offset + 5]
 
 
 def test_spread_numbering_without_group_keys(spark, odd):
-    from vitrine.functions.ranking import positions
+    from vitrine.functions.ranking import number_rows, positions
     from vitrine.sources.tables import read_table
 
     products = read_table(spark, odd, "products").select("id")
-    window = positions(products, [], ["id"], "n").collect()
-    spread = positions(products, [], ["id"], "n", max_group_rows=0).collect()
+    window = number_rows(products, [], [F.col("id")], "n").collect()
+    spread = positions(products, [], ["id"], "n").collect()
     assert sorted(tuple(r) for r in window) == sorted(tuple(r) for r in spread)
     assert sorted(r["n"] for r in spread) == list(range(1, len(spread) + 1))

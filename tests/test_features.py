@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_matches_sql, duck_rows
 from vitrine.operators import features as X
@@ -57,3 +58,11 @@ def test_store_reach_close_and_exact_for_small_stores(spark, sf001):
             assert got[store]["products"] == products
         close += abs(got[store]["products"] - products) <= 0.05 * products
     assert close >= 0.95 * len(rows)
+
+
+def test_constant_feature_is_exactly_zero(spark):
+    from vitrine.operators.features import RAW_FEATURES, apply_scaler, fit_scaler
+
+    rows = spark.range(0, 1000, 1, 7).select(F.lit("c").alias("category"), "id", *[F.lit(7 / 23).alias(raw) for raw in RAW_FEATURES.values()])
+    scaled = apply_scaler(rows, fit_scaler(rows))
+    assert {tuple(r) for r in scaled.select(*RAW_FEATURES).distinct().collect()} == {(0.0,) * len(RAW_FEATURES)}

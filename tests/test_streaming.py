@@ -95,6 +95,21 @@ def test_stream_alerts_announce_each_deal_once(spark, sf001):
     assert sent.join(pending_before, "id", "left_anti").count() == 0
 
 
+def test_replayed_alert_cycle_sends_nothing_more(spark, sf001):
+    from vitrine.plans.alerting import AlertStore
+
+    tmp = tempfile.mkdtemp(prefix="vitrine-stream-")
+    anomalies = read_table(spark, sf001, "anomalies")
+    products, history, channels = (read_table(spark, sf001, n) for n in ("products", "price_history", "channels"))
+    _write_chunk(spark, anomalies.collect(), anomalies.schema, f"{tmp}/deals", 0)
+    store, sent = AlertStore(spark, f"{tmp}/alerts"), []
+    for checkpoint in ("first", "lost"):  # without its checkpoint the stream runs the same batch again
+        deals = S.table_stream(spark, f"{tmp}/deals/*", "anomalies")
+        S._run(S.stream_alerts(deals, products, history, channels, store, f"{tmp}/{checkpoint}"))
+        sent.append(sorted(map(str, store.outbox().collect())))
+    assert sent[0] == sent[1] != []
+
+
 def test_replayed_micro_batches_change_nothing(spark, sf001):
     tmp = tempfile.mkdtemp(prefix="vitrine-stream-")
     pages = read_table(spark, sf001, "product_pages")

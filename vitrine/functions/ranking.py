@@ -41,25 +41,15 @@ def page_of(df: DataFrame, order: Sequence[Column], offset: int, limit: int, nam
     return page.withColumn(name, (F.row_number().over(Window.orderBy(*order)) + offset).cast("int"))
 
 
-#: Largest group numbered inside a single window task.
-MAX_WINDOW_GROUP_ROWS = 1_000_000
-
-
-def positions(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str,
-              max_group_rows: int = MAX_WINDOW_GROUP_ROWS) -> DataFrame:
+def positions(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number the rows of each ``keys`` group from 1 by the (unique, ascending) ``order`` columns.
 
-    When every group has at most ``max_group_rows`` rows this is a plain ``row_number`` window.
-    Otherwise a range-partitioned sort spreads even a hot group over many tasks: the sorted rows are
-    tagged with their partition and in-partition sequence, frozen with a reliable ``checkpoint``
-    (so the numbering cannot change on recomputation), and each row's number is its partition's
-    offset within the group plus its place inside the partition. Only the small table of
-    per-partition counts is ever combined across tasks.
+    A range-partitioned sort spreads even a hot group over many tasks: the sorted rows are tagged with
+    their partition and in-partition sequence, frozen with a reliable ``checkpoint`` (so the numbering
+    cannot change on recomputation), and each row's number is its partition's offset within the group
+    plus its place inside the partition. Only the small table of per-partition counts is ever
+    combined across tasks.
     """
-    df = df.persist()
-    largest = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
-    if largest <= max_group_rows:
-        return number_rows(df, keys, [F.col(c).asc() for c in order], name)
     spark = df.sparkSession
     shared_dir(spark)
     parts = work_partitions(spark)
@@ -72,7 +62,10 @@ def positions(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: st
     per_part = tagged.groupBy("_pid", *keys).agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_part.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    numbered = tagged.join(offsets, ["_pid", *keys])
+    same = tagged["_pid"] == offsets["_pid"]
+    for key in keys:
+        same = same & tagged[key].eqNullSafe(offsets[key])
+    numbered = tagged.join(offsets, same).select(tagged["*"], offsets["_first"], offsets["_offset"])
     return numbered.withColumn(name, (F.col("_offset") + F.col("_seq") - F.col("_first") + 1).cast("int")).drop(
         "_pid", "_seq", "_first", "_offset"
     )

@@ -86,7 +86,9 @@ def fit_scaler(features: DataFrame) -> DataFrame:
     """Per category the mean and population deviation of each raw feature (the scaler table)."""
     aggs = []
     for z, raw in RAW_FEATURES.items():
-        aggs += [F.avg(raw).alias(f"mean_{z}"), F.stddev_pop(raw).alias(f"sd_{z}")]
+        # Merging partial sums can leave a constant column a tiny deviation; equal extremes prove it is 0.
+        spread = F.when(F.min(raw) == F.max(raw), F.lit(0.0)).otherwise(F.stddev_pop(raw))
+        aggs += [F.avg(raw).alias(f"mean_{z}"), spread.alias(f"sd_{z}")]
     return features.groupBy("category").agg(*aggs, F.count(F.lit(1)).alias("rows"))
 
 

@@ -205,10 +205,10 @@ def forecast_report(forecast: DataFrame, current: DataFrame, days: int = DEFAULT
     )
 
 
-#: Insight sentences shown on alert cards (falling, rising, stable), as the alerts print them.
-INSIGHT_FALLING = "📉 Tendencia de queda: %s%% em 30 dias. Espere pra comprar."
-INSIGHT_RISING = "📈 Tendencia de alta: +%s%% em 30 dias. Compre agora!"
-INSIGHT_STABLE = "➡️ Preco estavel nos proximos 30 dias (%s%%)"
+#: Answers to "buy now or wait?" on alert cards, by the forecast change over the next month.
+INSIGHT_FALLING = "Likely cheaper next month (%s%%): waiting should pay off."
+INSIGHT_RISING = "Likely dearer next month (+%s%%): this is the better moment."
+INSIGHT_STABLE = "No real change expected next month (%s%%): buy when it suits you."
 
 
 def forecast_insight(forecast: DataFrame, deals: DataFrame, as_of: str = DEFAULT_AS_OF, horizon: int = 30, min_future: int = 7) -> DataFrame:

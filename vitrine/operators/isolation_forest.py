@@ -1,21 +1,22 @@
 """Isolation forests per category (Liu, Ting and Zhou, 2008) as Spark jobs.
 
-Fitting never sends a whole category to Python: each category contributes a seeded hash sample of
-at most ``trees × ψ × 1.1`` rows (ψ = min(256, n)), and ``groupBy(category).applyInPandas`` grows
-the trees from it. A forest is at most ``trees × 511`` nodes, so the forest table is small; it is
-broadcast (after a size check) to a ``mapInPandas`` scorer, which needs no shuffle. The 5th
-percentile of the scores is exact: a fine sketch brackets it, and only the rows inside the bracket
-are gathered to interpolate.
+Every tree draws its ψ = min(256, n) rows from all rows of its category, by a seeded hash of row and
+tree, and ``groupBy(category, tree).applyInPandas`` grows it from them. A forest is at most ``trees × 511`` nodes, so the forest table is small; it is
+broadcast in parts of bounded size to a ``mapInPandas`` scorer, which needs no shuffle. The 5th
+percentile of the scores is exact: a fine sketch brackets it, and only the distinct scores inside the
+bracket are gathered, with their counts, to interpolate.
 """
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,7 +35,7 @@ FOREST_SCHEMA = (
     "category STRING, tree INT, psi INT, feature ARRAY<INT>, threshold ARRAY<DOUBLE>, "
     "left_child ARRAY<INT>, right_child ARRAY<INT>, size ARRAY<INT>"
 )
-#: Largest forest table (in nodes) the scorer accepts as a broadcast.
+#: Nodes broadcast at once; more categories are scored in several passes.
 MAX_BROADCAST_NODES = 20_000_000
 
 
@@ -50,8 +51,9 @@ def average_path_length(n: np.ndarray | float) -> np.ndarray:
     return out
 
 
-def _category_seed(category: str) -> int:
-    return int.from_bytes(category.encode("utf-8")[:8].ljust(8, b"\0"), "little") ^ len(category)
+def _tree_seed(seed: int, category: str, tree: int) -> list[int]:
+    digest = hashlib.sha256(category.encode("utf-8")).digest()
+    return [seed, tree, int.from_bytes(digest, "little")]
 
 
 def grow_tree(x: np.ndarray, rng: np.random.Generator, max_depth: int) -> tuple[list, list, list, list, list]:
@@ -84,44 +86,39 @@ def grow_tree(x: np.ndarray, rng: np.random.Generator, max_depth: int) -> tuple[
     return feature, threshold, left, right, size
 
 
-def _fit_group(key: tuple, pdf: pd.DataFrame, n_trees: int, max_samples: int, seed: int) -> pd.DataFrame:
-    category = key[0]
-    pdf = pdf.sort_values("id", kind="mergesort")
-    x = pdf[FEATURE_COLUMNS].to_numpy(dtype=float)
-    n_full = int(pdf["n_rows"].iloc[0])
-    psi = int(min(max_samples, n_full))
-    psi_here = min(psi, len(x))
-    max_depth = int(math.ceil(math.log2(max(psi, 2))))
-    out = []
-    for t in range(n_trees):
-        rng = np.random.default_rng([seed, t, _category_seed(category)])
-        rows = rng.choice(len(x), psi_here, replace=False)
-        f, th, lc, rc, sz = grow_tree(x[rows], rng, max_depth)
-        out.append((category, t, psi, f, th, lc, rc, sz))
-    return pd.DataFrame(out, columns=["category", "tree", "psi", "feature", "threshold", "left_child", "right_child", "size"])
+def _fit_tree(key: tuple, pdf: pd.DataFrame, seed: int) -> pd.DataFrame:
+    category, tree = key[0], int(key[1])
+    x = pdf.sort_values("id", kind="mergesort")[FEATURE_COLUMNS].to_numpy(dtype=float)
+    max_depth = int(math.ceil(math.log2(max(len(x), 2))))
+    grown = grow_tree(x, np.random.default_rng(_tree_seed(seed, category, tree)), max_depth)
+    return pd.DataFrame([(category, tree, len(x), *grown)],
+                        columns=["category", "tree", "psi", "feature", "threshold", "left_child", "right_child", "size"])
 
 
 def forest_sample(scaled: DataFrame, n_trees: int = N_TREES, max_samples: int = MAX_SAMPLES, seed: int = SEED) -> DataFrame:
-    """A bounded, seeded sample of each category to grow its trees from, with the category size."""
+    """For every tree the ``max_samples`` rows of its category with the lowest hashes of row and tree.
+
+    Only rows whose hash is below twice the expected cut (plus a margin) are ranked, about twice as
+    many as are kept, so a category of any size sends the same few rows through the shuffle.
+    """
     counts = scaled.groupBy("category").agg(F.count(F.lit(1)).alias("n_rows"))
-    cap = int(n_trees * max_samples * 1.1)
-    u = (F.abs(F.xxhash64(F.col("id"), F.lit(seed))) % F.lit(1 << 30)) / F.lit(float(1 << 30))
-    rate = F.least(F.lit(1.0), F.lit(float(cap)) / F.col("n_rows"))
-    candidates = scaled.join(counts, "category").withColumn("_u", u).filter(F.col("_u") < rate * 1.2)
-    return top_k(candidates, ["category"], [F.col("_u").asc(), F.col("id").asc()], cap).drop("_u")
+    span = float(1 << 62)
+    joined = scaled.join(bounded_broadcast(counts), "category").withColumn("_cut", F.lit(span * (2 * max_samples + 64)) / F.col("n_rows"))
+    draw = F.xxhash64("id", "tree", F.lit(seed), F.lit("category")).bitwiseAND(F.lit((1 << 62) - 1))
+    drawn = joined.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1)))).withColumn("_u", draw).filter(F.col("_u") < F.col("_cut"))
+    return top_k(drawn, ["category", "tree"], [F.col("_u").asc(), F.col("id").asc()], max_samples).drop("_u", "_cut", "n_rows")
 
 
 def fit_isolation_forests(scaled: DataFrame, n_trees: int = N_TREES, max_samples: int = MAX_SAMPLES, seed: int = SEED) -> DataFrame:
     """One isolation forest per category on the z-scored features: a table of tree nodes."""
     spark = scaled.sparkSession
     ship_package(spark)
-    sample = forest_sample(scaled, n_trees, max_samples, seed).select("category", "id", "n_rows", *FEATURE_COLUMNS)
-    sample = sample.repartition(work_partitions(spark), "category")
+    sample = forest_sample(scaled.select("category", "id", *FEATURE_COLUMNS), n_trees, max_samples, seed)
 
     def fit(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        return _fit_group(key, pdf, n_trees, max_samples, seed)
+        return _fit_tree(key, pdf, seed)
 
-    return sample.groupBy("category").applyInPandas(fit, FOREST_SCHEMA)
+    return sample.repartition(work_partitions(spark), "category", "tree").groupBy("category", "tree").applyInPandas(fit, FOREST_SCHEMA)
 
 
 def _forests_by_category(rows: list) -> dict:
@@ -178,21 +175,25 @@ def raw_scores(scaled: DataFrame, forests: DataFrame, keep: list[str] | None = N
     """
     spark = scaled.sparkSession
     ship_package(spark)
+    keep = keep or ["id", "category"]
     nodes = forests.agg(F.sum(F.size("feature")).alias("n")).first()["n"] or 0
-    if nodes > MAX_BROADCAST_NODES:
-        raise ValueError(f"forest table has {nodes} nodes, above the broadcast limit {MAX_BROADCAST_NODES}")
+    passes = nodes // MAX_BROADCAST_NODES + 1
+    if passes > 1:
+        part = F.pmod(F.xxhash64("category"), F.lit(passes))
+        return reduce(DataFrame.union, [_score_part(scaled.filter(part == i), forests.filter(part == i), keep) for i in range(passes)])
+    return _score_part(scaled, forests, keep)
+
+
+def _score_part(scaled: DataFrame, forests: DataFrame, keep: list[str]) -> DataFrame:
+    spark = scaled.sparkSession
     shared = spark.sparkContext.broadcast(_forests_by_category(forests.collect()))
-    keep = keep or ["id", "category"]
     # Money columns cross to Python as whole cents: Arrow moves longs far cheaper than decimals.
     money = [f.name for f in scaled.select(*keep).schema.fields if isinstance(f.dataType, T.DecimalType)]
     source = scaled.select(*[cents(F.col(c)).alias(c) if c in money else F.col(c) for c in dict.fromkeys(keep + ["category"])],
                            *FEATURE_COLUMNS)
     out_schema = T.StructType([*source.select(*keep).schema.fields, T.StructField("raw", T.DoubleType())])
-    # Scoring is CPU-bound Python: when the input arrives in fewer partitions than there are cores
-    # (small files), spread it first. Large inputs already come in many partitions and skip this.
-    parts = work_partitions(spark)
-    if source.rdd.getNumPartitions() < parts:
-        source = source.repartition(parts)
+    # Scoring is CPU-bound Python, so its rows are always spread over all cores.
+    source = source.repartition(work_partitions(spark))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         table = shared.value
@@ -217,8 +218,8 @@ def exact_percentile(df: DataFrame, group: str, value: str, p: float, accuracy:
     """Exact ``p``-th percentile (linear interpolation) of ``value`` per ``group``, in bounded memory.
 
     A ``percentile_approx`` sketch brackets ranks ``k`` and ``k + 1`` (k = floor(p·(n−1))) within
-    its guaranteed rank error; only values inside the bracket are gathered and sorted, so a group
-    holding a third of all rows still gathers about ``4n / accuracy`` values.
+    its guaranteed rank error; only the distinct values inside the bracket are gathered, each with its
+    count, so neither a large group nor many equal values make a large list.
     """
     eps = 2.0 / accuracy
     stats = df.groupBy(group).agg(
@@ -229,19 +230,24 @@ def exact_percentile(df: DataFrame, group: str, value: str, p: float, accuracy:
              F.coalesce(F.col("_b")[1], F.col("_max")).alias("hi"))
     pos = (F.col("n") - 1) * F.lit(p)
     stats = stats.withColumn("k", F.floor(pos).cast("long")).withColumn("frac", pos - F.floor(pos))
-    joined = df.select(group, value).join(bounded_broadcast(stats.persist()), group)
+    joined = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("c")).join(bounded_broadcast(stats), group)
     inside = (F.col(value) >= F.col("lo")) & (F.col(value) <= F.col("hi"))
     part = joined.groupBy(group, "n", "k", "frac", "lo", "hi").agg(
-        F.count_if(F.col(value) < F.col("lo")).alias("below"),
+        F.coalesce(F.sum(F.when(F.col(value) < F.col("lo"), F.col("c"))), F.lit(0)).alias("below"),
         F.max(F.when(F.col(value) < F.col("lo"), F.col(value))).alias("prev"),
         F.min(F.when(F.col(value) > F.col("hi"), F.col(value))).alias("next"),
-        F.sort_array(F.collect_list(F.when(inside, F.col(value)))).alias("vals"),
+        F.sort_array(F.collect_list(F.when(inside, F.struct(F.col(value).alias("v"), "c")))).alias("vals"),
     )
-    # ext holds the values of 1-based ranks below .. below + size(vals) + 1.
-    ext = F.concat(F.array("prev"), F.col("vals"), F.array("next"))
-    i0 = F.col("k") - F.col("below") + 2
-    v0 = F.element_at(ext, i0.cast("int"))
-    v1 = F.when(F.col("k") + 1 < F.col("n"), F.element_at(ext, (i0 + 1).cast("int"))).otherwise(v0)
+
+    def at(rank: Column) -> Column:
+        """The value of 0-based ``rank`` in the whole group."""
+        start = F.struct(F.col("below").alias("seen"), F.lit(None).cast("double").alias("v"))
+        found = F.aggregate("vals", start, lambda done, x: F.struct(
+            (done.seen + x.c).alias("seen"), F.when(done.v.isNull() & (rank < done.seen + x.c), x.v).otherwise(done.v).alias("v")))
+        return F.when(rank < F.col("below"), F.col("prev")).otherwise(F.coalesce(found["v"], F.col("next")))
+
+    v0 = at(F.col("k"))
+    v1 = F.when(F.col("k") + 1 < F.col("n"), at(F.col("k") + 1)).otherwise(v0)
     return part.select(group, (v0 + (v1 - v0) * F.col("frac")).alias("percentile"))
 
 

@@ -77,9 +77,9 @@ def best_offers(history: DataFrame, products: DataFrame, categories: Sequence[st
     )
     if categories is not None:
         dims = dims.filter(F.col("category").isin(list(categories)))
-    scoped = history.join(dims.select("product_id"), "product_id", "left_semi")
+    # The top row is taken before the join: each task sends one row per product, not its history.
     best = top_1(
-        scoped, ["product_id"],
+        history, ["product_id"],
         [F.col("collected_at").desc(), F.col("price").asc(), F.col("store_name").asc_nulls_last(), F.col("id").asc()],
     )
     return best.join(dims, "product_id").select(

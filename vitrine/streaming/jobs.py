@@ -165,7 +165,8 @@ def stream_alerts(deals: DataFrame, products: DataFrame, history: DataFrame, cha
             "append"
         ).parquet(seen_path)
         pool = _read_or_empty(spark, seen_path, SCHEMAS["anomalies"])
-        logged = store.log().select("id").distinct().withColumn("_sent", F.lit(True))
+        # A replayed batch must see the flags it saw at first, so its own log rows don't count.
+        logged = store.log().filter(F.col("cycle") != f"batch-{batch_id}").select("id").distinct().withColumn("_sent", F.lit(True))
         current = pool.join(logged, "id", "left").withColumn(
             "notified", F.when(F.col("_sent"), F.lit(True)).otherwise(F.col("notified"))
         ).drop("_sent")
