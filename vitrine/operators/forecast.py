@@ -73,6 +73,16 @@ def daily_price_series(history: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def price_volatility(series: DataFrame, as_of: str = DEFAULT_AS_OF, days: int = 30) -> DataFrame:
+    """Per product, the range of its daily means over the last ``days`` days as a percentage of its mean
+    over all days before ``as_of``; NULL without a recent day."""
+    end = as_of_date(as_of)
+    recent = F.when(F.col("ds") >= F.date_sub(end, days), F.col("y"))
+    return series.filter(F.col("ds") < end).groupBy("product_id").agg(
+        F.count(recent).cast("int").alias("recent_days"), F.min(recent).alias("recent_low"), F.max(recent).alias("recent_high"), F.avg("y").alias("long_mean")
+    ).withColumn("volatility_pct", (F.col("recent_high") - F.col("recent_low")) / F.col("long_mean") * 100)
+
+
 def forecast_eligibility(products: DataFrame, series: DataFrame) -> DataFrame:
     """Per catalogue product: observed days, whether it can be forecast and get a weekly term."""
     days = series.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
@@ -400,6 +410,11 @@ def run_daily_price_series(spark: SparkSession, root: str) -> DataFrame:
     return _series(spark, root)
 
 
+def run_price_volatility(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """How much each product's price moved lately, from the tables in ``root``."""
+    return price_volatility(_series(spark, root), as_of)
+
+
 def run_category_price_index(spark: SparkSession, root: str) -> DataFrame:
     """Daily price index per category of the tables in ``root``."""
     return category_price_index(read_table(spark, root, "price_history"), read_table(spark, root, "products"))
@@ -486,6 +501,12 @@ _LINES = f"""
 
 DAILY_PRICE_SERIES_SQL = f"WITH {_SERIES} SELECT * FROM s"
 
+PRICE_VOLATILITY_SQL = f"""
+WITH {_SERIES}, d AS (SELECT *, CASE WHEN ds >= DATE '{DEFAULT_AS_OF[:10]}' - 30 THEN y END AS r FROM s WHERE ds < DATE '{DEFAULT_AS_OF[:10]}')
+SELECT product_id, CAST(count(r) AS INT) AS recent_days, min(r) AS recent_low, max(r) AS recent_high, avg(y) AS long_mean,
+       (max(r) - min(r)) / avg(y) * 100 AS volatility_pct
+FROM d GROUP BY product_id"""
+
 FORECAST_ELIGIBILITY_SQL = f"""
 WITH {_SERIES}, n AS (SELECT product_id, count(*) AS n FROM s GROUP BY product_id)
 SELECT p.id AS product_id, p.title, p.category, CAST(coalesce(n.n, 0) AS INT) AS n_days,
