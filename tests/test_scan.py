@@ -18,7 +18,7 @@ def test_scan_matches_reference_sql(spark, request, folder):
     assert_matches_sql(SC.run_scan_tables(spark, root), SC.SCAN_TABLES_SQL, root)
 
 
-def test_each_rule(spark):
+def test_each_rule(spark, tmp_path):
     # Rows made up for the test, each breaking one rule.
     t = dt.datetime(2026, 1, 1)
     products = spark.createDataFrame([
@@ -32,9 +32,14 @@ def test_each_rule(spark):
         (12, 99, "s", Decimal("1.00"), None, None, None, 1, t), (13, None, "s", Decimal("1.00"), None, None, None, 1, t),
     ], SCHEMAS["price_history"])
     anomalies = spark.createDataFrame([], SCHEMAS["anomalies"])
-    got = {(r["table_name"], r["id"], r["reason"]) for r in SC.scan_tables(products, history, anomalies).collect()}
+    SC.split_tables(SC.scan_tables(products, history, anomalies), str(tmp_path))
+    got = {(r["table_name"], r["id"], r["reason"]) for r in SC.rejected_rows(spark, str(tmp_path)).collect()}
     assert got == {
         ("products", 2, "duplicate_slug"), ("products", None, "null_key"), ("products", 3, "null_required"),
         ("products", 5, "duplicate_id"), ("price_history", 11, "bad_price"), ("price_history", 12, "unknown_product"),
         ("price_history", 13, "null_required"),
     }
+    for name, table in (("products", products), ("price_history", history), ("anomalies", anomalies)):
+        accepted, rejected = (spark.read.schema(table.schema).parquet(f"{tmp_path}/{part}/{name}.parquet") for part in ("accepted", "quarantine"))
+        together = sorted(map(str, accepted.union(rejected).collect()))
+        assert together == sorted(map(str, table.distinct().collect()))

@@ -10,6 +10,8 @@ Rejected rows are written to a quarantine table; accepted rows pass on unchanged
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,8 @@ REQUIRED = {
 }
 
 
-def _reasons(table: str, df: DataFrame, product_ids: DataFrame) -> DataFrame:
+def with_reasons(table: str, df: DataFrame, product_ids: DataFrame) -> DataFrame:
+    """The distinct rows of ``df``, all columns, with the first rule each breaks as ``reason`` (else NULL)."""
     rows = df.distinct()
     versions = rows.filter(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("_versions"))
     out = rows.join(versions, "id", "left")
@@ -46,27 +49,39 @@ def _reasons(table: str, df: DataFrame, product_ids: DataFrame) -> DataFrame:
     reason = None
     for cond, name in checks:
         reason = F.when(cond, name) if reason is None else reason.when(cond, name)
-    return out.select(F.lit(table).alias("table_name"), "id", reason.alias("reason"))
+    return out.select(*df.columns, reason.alias("reason"))
+
+
+def scan_tables(products: DataFrame, history: DataFrame, anomalies: DataFrame) -> dict[str, DataFrame]:
+    """Every row of the three stored tables with its ``reason``, by table name."""
+    tables = {"products": products, "price_history": history, "anomalies": anomalies}
+    return {name: with_reasons(name, df, products) for name, df in tables.items()}
+
+
+def split_tables(scanned: dict[str, DataFrame], folder: str) -> None:
+    """Write accepted rows unchanged to ``folder/accepted/<table>.parquet`` and rejected ones, whole and with
+    their reason, to ``folder/quarantine/<table>.parquet``. Each table is scanned once: its rows are
+    written with their reason first and split from there."""
+    for name, rows in scanned.items():
+        path = f"{folder}/scanned/{name}.parquet"
+        rows.write.parquet(path)
+        written = rows.sparkSession.read.schema(rows.schema).parquet(path)
+        written.filter("reason is null").drop("reason").write.parquet(f"{folder}/accepted/{name}.parquet")
+        written.filter("reason is not null").write.parquet(f"{folder}/quarantine/{name}.parquet")
 
 
-def scan_tables(products: DataFrame, history: DataFrame, anomalies: DataFrame) -> DataFrame:
-    """Rejected rows of the three stored tables: one row per (table_name, id, reason)."""
-    parts = [
-        _reasons("products", products, products),
-        _reasons("price_history", history, products),
-        _reasons("anomalies", anomalies, products),
-    ]
-    out = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return out.filter(F.col("reason").isNotNull()).distinct()
+def rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per (table_name, id, reason) in the quarantine tables that ``split_tables`` wrote."""
+    parts = [spark.read.schema("id BIGINT, reason STRING").parquet(f"{folder}/quarantine/{name}.parquet").select(
+        F.lit(name).alias("table_name"), "id", "reason") for name in REQUIRED]
+    return reduce(DataFrame.union, parts).distinct()
 
 
 def run_scan_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Scan the tables of ``root`` and write their rejected rows to a quarantine table."""
-    names = ("products", "price_history", "anomalies")
-    rejected = scan_tables(*[read_table(spark, root, n) for n in names])
-    path = f"{run_dir(spark, 'scan')}/quarantine"
-    rejected.write.mode("errorifexists").parquet(path)
-    return spark.read.schema("table_name STRING, id BIGINT, reason STRING").parquet(path)
+    """Split the tables of ``root`` into accepted and quarantined ones; returns what was rejected and why."""
+    folder = run_dir(spark, "scan")
+    split_tables(scan_tables(*[read_table(spark, root, n) for n in ("products", "price_history", "anomalies")]), folder)
+    return rejected_rows(spark, folder)
 
 
 def _sql_reasons(table: str) -> str:
