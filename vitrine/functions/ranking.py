@@ -41,7 +41,7 @@ def page_of(df: DataFrame, order: Sequence[Column], offset: int, limit: int, nam
     return page.withColumn(name, (F.row_number().over(Window.orderBy(*order)) + offset).cast("int"))
 
 
-def positions(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+def positions(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, as_type: str = "int") -> DataFrame:
     """Number the rows of each ``keys`` group from 1 by the (unique, ascending) ``order`` columns.
 
     A range-partitioned sort spreads even a hot group over many tasks: the sorted rows are tagged with
@@ -66,6 +66,6 @@ def positions(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: st
     for key in keys:
         same = same & tagged[key].eqNullSafe(offsets[key])
     numbered = tagged.join(offsets, same).select(tagged["*"], offsets["_first"], offsets["_offset"])
-    return numbered.withColumn(name, (F.col("_offset") + F.col("_seq") - F.col("_first") + 1).cast("int")).drop(
+    return numbered.withColumn(name, (F.col("_offset") + F.col("_seq") - F.col("_first") + 1).cast(as_type)).drop(
         "_pid", "_seq", "_first", "_offset"
     )

@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.operators.history import DEFAULT_AS_OF, enriched_history
-from vitrine.session import bounded_broadcast, run_dir
+from vitrine.session import BROADCAST_ROW_LIMIT, bounded_broadcast, run_dir
 from vitrine.sources.tables import ANOMALY_COLUMNS, read_table
 from vitrine.sources.versions import VersionedTable
 
@@ -74,12 +74,13 @@ def feature_rows(history: DataFrame, products: DataFrame, divisor: DataFrame | N
 
 def offer_features(history: DataFrame, products: DataFrame) -> DataFrame:
     """Per offer its percent gap to the snapshot mean and the snapshot's price spread."""
-    return with_offer_features(enriched_history(history, products)).select("id", "category", "discount_pct", "price_spread")
+    rows = enriched_history(history, products, ["id", "price", "avg_price", "min_price", "max_price"])
+    return with_offer_features(rows).select("id", "category", "discount_pct", "price_spread")
 
 
 def store_coverage(history: DataFrame, products: DataFrame) -> DataFrame:
     """Per offer its snapshot's store count relative to the largest in the whole history."""
-    return with_store_coverage(enriched_history(history, products)).select("id", "num_stores_norm")
+    return with_store_coverage(enriched_history(history, products, ["id", "num_stores"])).select("id", "num_stores_norm")
 
 
 def fit_scaler(features: DataFrame) -> DataFrame:
@@ -156,11 +157,16 @@ def approx_store_reach(history: DataFrame, exact_below: int = 200, rsd: float =
     )
 
 
-def scoring_gate(rows: DataFrame) -> DataFrame:
-    """Add ``scorable``: the table has at least 10 rows and the row's category at least 5."""
-    total = rows.agg(F.count(F.lit(1)).alias("_total"))
+def scoring_gate(rows: DataFrame, products: DataFrame) -> DataFrame:
+    """Add ``scorable``: the table has at least 10 rows and the row's category at least 5.
+
+    One pass counts the rows of every category, and their sum is the table's. The counts are broadcast if the
+    catalogue, from which the categories come, has few enough of them; the rows needn't be read for that.
+    """
     per_cat = rows.groupBy("category").agg(F.count(F.lit(1)).alias("_cat_rows"))
-    gated = rows.crossJoin(F.broadcast(total)).join(bounded_broadcast(per_cat), "category")
+    counts = per_cat.withColumn("_total", F.sum("_cat_rows").over(Window.partitionBy()))
+    few = products.select("category").distinct().limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
+    gated = rows.join(F.broadcast(counts) if few else counts, "category")
     ok = (F.col("_total") >= MIN_TABLE_ROWS) & (F.col("_cat_rows") >= MIN_CATEGORY_ROWS)
     return gated.withColumn("scorable", ok).drop("_total", "_cat_rows")
 
@@ -168,7 +174,8 @@ def scoring_gate(rows: DataFrame) -> DataFrame:
 def stand_in_labels(history: DataFrame, products: DataFrame) -> DataFrame:
     """Enriched rows labelled by a fixed rule instead of a model: −1 when the gap to the mean
     exceeds 15% either way, else 1; 0 where the detector would not score."""
-    rows = scoring_gate(with_offer_features(enriched_history(history, products)))
+    columns = ["id", "product_id", "store_name", "price", "avg_price", "min_price", "max_price"]
+    rows = scoring_gate(with_offer_features(enriched_history(history, products, columns)), products)
     label = F.when(~F.col("scorable"), 0).when(F.abs(F.col("discount_pct")) > STAND_IN_GAP_PCT, -1).otherwise(1)
     return rows.withColumn("anomaly", label.cast("int"))
 

@@ -7,6 +7,8 @@ separate offers unless a job removes them on purpose (``dedupe_history``).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from vitrine.functions.money import cents, mean_half_up
 from vitrine.functions.ranking import top_1
 from vitrine.functions.sqltext import cents_sql, mean_half_up_sql
 from vitrine.functions.time import hours_between, ntz_literal, run_start
+from vitrine.session import shared_dir, work_partitions
 from vitrine.sources.tables import HISTORY_COLUMNS, read_table
 from vitrine.sources.versions import publish_version
 
@@ -23,15 +26,15 @@ DEFAULT_AS_OF = "2026-11-28 00:00:00"
 SNAPSHOT = ["product_id", "collected_at"]
 
 
-def distinct_history(history: DataFrame) -> DataFrame:
-    """One row per history id (exported copies of a row are identical)."""
-    return history.dropDuplicates(["id"])
-
+def enriched_history(history: DataFrame, products: DataFrame, columns: Sequence[str] = HISTORY_COLUMNS) -> DataFrame:
+    """History rows (one per id) with their product's title, slug and category; orphans dropped.
 
-def enriched_history(history: DataFrame, products: DataFrame) -> DataFrame:
-    """History rows (one per id) with their product's title, slug and category; orphans dropped."""
+    Exported copies of a row are identical, so comparing the ``columns`` asked for, the id among them, drops
+    them by hashing; no sort is needed and no other column is read.
+    """
     dims = products.select(F.col("id").alias("product_id"), "title", "slug", "category")
-    return distinct_history(history).join(dims, "product_id").select(*HISTORY_COLUMNS, "title", "slug", "category")
+    rows = history.select(*dict.fromkeys(["id", "product_id", *columns])).distinct()
+    return rows.join(dims, "product_id").select(*columns, "title", "slug", "category")
 
 
 def dedupe_history(history: DataFrame) -> DataFrame:
@@ -144,24 +147,19 @@ def snapshot_stats_check(history: DataFrame) -> DataFrame:
     )
 
 
-def late_snapshots(history: DataFrame, min_lag_hours: float = 24.0, rows_per_block: int = 1_000_000) -> DataFrame:
+def late_snapshots(history: DataFrame, min_lag_hours: float = 24.0) -> DataFrame:
     """Snapshots stored long after later collections, with how many hours late they arrived.
 
     ``lag`` is the latest ``collected_at`` among rows with a smaller id than the snapshot's first
-    id, minus the snapshot's own time. The running maximum over ids is computed in bounded id
-    blocks: a window inside each block plus a running maximum over the (small) table of blocks, so
-    no task ever holds the whole history.
+    id, minus the snapshot's own time. The running maximum over ids is computed in blocks of about
+    equally many rows, whatever gaps the ids have: a window inside each block plus a running maximum
+    over the (small) table of blocks, so no task ever holds the whole history. The blocks are frozen with
+    a checkpoint, because a repeated range split may cut elsewhere.
     """
-    rows = history.select("id", "collected_at").dropDuplicates(["id"])
-    bounds = rows.agg(F.min("id").alias("lo"), F.max("id").alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    lo, hi, n = bounds["lo"], bounds["hi"], bounds["n"]
-    if not n:
-        return history.sparkSession.createDataFrame(
-            [], "product_id BIGINT, collected_at TIMESTAMP_NTZ, first_id BIGINT, lag_hours DOUBLE"
-        )
-    blocks = max(1, -(-n // rows_per_block))
-    width = max(1, -(-(hi - lo + 1) // blocks))
-    blocked = rows.withColumn("block", F.floor((F.col("id") - F.lit(lo)) / F.lit(width)).cast("long"))
+    spark = history.sparkSession
+    shared_dir(spark)
+    rows = history.select("id", "collected_at").distinct().repartitionByRange(work_partitions(spark), "id")
+    blocked = rows.withColumn("block", F.spark_partition_id()).checkpoint()
     in_block = blocked.withColumn(
         "before_in_block",
         F.max("collected_at").over(Window.partitionBy("block").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)),
@@ -170,7 +168,7 @@ def late_snapshots(history: DataFrame, min_lag_hours: float = 24.0, rows_per_blo
     block_prefix = block_max.withColumn(
         "before_block", F.max("bmax").over(Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
     ).select("block", "before_block")
-    # One row per block of about rows_per_block ids: bounded by construction, so it may be broadcast.
+    # One row per partition: bounded by construction, so it may be broadcast.
     prior = in_block.join(F.broadcast(block_prefix), "block").select(
         F.col("id").alias("first_id"), F.greatest("before_in_block", "before_block").alias("prior_max")
     )

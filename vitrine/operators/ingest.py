@@ -109,7 +109,7 @@ def _valid_cards(cards) -> F.Column:
 def page_rows(product_pages: DataFrame, host: str = DEFAULT_HOST) -> DataFrame:
     """Every page row with its slug, parsed fields, valid offers and the reason it is unusable.
 
-    Only pages with a slug are sent to the parser. ``reason`` is ``no_slug``, ``no_title`` or
+    Only the html of pages with a slug is sent to the parser. ``reason`` is ``no_slug``, ``no_title`` or
     ``no_offer``, or NULL for a usable page. Already parsed rows are returned as they are, so a job
     can parse once, persist, and derive everything else from the result.
     """
@@ -117,22 +117,16 @@ def page_rows(product_pages: DataFrame, host: str = DEFAULT_HOST) -> DataFrame:
         return product_pages
     ship_package(product_pages.sparkSession)
     pages = product_pages.select(*PAGE_COLUMNS).withColumn("slug", slug_from_url(F.col("url"), host))
-    parsed = pages.filter(F.col("slug").isNotNull()).withColumn("p", product_fields(F.col("html"))).select(
+    parsed = pages.withColumn("p", product_fields(F.when(F.col("slug").isNotNull(), F.col("html")))).select(
         *PAGE_COLUMNS, "slug", F.col("p.has_h1").alias("has_h1"), F.col("p.title").alias("title"),
         F.col("p.thumbnail").alias("thumbnail"), _valid_cards(F.col("p.cards")).alias("offers"),
     )
-    empty = F.lit(None)
-    unslugged = pages.filter(F.col("slug").isNull()).select(
-        *PAGE_COLUMNS, "slug", F.lit(False).alias("has_h1"), empty.cast("string").alias("title"),
-        empty.cast("string").alias("thumbnail"),
-        F.array().cast("array<struct<pos:int,store_name:string,price:decimal(12,2)>>").alias("offers"),
-    )
     reason = (
         F.when(F.col("slug").isNull(), "no_slug")
         .when(~F.col("has_h1"), "no_title")
         .when(F.size("offers") == 0, "no_offer")
     )
-    return parsed.unionByName(unslugged).withColumn("reason", reason)
+    return parsed.withColumn("reason", reason)
 
 
 def drop_reason(product_pages: DataFrame, host: str = DEFAULT_HOST) -> DataFrame:
@@ -163,7 +157,8 @@ def extract_offers(product_pages: DataFrame, host: str = DEFAULT_HOST) -> DataFr
 def parse_prices(product_pages: DataFrame) -> DataFrame:
     """The amount read from every offer card of every page (NULL when none; zero kept)."""
     ship_package(product_pages.sparkSession)
-    cards = product_pages.select("url", "collected_at", F.explode(product_fields(F.col("html"))["cards"]).alias("c"))
+    pages = product_pages.select("url", "collected_at", product_fields(F.col("html")).alias("p"))
+    cards = pages.select("url", "collected_at", F.explode("p.cards").alias("c"))
     return cards.select("url", "collected_at", F.col("c.pos").alias("pos"), parse_price(F.col("c.text")).alias("price"))
 
 
@@ -228,8 +223,8 @@ def market_stats(product_pages: DataFrame, host: str = DEFAULT_HOST) -> DataFram
 def snapshot_offers(snapshots: DataFrame) -> DataFrame:
     """One row per kept offer of each snapshot, with the snapshot statistics."""
     return snapshots.select(
-        "slug", "collected_at", F.explode("offers").alias("o"), "avg_price", "min_price", "max_price", "num_stores"
-    ).select("slug", "collected_at", F.col("o.pos").alias("pos"), F.col("o.store_name").alias("store_name"),
+        "slug", "collected_at", "fetched_at", F.explode("offers").alias("o"), "avg_price", "min_price", "max_price", "num_stores"
+    ).select("slug", "collected_at", "fetched_at", F.col("o.pos").alias("pos"), F.col("o.store_name").alias("store_name"),
              F.col("o.price").alias("price"), "avg_price", "min_price", "max_price", "num_stores")
 
 

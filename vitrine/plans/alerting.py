@@ -9,7 +9,6 @@ surfaces in the next cycle.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +18,7 @@ from vitrine.operators.alerts import (
 from vitrine.operators.history import DEFAULT_AS_OF
 from vitrine.session import run_dir
 from vitrine.sources.tables import ANOMALY_COLUMNS, read_table
-from vitrine.sources.versions import VersionedTable
+from vitrine.sources.versions import VersionedTable, read_or_empty
 
 OUTBOX_SCHEMA = (
     "cycle STRING, kind STRING, channel STRING, batch_no INT, sender STRING, cards INT, titles ARRAY<STRING>, "
@@ -39,17 +38,11 @@ class AlertStore:
         self.log_path = f"{self.base}/notification_log"
         self.deals = VersionedTable(spark, f"{self.base}/anomalies")
 
-    def _read(self, path: str, schema: str) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
-
     def outbox(self) -> DataFrame:
-        return self._read(self.outbox_path, OUTBOX_SCHEMA)
+        return read_or_empty(self.spark, self.outbox_path, OUTBOX_SCHEMA)
 
     def log(self) -> DataFrame:
-        return self._read(self.log_path, LOG_SCHEMA)
+        return read_or_empty(self.spark, self.log_path, LOG_SCHEMA)
 
     def append_outbox(self, messages: DataFrame, cycle: str, kind: str) -> DataFrame:
         """Append messages of ``cycle`` whose (kind, channel, batch) is not yet in the outbox."""

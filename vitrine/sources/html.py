@@ -179,5 +179,8 @@ def listing_cards(html: Column) -> Column:
 
 
 def product_fields(html: Column) -> Column:
-    """Column of ``struct<has_h1, title, thumbnail, cards>``: the raw fields of a product page."""
-    return _product_udf(html)
+    """Column of ``struct<has_h1, title, thumbnail, cards>``: the raw fields of a product page.
+
+    Marked non-deterministic, so a filter on the result is never pushed below it and each page is parsed once.
+    """
+    return _product_udf.asNondeterministic()(html)

@@ -16,6 +16,7 @@ import time
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vitrine.session import run_dir
 
@@ -24,6 +25,17 @@ _last_version = [0]
 _version_lock = threading.Lock()
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``, or no rows before its first write. A table that exists but can't be
+    read is an error, never taken for an empty one."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def _next_version() -> int:
     with _version_lock:
         v = max(time.time_ns() // 1000, _last_version[0] + 1)
@@ -41,17 +53,14 @@ class VersionedTable:
 
     def log(self) -> DataFrame:
         """The published versions, one row each."""
-        try:
-            return self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], _LOG_SCHEMA)
+        return read_or_empty(self.spark, self.log_path, _LOG_SCHEMA)
 
     def latest_version(self) -> int | None:
         """Number of the newest published version, or None."""
         row = self.log().agg(F.max("version").alias("v")).first()
         return None if row is None or row["v"] is None else int(row["v"])
 
-    def latest(self, schema: str | None = None) -> DataFrame | None:
+    def latest(self, schema: str | StructType | None = None) -> DataFrame | None:
         """The newest published version, or None when nothing was published."""
         v = self.latest_version()
         if v is None:

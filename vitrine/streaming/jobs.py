@@ -9,7 +9,6 @@ watermark: rows arriving days late still count in their own run.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,6 +22,7 @@ from vitrine.plans.collect import APPENDED_COLUMNS, IngestStore, collect_prices
 from vitrine.plans.detect import ModelStore, detect, score_new_offers
 from vitrine.session import run_dir
 from vitrine.sources.tables import ANOMALY_COLUMNS, SCHEMAS, read_table
+from vitrine.sources.versions import read_or_empty
 
 STATS_SCHEMA = (
     "slug STRING, collected_at TIMESTAMP_NTZ, avg_price DECIMAL(12,2), min_price DECIMAL(12,2), "
@@ -91,21 +91,14 @@ def stream_market_stats(pages: DataFrame, sink: str, checkpoint: str, available_
 def emit_stats_batch(batch: DataFrame, batch_id: int, sink: str) -> None:
     """Write micro-batch ``batch_id``'s new snapshots to ``sink`` (a replay rewrites the same rows)."""
     spark = batch.sparkSession
-    seen = _read_or_empty(spark, sink, STATS_SCHEMA + ", batch_id BIGINT").filter(F.col("batch_id") < batch_id)
+    seen = read_or_empty(spark, sink, STATS_SCHEMA + ", batch_id BIGINT").filter(F.col("batch_id") < batch_id)
     fresh = market_stats(batch).join(seen.select("slug", "collected_at"), ["slug", "collected_at"], "left_anti")
     fresh.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 def emitted_stats(spark: SparkSession, sink: str) -> DataFrame:
     """Snapshot statistics emitted so far."""
-    return _read_or_empty(spark, sink, STATS_SCHEMA + ", batch_id BIGINT").drop("batch_id")
+    return read_or_empty(spark, sink, STATS_SCHEMA + ", batch_id BIGINT").drop("batch_id")
 
 
 # ---------------------------------------------------------------------------------------------
@@ -138,8 +131,8 @@ def stream_offer_counts(history: DataFrame, base: str) -> list[StreamingQuery]:
 
 def offer_counts(spark: SparkSession, base: str) -> DataFrame:
     """The current per-run counts written by ``stream_offer_counts``."""
-    offers = _read_or_empty(spark, f"{base}/offers", "run_start TIMESTAMP_NTZ, offers BIGINT")
-    snaps = _read_or_empty(spark, f"{base}/snapshots", "run_start TIMESTAMP_NTZ, snapshots BIGINT")
+    offers = read_or_empty(spark, f"{base}/offers", "run_start TIMESTAMP_NTZ, offers BIGINT")
+    snaps = read_or_empty(spark, f"{base}/snapshots", "run_start TIMESTAMP_NTZ, snapshots BIGINT")
     return snaps.join(offers, "run_start", "full").select(
         "run_start", F.coalesce("snapshots", F.lit(0)).alias("snapshots"), F.coalesce("offers", F.lit(0)).alias("offers")
     )
@@ -160,11 +153,11 @@ def stream_alerts(deals: DataFrame, products: DataFrame, history: DataFrame, cha
 
     def cycle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        seen = _read_or_empty(spark, seen_path, SCHEMAS["anomalies"])
+        seen = read_or_empty(spark, seen_path, SCHEMAS["anomalies"])
         batch.select(*ANOMALY_COLUMNS).dropDuplicates(["id"]).join(seen.select("id"), "id", "left_anti").write.mode(
             "append"
         ).parquet(seen_path)
-        pool = _read_or_empty(spark, seen_path, SCHEMAS["anomalies"])
+        pool = read_or_empty(spark, seen_path, SCHEMAS["anomalies"])
         # A replayed batch must see the flags it saw at first, so its own log rows don't count.
         logged = store.log().filter(F.col("cycle") != f"batch-{batch_id}").select("id").distinct().withColumn("_sent", F.lit(True))
         current = pool.join(logged, "id", "left").withColumn(
@@ -192,7 +185,7 @@ def stream_score_offers(history: DataFrame, products: DataFrame, models: ModelSt
         spark = batch.sparkSession
         scored = score_new_offers(batch, products, models)
         rows = deal_table(filter_deals(scored), products, as_of)
-        done = _read_or_empty(spark, sink, SCHEMAS["anomalies"]).select("id")
+        done = read_or_empty(spark, sink, SCHEMAS["anomalies"]).select("id")
         rows.join(done, "id", "left_anti").write.mode("append").parquet(sink)
 
     writer = history.writeStream.foreachBatch(score).option("checkpointLocation", checkpoint)
@@ -247,4 +240,4 @@ def run_stream_score_offers(spark: SparkSession, root: str, as_of: str = DEFAULT
     base = run_dir(spark, "stream-score")
     stream = table_stream(spark, stored_table_path(root, "price_history"), "price_history")
     _run(stream_score_offers(stream, products, models, f"{base}/deals", f"{base}/_checkpoint", as_of))
-    return _read_or_empty(spark, f"{base}/deals", SCHEMAS["anomalies"])
+    return read_or_empty(spark, f"{base}/deals", SCHEMAS["anomalies"])
