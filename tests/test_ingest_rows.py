@@ -10,7 +10,7 @@ import pytest
 from vitrine.operators import features as X
 from vitrine.operators import ingest as I
 from vitrine.plans import collect as C
-from vitrine.plans import detect
+from vitrine.plans import cycle, detect
 from vitrine.sources.tables import SCHEMAS, empty_table, read_table
 
 T0 = dt.datetime(2026, 11, 29, 6)
@@ -80,3 +80,12 @@ def test_detected_deals_are_a_few_cheap_offers(spark, data_dir):
     assert len(found) == deals.count() > 0 and all(r["discount_pct"] < X.DEAL_THRESHOLD_PCT for r in found)
     for category, n in per_category.items():
         assert sum(r["category"] == category for r in found) <= -(-n // 20)
+
+
+def test_deals_and_best_offers_both_get_a_forecast(spark):
+    sixty, ninety, hundred = map(Decimal, ("60.00", "90.00", "100.00"))
+    products = spark.createDataFrame([(n, f"s{n}", "P", "tablets", None, None, T0, T0) for n in (1, 2, 3)], SCHEMAS["products"])
+    deals = spark.createDataFrame([(7, 1, "P", "s", sixty, ninety, -33.3, False, T0)], SCHEMAS["anomalies"])
+    history = [(n, n, "s", low, hundred, low, hundred, 2, T0) for n, low in ((1, sixty), (2, sixty), (3, hundred))]
+    got = cycle.card_means(deals, products, spark.createDataFrame(history, SCHEMAS["price_history"])).collect()
+    assert sorted(map(tuple, got)) == [(1, 7, ninety), (2, None, hundred)]

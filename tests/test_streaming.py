@@ -152,8 +152,14 @@ def test_stream_scoring_of_the_training_history_gives_the_batch_deals(spark, sf0
 
 def test_monitoring_cycle_runs_every_step(spark, data_dir):
     from vitrine.plans import cycle
+    from vitrine.sources.versions import VersionedTable
 
-    steps = {r["step"]: r["rows"] for r in cycle.run_monitoring_cycle(spark, f"{data_dir}/sf0.001").collect()}
+    base = tempfile.mkdtemp(prefix="vitrine-cycle-") + "/run"
+    names = ["product_pages", "listing_pages", "category_map", "products", "price_history", "anomalies", "channels"]
+    tables = {n: read_table(spark, f"{data_dir}/sf0.001", n) for n in names}
+    steps = {r["step"]: r["rows"] for r in cycle.monitoring_cycle(spark, tables, base).collect()}
     assert set(steps) == {"offers_appended", "pages_quarantined", "links_to_fetch", "deals", "models_trained",
                           "alert_cards", "alert_messages", "digest_messages"}
     assert steps["offers_appended"] > 0 and steps["deals"] > 0 and steps["digest_messages"] > 0
+    # the deal table itself carries the flags of the deals just sent
+    assert VersionedTable(spark, f"{base}/anomalies").latest().filter("notified").count() > 0

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from vitrine.functions.money import cents, money_from_cents
 from vitrine.functions.ranking import top_k
 from vitrine.session import bounded_broadcast, ship_package, work_partitions
+from vitrine.sources.versions import publish_version
 
 FEATURE_COLUMNS = ["z_price", "z_discount", "z_spread", "z_coverage"]
 N_TREES = 100
@@ -283,7 +284,7 @@ def score_anomalies(scaled: DataFrame, forests: DataFrame, contamination: float
     category under 5 get label 0 and score 0.0.
     """
     keep = list(dict.fromkeys(["id", "category"] + (keep or [])))
-    raw = raw_scores(scaled, forests, keep).persist()
+    raw = publish_version(scaled.sparkSession, raw_scores(scaled, forests, keep), "scores")
     model = category_thresholds(raw, contamination).join(
         scoring_gates(scaled, min_table_rows, min_category_rows), "category", "right"
     )

@@ -29,14 +29,17 @@ OUTBOX_COLUMNS = ["channel", "batch_no", "sender", "cards", "titles", "content",
 
 
 class AlertStore:
-    """Where alert cycles write: the outbox, the notification log and deal-table versions."""
+    """Where alert cycles write: the outbox, the notification log, the cards and digests they were made
+    from, and versions of the deal table (``deals``, or one of the store's own)."""
 
-    def __init__(self, spark: SparkSession, base: str | None = None):
+    def __init__(self, spark: SparkSession, base: str | None = None, deals: VersionedTable | None = None):
         self.spark = spark
         self.base = (base or run_dir(spark, "alerts")).rstrip("/")
         self.outbox_path = f"{self.base}/outbox"
         self.log_path = f"{self.base}/notification_log"
-        self.deals = VersionedTable(spark, f"{self.base}/anomalies")
+        self.deals = deals or VersionedTable(spark, f"{self.base}/anomalies")
+        self.cards = VersionedTable(spark, f"{self.base}/cards")
+        self.digests = VersionedTable(spark, f"{self.base}/digests")
 
     def outbox(self) -> DataFrame:
         return read_or_empty(self.spark, self.outbox_path, OUTBOX_SCHEMA)
@@ -66,7 +69,7 @@ def alert_cycle(spark: SparkSession, anomalies: DataFrame, products: DataFrame,
                 insights: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Run one cycle: write its outbox messages and log the sent deals, then publish the deal table
     with flags derived from the log. Returns (numbered cards, outbox rows of the cycle, new deals)."""
-    batched = batched_cards(anomalies, products, history, channels, size, insights).persist()
+    batched = store.cards.publish(batched_cards(anomalies, products, history, channels, size, insights))
     outbox = store.append_outbox(outbox_messages(batched, sender), cycle, "alert")
     store.append_log(sent_deal_ids(outbox), cycle)
     deals = store.deals.publish(apply_notifications(anomalies.select(*ANOMALY_COLUMNS), store.log()))
@@ -79,7 +82,7 @@ def alert_cycle(spark: SparkSession, anomalies: DataFrame, products: DataFrame,
 def digest_cycle(spark: SparkSession, products: DataFrame, history: DataFrame, anomalies: DataFrame, channels: DataFrame,
                  store: AlertStore, cycle: str, as_of: str = DEFAULT_AS_OF, sender: str = SENDER) -> DataFrame:
     """Write one digest message per channel for ``cycle``; returns the per-channel digest rows."""
-    digest = daily_digest(products, history, anomalies, channels, as_of).persist()
+    digest = store.digests.publish(daily_digest(products, history, anomalies, channels, as_of))
     store.append_outbox(digest_messages(digest, sender), cycle, "digest")
     return digest
 

@@ -38,6 +38,7 @@ class ModelStore:
         self.thresholds = VersionedTable(spark, f"{self.base}/thresholds")
         self.divisors = VersionedTable(spark, f"{self.base}/coverage")
         self.features = VersionedTable(spark, f"{self.base}/features")
+        self.scores = VersionedTable(spark, f"{self.base}/scores")
 
 
 def scaled_features(history: DataFrame, products: DataFrame, store: ModelStore) -> DataFrame:
@@ -68,7 +69,7 @@ def detect(history: DataFrame, products: DataFrame, store: ModelStore) -> DataFr
     scaled = scaled_features(history, products, store)
     forests = trained_forests(scaled, store)
     keep = ["id", "category", *SCORED_KEEP]
-    raw = raw_scores(scaled, forests, keep).persist()
+    raw = store.scores.publish(raw_scores(scaled, forests, keep))
     gates = scoring_gates(scaled)
     thresholds = store.thresholds.publish(category_thresholds(raw).join(gates, "category", "right"))
     return label_scores(raw, thresholds, keep)
