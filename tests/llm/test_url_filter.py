@@ -20,3 +20,20 @@ def test_templates_learn_from_labelled_pages(spark):
     found = {r.path: r for r in url_filter.path_templates(spark.createDataFrame(rows, "host string, path string, blocked int")).collect()}
     assert found["/spam/59"].template == "/spam/*" and found["/spam/59"].share > 0.8
     assert found["/news/59"].template == "/blog|news/*" and found["/news/59"].share < 0.1
+
+
+def test_templates_without_labelled_pages_take_those_of_other_hosts(spark):
+    urls = [f"http://{h}.example.{d}/{s}/{i}" for h, d in (("a", "com"), ("b", "org"), ("c", "net")) for s in ("de", "es", "fr") for i in range(20)]
+    urls += [f"http://c.example.net/new/{i}" for i in range(20)]
+    rules = {"com/de/": "block", "com/fr/": "allow", "example.org/es/": "block", "org/fr/": "allow"}
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = {(r.host, r.path.split("/")[1]): (r.verdict, r.share is None) for r in url_filter.judge(pages, rules).filter("rule is null").collect()}
+    assert found == {
+        ("a.example.com", "es"): ("block", False), ("b.example.org", "de"): ("block", False), ("c.example.net", "de"): ("block", False),
+        ("c.example.net", "es"): ("block", False), ("c.example.net", "fr"): ("allow", False), ("c.example.net", "new"): ("allow", True)}
+
+
+def test_own_domain_before_all_hosts(spark):
+    rows = [("a.x.com", f"/p/x{i}", 1) for i in range(10)] + [("a.y.com", f"/p/y{i}", 0) for i in range(50)] + [(h, f"/p/{h}{i}", None) for h in ("b.x.com", "b.y.com", "z") for i in range(10)]
+    found = {r.host: r.share for r in url_filter.path_templates(spark.createDataFrame(rows, "host string, path string, blocked int")).collect()}
+    assert found["b.x.com"] > 0.7 and found["b.y.com"] < 0.1 and 0.1 < found["z"] < 0.3

@@ -4,7 +4,8 @@ The tree is grown from the root of each host, one path segment at a time. Where
 different segments they are taken as variable and become one wildcard; branches whose labelled
 pages look statistically alike are merged. A template is rejected when most of its labelled pages are
 blocked, with the share smoothed towards that of all pages (a half at most), so that a template needs
-evidence to be rejected. Pages that a rule decides serve as labelled examples.
+evidence to be rejected. Pages that a rule decides serve as labelled examples. Where a host has too few of
+them for a template, those of its domains and then of all hosts count.
 """
 
 from __future__ import annotations
@@ -67,38 +68,55 @@ def merge_alike(branches: list[dict]) -> dict[str, str]:
 
 
 def _branch_names(children: DataFrame) -> DataFrame:
-    """``host, template, segment, name`` for the branches of nodes with few of them."""
+    """``domain, template, segment, name`` for the branches of nodes with few of them."""
     def scan(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows = [(r["host"], r["template"], s, name) for r in batch.to_pylist() for s, name in merge_alike(r["branches"]).items()]
-        return pa.record_batch([pa.array([r[i] for r in rows], pa.string()) for i in range(4)], ["host", "template", "segment", "name"])
+        rows = [(r["domain"], r["template"], s, name) for r in batch.to_pylist() for s, name in merge_alike(r["branches"]).items()]
+        return pa.record_batch([pa.array([r[i] for r in rows], pa.string()) for i in range(4)], ["domain", "template", "segment", "name"])
 
-    nodes = children.groupBy("host", "template").agg(F.collect_list(F.struct("segment", "labelled", "blocked")).alias("branches"))
-    return map_batches(nodes, scan, "host string, template string, segment string, name string")
+    nodes = children.groupBy("domain", "template").agg(F.collect_list(F.struct("segment", "labelled", "blocked")).alias("branches"))
+    return map_batches(nodes, scan, "domain string, template string, segment string, name string")
+
+
+def domains_of(host: Column) -> Column:
+    """Where a page's template is looked up, closest first: its host alone (written ``host/``), the host with its
+    subdomains, each domain above it, and all hosts (empty)."""
+    names = F.split(host, r"\.")
+    above = F.transform(F.sequence(F.lit(1), F.size(names) + 1), lambda i: F.array_join(F.slice(names, i, F.size(names)), "."))
+    return F.array_distinct(F.concat(F.array(F.concat(host, F.lit("/"))), above))
 
 
 def path_templates(pages: DataFrame) -> DataFrame:
     """The template of every distinct ``host, path`` of ``pages(host, path, blocked)``, with ``share``, its
-    smoothed share of blocked pages. ``blocked`` is 1 or 0 for labelled pages, else null."""
+    smoothed share of blocked pages. ``blocked`` is 1 or 0 for labelled pages, else null.
+
+    A tree is grown for each host, each domain and all hosts together. ``share`` is that of the closest one where the
+    page's template has at least ``MIN_LABELLED`` labelled pages, else of the closest with any, else null.
+    """
     trimmed = F.regexp_replace(F.regexp_replace("path", "/+", "/"), "^/|/$", "")
     paths = pages.groupBy("host", "path").agg(F.count(F.lit(1)).alias("pages"), F.count("blocked").alias("labelled"), F.coalesce(F.sum("blocked"), F.lit(0)).cast("long").alias("blocked"))
-    state = stored(paths.withColumns({"segments": F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, "/", MAX_DEPTH)), "template": F.lit("")}), "paths")
-    depth = state.agg(F.max(F.size("segments"))).first()[0] or 0
-    for level in range(depth):
+    split = paths.withColumns({"segments": F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, "/", MAX_DEPTH)), "template": F.lit("")})
+    state = stored(split.select("*", F.posexplode(domains_of(F.col("host"))).alias("distance", "domain")), "paths")
+    depth, labelled, blocked = state.filter("distance = 0").agg(F.max(F.size("segments")), F.sum("labelled"), F.sum("blocked")).first()
+    for level in range(depth or 0):
         inner = state.withColumn("segment", F.get("segments", F.lit(level)))
-        children = inner.filter("segment is not null").groupBy("host", "template", "segment").agg(*(F.sum(c).alias(c) for c in ("pages", "labelled", "blocked")))
-        few = children.groupBy("host", "template").agg(F.count(F.lit(1)).alias("n"), F.sum("pages").alias("all"))
+        children = inner.filter("segment is not null").groupBy("domain", "template", "segment").agg(*(F.sum(c).alias(c) for c in ("pages", "labelled", "blocked")))
+        few = children.groupBy("domain", "template").agg(F.count(F.lit(1)).alias("n"), F.sum("pages").alias("all"))
         fixed = (F.col("n") <= MAX_BRANCHES) & ((F.col("n") < 3) | (F.col("all") >= 2 * F.col("n")))
-        names = _branch_names(children.join(few.filter(fixed).select("host", "template"), ["host", "template"]))
+        names = _branch_names(children.join(few.filter(fixed).select("domain", "template"), ["domain", "template"]))
         step = F.when(F.col("segment").isNull(), F.lit("")).otherwise(F.concat(F.lit("/"), F.coalesce("name", F.lit("*"))))
-        state = stored(inner.join(names, ["host", "template", "segment"], "left").withColumn("template", F.concat("template", step)).select(*state.columns), "paths")
-    prior = min(MAX_BLOCKED, state.agg(F.sum("blocked") / F.sum("labelled")).first()[0] or 0.0)
+        state = stored(inner.join(names, ["domain", "template", "segment"], "left").withColumn("template", F.concat("template", step)).select(*state.columns), "paths")
+    prior = min(MAX_BLOCKED, blocked / labelled) if labelled else 0.0
     share = (F.sum("blocked") + PRIOR_PAGES * prior) / (F.sum("labelled") + PRIOR_PAGES)
-    return state.select("host", "path", "template").join(state.groupBy("host", "template").agg(share.alias("share")), ["host", "template"])
+    known = state.groupBy("domain", "template").agg(share.alias("share"), F.sum("labelled").alias("evidence"))
+    closest = F.min(F.when(F.col("evidence") > 0, F.struct(F.col("evidence") < MIN_LABELLED, "distance", "share")))
+    return state.select("host", "path", "distance", "domain", "template").join(known, ["domain", "template"]).groupBy("host", "path").agg(
+        F.max(F.when(F.col("distance") == 0, F.col("template"))).alias("template"), closest["share"].alias("share"))
 
 
 def judge(pages: DataFrame, rules: Mapping[str, str] = RULES) -> DataFrame:
     """``page_id, host, path, rule, verdict, template, share`` for every row of ``pages(page_id, url)``.
 
+    ``share`` is null, and the page allowed, where no labelled page anywhere has its template.
     A null URL, or one without ``://``, has an empty host and path and is judged like a host of its own. Rows
     that repeat are judged alike; an empty table gives no rows.
     """
