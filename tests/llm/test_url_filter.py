@@ -37,3 +37,15 @@ def test_own_domain_before_all_hosts(spark):
     rows = [("a.x.com", f"/p/x{i}", 1) for i in range(10)] + [("a.y.com", f"/p/y{i}", 0) for i in range(50)] + [(h, f"/p/{h}{i}", None) for h in ("b.x.com", "b.y.com", "z") for i in range(10)]
     found = {r.host: r.share for r in url_filter.path_templates(spark.createDataFrame(rows, "host string, path string, blocked int")).collect()}
     assert found["b.x.com"] > 0.7 and found["b.y.com"] < 0.1 and 0.1 < found["z"] < 0.3
+
+
+def test_sections_keep_their_branches_however_many_there_are(spark):
+    def shares(others):
+        rows = [("h", f"/de/{i}", 1) for i in range(15)] + [("h", f"/fr/{i}", 0) for i in range(7)] + [("h", f"/en/{i}", None) for i in range(9)]
+        rows += [("h", f"/s{n}/{i}", None) for n in range(others) for i in range(6)] + [("h", f"/rare{n}/1", None) for n in range(others)]
+        found = url_filter.path_templates(spark.createDataFrame(rows, "host string, path string, blocked int")).collect()
+        return {r.path: (r.template, r.share) for r in found if r.path in ("/de/1", "/fr/1", "/en/1", "/s0/1", "/rare0/1")}
+
+    few, many = shares(1), shares(40)
+    assert few == many
+    assert many["/de/1"][1] > 0.8 and many["/fr/1"][1] < 0.3 and many["/en/1"] == ("/en/*", None) and many["/rare0/1"] == ("/*/*", None)

@@ -1,8 +1,8 @@
 """URL filter: explicit host and path rules first, then a tree of path templates for all other pages.
 
-The tree is grown from the root of each host, one path segment at a time. Where a branch has many
-different segments they are taken as variable and become one wildcard; branches whose labelled
-pages look statistically alike are merged. A template is rejected when most of its labelled pages are
+The tree is grown from the root of each host, one path segment at a time. A segment with enough pages of
+its own becomes a branch; the rare rest is taken as variable and becomes one wildcard. Branches whose
+labelled pages look statistically alike are merged. A template is rejected when most of its labelled pages are
 blocked, with the share smoothed towards that of all pages (a half at most), so that a template needs
 evidence to be rejected. Pages that a rule decides serve as labelled examples. Where a host has too few of
 them for a template, those of its domains and then of all hosts count.
@@ -21,14 +21,15 @@ from vitrine.llm.text import map_batches, read_table, stored
 
 #: Verdict of every host and path beginning; the longest that fits a page decides.
 RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
-#: Most different segments below a branch that can be fixed; more are variable, and so are three or more that
-#: hardly repeat.
-MAX_BRANCHES = 16
+#: Pages below a segment that make it a branch, as ``MIN_LABELLED`` labelled ones do; other segments are variable.
+MIN_PAGES = 5
+#: Merged segments that a template's name spells out.
+NAMES_SHOWN = 16
 #: Segments told apart in a path; what follows the last counts as part of it.
 MAX_DEPTH = 8
 #: Labelled pages that the overall share weighs as much as, and the smoothed share above which templates are rejected.
 PRIOR_PAGES, MAX_BLOCKED = 4.0, 0.5
-#: Labelled pages a branch needs to be compared, and the score from which two shares differ.
+#: Labelled pages that make a segment a branch and let it be compared, and the score from which two shares differ.
 MIN_LABELLED, DIFFERENT = 5, 1.96
 
 
@@ -64,11 +65,16 @@ def merge_alike(branches: list[dict]) -> dict[str, str]:
                 groups[-1] = [[*names, b["segment"]], labelled + b["labelled"], blocked + b["blocked"]]
                 continue
         groups.append([[b["segment"]], b["labelled"], b["blocked"]])
-    return {b["segment"]: b["segment"] for b in branches} | {s: "|".join(sorted(names)) for names, _, _ in groups for s in names}
+    return {b["segment"]: b["segment"] for b in branches} | {s: name for names, _, _ in groups for name in [_joined(sorted(names))] for s in names}
+
+
+def _joined(names: list[str]) -> str:
+    """One name for merged segments; a long list is written as its first and last, which no other group has."""
+    return "|".join(names if len(names) <= NAMES_SHOWN else [names[0], "…", names[-1]])
 
 
 def _branch_names(children: DataFrame) -> DataFrame:
-    """``domain, template, segment, name`` for the branches of nodes with few of them."""
+    """``domain, template, segment, name`` for branches with enough labelled pages to be compared."""
     def scan(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows = [(r["domain"], r["template"], s, name) for r in batch.to_pylist() for s, name in merge_alike(r["branches"]).items()]
         return pa.record_batch([pa.array([r[i] for r in rows], pa.string()) for i in range(4)], ["domain", "template", "segment", "name"])
@@ -90,25 +96,28 @@ def path_templates(pages: DataFrame) -> DataFrame:
     smoothed share of blocked pages. ``blocked`` is 1 or 0 for labelled pages, else null.
 
     A tree is grown for each host, each domain and all hosts together. ``share`` is that of the closest one where the
-    page's template has at least ``MIN_LABELLED`` labelled pages, else of the closest with any, else null.
+    page's template has at least ``MIN_LABELLED`` labelled pages, else of the closest with any, else null; one where the
+    page's sections are branches goes before one where they are among the variable rest.
     """
     trimmed = F.regexp_replace(F.regexp_replace("path", "/+", "/"), "^/|/$", "")
-    paths = pages.groupBy("host", "path").agg(F.count(F.lit(1)).alias("pages"), F.count("blocked").alias("labelled"), F.coalesce(F.sum("blocked"), F.lit(0)).cast("long").alias("blocked"))
+    paths = pages.groupBy("host", "path").agg(F.count("blocked").alias("labelled"), F.coalesce(F.sum("blocked"), F.lit(0)).cast("long").alias("blocked"))
     split = paths.withColumns({"segments": F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, "/", MAX_DEPTH)), "template": F.lit("")})
     state = stored(split.select("*", F.posexplode(domains_of(F.col("host"))).alias("distance", "domain")), "paths")
     depth, labelled, blocked = state.filter("distance = 0").agg(F.max(F.size("segments")), F.sum("labelled"), F.sum("blocked")).first()
     for level in range(depth or 0):
         inner = state.withColumn("segment", F.get("segments", F.lit(level)))
-        children = inner.filter("segment is not null").groupBy("domain", "template", "segment").agg(*(F.sum(c).alias(c) for c in ("pages", "labelled", "blocked")))
-        few = children.groupBy("domain", "template").agg(F.count(F.lit(1)).alias("n"), F.sum("pages").alias("all"))
-        fixed = (F.col("n") <= MAX_BRANCHES) & ((F.col("n") < 3) | (F.col("all") >= 2 * F.col("n")))
-        names = _branch_names(children.join(few.filter(fixed).select("domain", "template"), ["domain", "template"]))
+        below = F.sum((F.size("segments") > level + 1).cast("long"))  # the last segment names a page, not a section
+        children = inner.filter("segment is not null").groupBy("domain", "template", "segment").agg(below.alias("pages"), F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"))
+        compared = F.col("labelled") >= MIN_LABELLED
+        own = children.filter(~compared & (F.col("pages") >= MIN_PAGES)).select("domain", "template", "segment", F.col("segment").alias("name"))
+        names = _branch_names(children.filter(compared)).union(own)
         step = F.when(F.col("segment").isNull(), F.lit("")).otherwise(F.concat(F.lit("/"), F.coalesce("name", F.lit("*"))))
         state = stored(inner.join(names, ["domain", "template", "segment"], "left").withColumn("template", F.concat("template", step)).select(*state.columns), "paths")
     prior = min(MAX_BLOCKED, blocked / labelled) if labelled else 0.0
     share = (F.sum("blocked") + PRIOR_PAGES * prior) / (F.sum("labelled") + PRIOR_PAGES)
     known = state.groupBy("domain", "template").agg(share.alias("share"), F.sum("labelled").alias("evidence"))
-    closest = F.min(F.when(F.col("evidence") > 0, F.struct(F.col("evidence") < MIN_LABELLED, "distance", "share")))
+    variable = F.regexp_count("template", F.lit(r"/\*(?=/)"))
+    closest = F.min(F.when(F.col("evidence") > 0, F.struct(F.col("evidence") < MIN_LABELLED, variable, "distance", "share")))
     return state.select("host", "path", "distance", "domain", "template").join(known, ["domain", "template"]).groupBy("host", "path").agg(
         F.max(F.when(F.col("distance") == 0, F.col("template"))).alias("template"), closest["share"].alias("share"))
 
