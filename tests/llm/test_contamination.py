@@ -21,7 +21,7 @@ def brute(rows, items):
     for item, text in items:
         w = split(text)
         for i in range(max(1, len(w) - 9) if w else 0):
-            windows.setdefault(tuple(w[i : i + 10]), set()).add(str(item))
+            windows.setdefault(tuple(w[i : i + 10]), set()).update([] if item is None else [str(item)])
     for r in rows:
         w, hit, found = split(r[1]), set(), set()
         for window, owners in windows.items():
@@ -43,7 +43,7 @@ def test_matches_brute_force(spark, monkeypatch, pass_words):
     monkeypatch.setattr(contamination, "benchmark_passes", lambda b: real(b, pass_words))
     docs, benchmark = spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(items, "item_id long, text string")
     found = contamination.contamination(docs, benchmark).collect()
-    expected = sorted(brute(rows, [i for i in items if i[0] is not None]))
+    expected = sorted(brute(rows, items))
     assert sorted((str(r.doc_id), r.n_words, r.n_hit, r.n_items, r.items_sha256, r.contaminated) for r in found) == expected
     kept = contamination.without_benchmark(docs, benchmark)
     assert kept.columns == docs.columns and kept.count() == sum(not e[-1] for e in expected)

@@ -81,14 +81,17 @@ def build_index(docs: DataFrame) -> DataFrame:
 
 
 class Windows:
-    """The distinct word windows of benchmark items, as rows of word numbers (-1 fills short ones)."""
+    """The distinct word windows of benchmark items, as rows of word numbers (-1 fills short ones).
 
-    def __init__(self, items: list[tuple[str, bytes]], width: int = WINDOW) -> None:
+    Windows of an item without an id are found like all others, but name no item.
+    """
+
+    def __init__(self, items: list[tuple[str | None, bytes]], width: int = WINDOW) -> None:
         owners: dict[tuple[bytes, ...], set[str]] = {}
         for item, text in items:
             words = words_of(text)
             for i in range(max(1, len(words) - width + 1) if words else 0):
-                owners.setdefault(tuple(words[i : i + width]), set()).add(item)
+                owners.setdefault(tuple(words[i : i + width]), set()).update([] if item is None else [item])
         numbers: dict[bytes, int] = {}
         self.rows = np.full((len(owners), width), -1, np.int64)
         for row, window in zip(self.rows, owners):
@@ -176,12 +179,12 @@ def search(index: DataFrame, windows: Windows, slop: int = 2) -> DataFrame:
 
 
 def benchmark_passes(benchmark: DataFrame, pass_words: int = PASS_WORDS) -> Iterator[Windows]:
-    """The benchmark's windows in portions of bounded size; items without an id or text are passed over."""
-    items = benchmark.select(F.col("item_id").cast("string").alias("item"), F.col("text").cast("binary").alias("text")).filter("item is not null and text is not null")
+    """The benchmark's windows in portions of bounded size; items without a text are passed over."""
+    items = benchmark.select(F.col("item_id").cast("string").alias("item"), F.col("text").cast("binary").alias("text")).filter("text is not null")
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     passes = size // (6 * pass_words) + 1
     for n in range(passes):
-        yield Windows([(r.item, bytes(r.text)) for r in items.filter(F.pmod(F.xxhash64("item"), F.lit(passes)) == n).collect()])
+        yield Windows([(r.item, bytes(r.text)) for r in items.filter(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == n).collect()])
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, slop: int = 2) -> DataFrame:
@@ -190,7 +193,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, slop: int = 2) -> DataF
     ``n_hit`` counts the words inside any occurrence of a window of ten consecutive item words (an
     item of fewer words is one window); ``n_items`` and ``items_sha256`` name the items with such
     windows; ``n_near_items`` counts items with a window whose words are at most ``slop`` places off.
-    An item id that repeats is one item. Null and empty texts share nothing; other columns are ignored.
+    An item id that repeats is one item. An item without an id counts in ``n_hit`` and ``contaminated`` only. Null and empty texts share nothing; other columns are ignored.
     """
     index = build_index(docs)
     passes = [search(index, windows, slop) for windows in benchmark_passes(benchmark)]
