@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,8 +19,8 @@ from vitrine.session import run_dir, ship_package
 
 #: A word: a run of characters other than ASCII white space (Java regular expression).
 WORD = r"[^\x20\x09-\x0D]+"
-#: Rows that a Python task works on at once.
-PORTION_ROWS = 2_000
+#: Rows, and bytes of text, that a Python task works on at once; a longer text is a portion of its own.
+PORTION_ROWS, PORTION_BYTES = 2_000, 8 << 20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -44,8 +45,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The batches in pieces small enough to hold all words of their texts as separate objects."""
     for batch in batches:
-        for start in range(0, batch.num_rows, PORTION_ROWS):
-            yield batch.slice(start, PORTION_ROWS)
+        size = np.zeros(batch.num_rows, np.int64)
+        for column in batch.columns:
+            if pa.types.is_string(column.type) or pa.types.is_binary(column.type):
+                size += pc.fill_null(pc.binary_length(column), 0).to_numpy()
+        start = 0
+        while start < batch.num_rows:
+            rows = int(np.searchsorted(np.cumsum(size[start : start + PORTION_ROWS]), PORTION_BYTES, "right"))
+            yield batch.slice(start, max(1, rows))
+            start += max(1, rows)
 
 
 def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | StructType) -> DataFrame:
