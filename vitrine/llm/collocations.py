@@ -31,6 +31,8 @@ ABSORBED_PERCENT = 80
 TOP = 2_000
 #: Bits of a run's hash, and of the map of frequent runs that every task gets: at most 128 MB.
 _HASH_BITS, _MAP_BITS = 40, 30
+#: Text worked on at once; its words take some fifty times as much memory.
+_PORTION_BYTES = 2 << 20
 _BREAK = b"."
 #: A-Z as a-z; every character that ends a piece of text as a full stop.
 _FOLD = bytes(ord(".") if chr(b) in ".,;:!?\n\v\f\r" else b for b in range(256)).lower()
@@ -99,7 +101,7 @@ def frequent_runs(docs: DataFrame, shorter: list[FrequentRuns], min_count: int)
         runs, counts = np.unique(np.concatenate([*found, np.empty(0, np.uint64)]), return_counts=True)
         return pa.record_batch([pa.array(runs.astype(np.int64)), pa.array(counts)], ["run", "n"])
 
-    counted = map_batches(docs, scan, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
+    counted = map_batches(docs, scan, "run long, n long", _PORTION_BYTES).groupBy("run").agg(F.sum("n").alias("n"))
     often = stored(counted.filter(F.col("n") >= min_count).select("run"), "frequent-runs")
     bits = min(_MAP_BITS, max(20, (32 * often.count()).bit_length()))
     place = F.shiftright("run", _HASH_BITS - bits)
@@ -127,7 +129,7 @@ def windows(docs: DataFrame, frequent: list[FrequentRuns]) -> DataFrame:
             found.append([pa.array([lang]).take(pa.array(np.zeros(len(n), np.int64))), *(spelled.take(t).cast(pa.string()) for t in taken), pa.array(n)])
         return pa.record_batch([pa.concat_arrays(x) for x in zip(*found)], ["lang", *columns, "n"])
 
-    return map_batches(docs, scan, f"lang string, {', '.join(f'{c} string' for c in columns)}, n long")
+    return map_batches(docs, scan, f"lang string, {', '.join(f'{c} string' for c in columns)}, n long", _PORTION_BYTES)
 
 
 def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:

@@ -42,7 +42,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def portions(batches: Iterator[pa.RecordBatch], portion_bytes: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
     """The batches in pieces small enough to hold all words of their texts as separate objects."""
     for batch in batches:
         size = np.zeros(batch.num_rows, np.int64)
@@ -51,17 +51,17 @@ def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 size += pc.fill_null(pc.binary_length(column), 0).to_numpy()
         start = 0
         while start < batch.num_rows:
-            rows = int(np.searchsorted(np.cumsum(size[start : start + PORTION_ROWS]), PORTION_BYTES, "right"))
+            rows = int(np.searchsorted(np.cumsum(size[start : start + PORTION_ROWS]), portion_bytes, "right"))
             yield batch.slice(start, max(1, rows))
             start += max(1, rows)
 
 
-def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | StructType) -> DataFrame:
+def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | StructType, portion_bytes: int = PORTION_BYTES) -> DataFrame:
     """Apply ``fn`` to all rows of ``df`` as small Arrow batches inside Spark tasks."""
     ship_package(df.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from map(fn, portions(batches))
+        yield from map(fn, portions(batches, portion_bytes))
 
     return df.mapInArrow(run, schema)
 
