@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.money import gap_pct
@@ -21,6 +21,12 @@ from vitrine.sources.tables import read_table
 HISTORY_STATS = ["price", "avg_price", "min_price", "max_price", "num_stores", "collected_at"]
 
 
+def best_first() -> list[Column]:
+    """Order that puts a product's best current offer first: newest snapshot, then lowest price, store name
+    (NULL last) and id."""
+    return [F.col("collected_at").desc(), F.col("price").asc(), F.col("store_name").asc_nulls_last(), F.col("id").asc()]
+
+
 def _titles(products: DataFrame) -> DataFrame:
     return products.select(F.col("id").alias("product_id"), "title")
 
@@ -78,10 +84,7 @@ def best_offers(history: DataFrame, products: DataFrame, categories: Sequence[st
     if categories is not None:
         dims = dims.filter(F.col("category").isin(list(categories)))
     # The top row is taken before the join: each task sends one row per product, not its history.
-    best = top_1(
-        history, ["product_id"],
-        [F.col("collected_at").desc(), F.col("price").asc(), F.col("store_name").asc_nulls_last(), F.col("id").asc()],
-    )
+    best = top_1(history, ["product_id"], best_first())
     return best.join(dims, "product_id").select(
         "product_id", "title", "slug", "permalink", "thumbnail", "category", "store_name",
         F.col("price").alias("min_price"), "avg_price", "num_stores",

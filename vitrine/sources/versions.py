@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import threading
 import time
+from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -86,6 +87,47 @@ class VersionedTable:
         return written.select(*df.columns)
 
 
+class PartitionedTable:
+    """A table whose partitions are replaced one by one, for changes that touch a few of them.
+
+    Version ``n`` of a partition lies in ``v=<n>/<column>=<value>``. A log names the versions; the newest of
+    each partition counts. Files of other partitions are neither read nor written by a change, and a reader
+    that began before it still finds the files it knows.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, column: str, schema: str):
+        self.spark, self.base, self.column = spark, base.rstrip("/"), column
+        self.columns = spark.createDataFrame([], schema).columns
+        self.schema = f"{schema}, v BIGINT, {column} STRING"
+
+    def partitions(self) -> dict[str, int]:
+        """The newest version of each partition, by the text of its value."""
+        log = read_or_empty(self.spark, f"{self.base}/_log", "value STRING, version BIGINT")
+        return {r["value"]: r["version"] for r in log.groupBy("value").agg(F.max("version").alias("version")).collect()}
+
+    def read(self, values: Iterable[object] | None = None) -> DataFrame:
+        """The rows of the given partitions (default: all), from those partitions' files alone."""
+        known = self.partitions()
+        wanted = known if values is None else {str(v) for v in values} & known.keys()
+        paths = [f"{self.base}/v={known[v]}/{self.column}={v}" for v in sorted(wanted)]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema).select(*self.columns)
+        return self.spark.read.schema(self.schema).option("basePath", self.base).parquet(*paths).select(*self.columns)
+
+    def replace(self, rows: DataFrame) -> list[str]:
+        """Write ``rows``, which hold ``column`` too, as the new content of the partitions they belong to;
+        returns those partitions."""
+        version = _next_version()
+        path = f"{self.base}/v={version}"
+        rows.select(*self.columns, F.col(self.column).cast("string").alias(self.column)).write.partitionBy(self.column).parquet(path)
+        written = read_or_empty(self.spark, path, f"{self.column} STRING").select(F.col(self.column).alias("value")).distinct()
+        entry = written.select("value", F.lit(version).alias("version")).coalesce(1).persist()
+        entry.write.mode("append").parquet(f"{self.base}/_log")
+        values = sorted(r["value"] for r in entry.collect())
+        entry.unpersist()
+        return values
+
+
 def publish_version(spark: SparkSession, df: DataFrame, table: str, partition_by: list[str] | None = None, base: str | None = None) -> DataFrame:
     """Publish ``df`` as a new version of ``table`` under ``base`` (default: a fresh run folder)."""
     folder = base or run_dir(spark, table)

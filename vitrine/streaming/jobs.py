@@ -19,6 +19,7 @@ from vitrine.operators.history import DEFAULT_AS_OF
 from vitrine.operators.ingest import market_stats
 from vitrine.plans.alerting import OUTBOX_COLUMNS, AlertStore, alert_cycle
 from vitrine.plans.collect import APPENDED_COLUMNS, IngestStore, collect_prices
+from vitrine.plans.offers import BestOffers, catalogue_offers
 from vitrine.plans.detect import ModelStore, detect, score_new_offers
 from vitrine.session import run_dir
 from vitrine.sources.tables import ANOMALY_COLUMNS, SCHEMAS, read_table
@@ -138,18 +139,42 @@ def offer_counts(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------------------------------------
+# Best offers
+
+
+def stream_best_offers(history: DataFrame, offers: BestOffers, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Bring the best-offer table up to date with each micro-batch of history rows.
+
+    After every batch the table holds what ``market.best_offers`` picks from all rows read so far.
+    """
+
+    def update(batch: DataFrame, _batch_id: int) -> None:
+        offers.update(batch)
+
+    writer = history.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
 # ---------------------------------------------------------------------------------------------
 # Alerts
 
 
 def stream_alerts(deals: DataFrame, products: DataFrame, history: DataFrame, channels: DataFrame, store: AlertStore,
-                  checkpoint: str, available_now: bool = True) -> StreamingQuery:
+                  checkpoint: str, available_now: bool = True, offers: BestOffers | None = None) -> StreamingQuery:
     """Run one alert cycle per micro-batch of new deals over every deal seen so far.
 
+    Fallback offers come from the best-offer table ``offers``, which the ingest may go on updating meanwhile.
+    Only if it is empty is it filled from ``history``, once before the first batch.
+
     Deals are remembered in a table (keyed by id); the notification log survives batches and
     restarts, so a deal is announced once and a product's next best deal surfaces next cycle.
     """
     seen_path = f"{store.base}/seen_deals"
+    offers = offers or BestOffers(store.spark, f"{store.base}/best_offers")
+    if offers.is_empty():
+        offers.update(history)
 
     def cycle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -163,7 +188,7 @@ def stream_alerts(deals: DataFrame, products: DataFrame, history: DataFrame, cha
         current = pool.join(logged, "id", "left").withColumn(
             "notified", F.when(F.col("_sent"), F.lit(True)).otherwise(F.col("notified"))
         ).drop("_sent")
-        alert_cycle(spark, current, products, history, channels, store, cycle=f"batch-{batch_id}")
+        alert_cycle(spark, current, products, offers.read(), channels, store, cycle=f"batch-{batch_id}")
 
     writer = deals.writeStream.foreachBatch(cycle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -223,6 +248,14 @@ def run_stream_offer_counts(spark: SparkSession, root: str) -> DataFrame:
     return offer_counts(spark, base)
 
 
+def run_stream_best_offers(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the history of ``root`` into the best-offer table; returns those of catalogue products."""
+    base = run_dir(spark, "stream-best-offers")
+    offers = BestOffers(spark, f"{base}/best_offers")
+    _run(stream_best_offers(table_stream(spark, stored_table_path(root, "price_history"), "price_history"), offers, f"{base}/_checkpoint"))
+    return catalogue_offers(offers.read(), read_table(spark, root, "products"))
+
+
 def run_stream_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Stream the deal table of ``root`` through alert cycles; returns the outbox."""
     store = AlertStore(spark)
