@@ -1,8 +1,9 @@
 """Isolation forests per category (Liu, Ting and Zhou, 2008) as Spark jobs.
 
-Every tree draws its ψ = min(256, n) rows from all rows of its category, by a seeded hash of row and
-tree, and ``groupBy(category, tree).applyInPandas`` grows it from them. A forest is at most ``trees × 511`` nodes, so the forest table is small; it is
-broadcast in parts of bounded size to a ``mapInPandas`` scorer, which needs no shuffle. The 5th
+Every tree draws its ψ = min(256, n) rows from all rows of its category. One hash of a row decides which
+trees it is offered to, before any copy of it is made, and ``groupBy(category, tree).applyInPandas`` grows each
+tree from its rows. Tasks then pack each category's trees into flat arrays, which are small (at most
+``trees × 511`` nodes) and are broadcast once for each model; rows are scored where they lie. The 5th
 percentile of the scores is exact: a fine sketch brackets it, and only the distinct scores inside the
 bracket are gathered, with their counts, to interpolate.
 """
@@ -16,6 +17,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,8 +38,9 @@ FOREST_SCHEMA = (
     "category STRING, tree INT, psi INT, feature ARRAY<INT>, threshold ARRAY<DOUBLE>, "
     "left_child ARRAY<INT>, right_child ARRAY<INT>, size ARRAY<INT>"
 )
-#: Nodes broadcast at once; more categories are scored in several passes.
-MAX_BROADCAST_NODES = 20_000_000
+#: Bytes of packed forests broadcast at once (about 700 forests of 100 full trees); more categories are
+#: scored in several passes.
+MAX_BROADCAST_BYTES = 1 << 30
 
 
 def average_path_length(n: np.ndarray | float) -> np.ndarray:
@@ -96,18 +99,31 @@ def _fit_tree(key: tuple, pdf: pd.DataFrame, seed: int) -> pd.DataFrame:
                         columns=["category", "tree", "psi", "feature", "threshold", "left_child", "right_child", "size"])
 
 
-def forest_sample(scaled: DataFrame, n_trees: int = N_TREES, max_samples: int = MAX_SAMPLES, seed: int = SEED) -> DataFrame:
-    """For every tree the ``max_samples`` rows of its category with the lowest hashes of row and tree.
+def offered_rows(scaled: DataFrame, n_trees: int = N_TREES, max_samples: int = MAX_SAMPLES, seed: int = SEED) -> DataFrame:
+    """``scaled`` rows with each ``tree`` that they are offered to.
 
-    Only rows whose hash is below twice the expected cut (plus a margin) are ranked, about twice as
-    many as are kept, so a category of any size sends the same few rows through the shuffle.
+    A row is offered to as many trees as gives each tree, on average, a few more rows than twice what it keeps;
+    for most rows of a large category that is none, and they are dropped at once. The trees are as many
+    steps around the ring of all trees, from a random one, so they differ. A category of any size thus makes about
+    ``n_trees × (2 × max_samples + 64)`` copies of rows.
     """
-    counts = scaled.groupBy("category").agg(F.count(F.lit(1)).alias("n_rows"))
-    span = float(1 << 62)
-    joined = scaled.join(bounded_broadcast(counts), "category").withColumn("_cut", F.lit(span * (2 * max_samples + 64)) / F.col("n_rows"))
-    draw = F.xxhash64("id", "tree", F.lit(seed), F.lit("category")).bitwiseAND(F.lit((1 << 62) - 1))
-    drawn = joined.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1)))).withColumn("_u", draw).filter(F.col("_u") < F.col("_cut"))
-    return top_k(drawn, ["category", "tree"], [F.col("_u").asc(), F.col("id").asc()], max_samples).drop("_u", "_cut", "n_rows")
+    counts = scaled.groupBy("category").agg(F.count(F.lit(1)).alias("_rows"))
+    random = F.xxhash64("id", F.lit(seed), F.lit("trees")).bitwiseAND(F.lit((1 << 52) - 1))
+    share = F.lit(float(n_trees * (2 * max_samples + 64))) / F.col("_rows")
+    offers = F.least(F.lit(n_trees), F.floor(share + random / float(1 << 52))).cast("int")
+    offered = scaled.join(bounded_broadcast(counts), "category").withColumn("_offers", offers).filter(F.col("_offers") > 0)
+    step = next(s for s in range(max(1, round(n_trees * 0.382)), 2 * n_trees + 1) if math.gcd(s, n_trees) == 1)
+    first = F.xxhash64("id", F.lit(seed), F.lit("first"))
+    ring = F.transform(F.sequence(F.lit(0), F.col("_offers") - 1), lambda i: F.pmod(first.bitwiseAND(F.lit((1 << 40) - 1)) + i * step, F.lit(n_trees)).cast("int"))
+    return offered.withColumn("tree", F.explode(ring)).drop("_offers", "_rows")
+
+
+def forest_sample(scaled: DataFrame, n_trees: int = N_TREES, max_samples: int = MAX_SAMPLES, seed: int = SEED) -> DataFrame:
+    """For every tree ``max_samples`` random rows of its category, or all rows of a smaller one: those with the
+    lowest hashes of row and tree among the rows offered to it."""
+    offered = offered_rows(scaled, n_trees, max_samples, seed)
+    order = F.xxhash64("id", "tree", F.lit(seed), F.lit("category"))
+    return top_k(offered.withColumn("_u", order), ["category", "tree"], [F.col("_u").asc(), F.col("id").asc()], max_samples).drop("_u")
 
 
 def fit_isolation_forests(scaled: DataFrame, n_trees: int = N_TREES, max_samples: int = MAX_SAMPLES, seed: int = SEED) -> DataFrame:
@@ -122,94 +138,109 @@ def fit_isolation_forests(scaled: DataFrame, n_trees: int = N_TREES, max_samples
     return sample.repartition(work_partitions(spark), "category", "tree").groupBy("category", "tree").applyInPandas(fit, FOREST_SCHEMA)
 
 
-def _forests_by_category(rows: list) -> dict:
-    """Pack each category's trees into padded (trees × nodes) arrays for vectorised traversal."""
-    grouped: dict[str, list] = {}
-    for r in rows:
-        grouped.setdefault(r["category"], []).append(r)
-    packed = {}
-    for cat, trees in grouped.items():
-        trees.sort(key=lambda r: r["tree"])
-        width = max(len(r["feature"]) for r in trees)
-        shape = (len(trees), width)
-        feat = np.full(shape, -1, dtype=np.int64)
-        thr = np.zeros(shape)
-        left = np.zeros(shape, dtype=np.int64)
-        right = np.zeros(shape, dtype=np.int64)
-        size = np.ones(shape)
-        for i, r in enumerate(trees):
-            n = len(r["feature"])
-            feat[i, :n] = r["feature"]
-            thr[i, :n] = r["threshold"]
-            left[i, :n] = r["left_child"]
-            right[i, :n] = r["right_child"]
-            size[i, :n] = r["size"]
-        packed[cat] = (int(trees[0]["psi"]), feat, thr, left, right, size)
-    return packed
-
-
-def score_matrix(x: np.ndarray, forest: tuple) -> np.ndarray:
-    """Raw isolation scores ``−2^(−mean path / c(ψ))`` of the rows of ``x``, all trees at once."""
-    psi, feat, thr, left, right, size = forest
-    m, n_trees = len(x), feat.shape[0]
-    trees = np.arange(n_trees)[None, :]
-    rows = np.arange(m)[:, None]
-    node = np.zeros((m, n_trees), dtype=np.int64)
-    depth = np.zeros((m, n_trees))
-    while True:
-        f = feat[trees, node]
-        inner = f >= 0
-        if not inner.any():
-            break
-        go_left = x[rows, np.maximum(f, 0)] <= thr[trees, node]
-        node = np.where(inner, np.where(go_left, left[trees, node], right[trees, node]), node)
-        depth += inner
-    path = depth + average_path_length(size[trees, node])
-    return -np.power(2.0, -path.mean(axis=1) / average_path_length(np.array([float(psi)]))[0])
-
-
-def raw_scores(scaled: DataFrame, forests: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def pack_forests(forests: DataFrame) -> DataFrame:
+    """``category, forest``: each category's trees as one block of bytes that ``PackedForest`` reads.
+
+    A tree's nodes are padded to the widest tree's. ``path`` is what a row that ends in a node has come: its
+    depth, and the expected rest for the rows left there.
+    """
+    ship_package(forests.sparkSession)
+
+    def pack(key: tuple, trees: pd.DataFrame) -> pd.DataFrame:
+        trees = trees.sort_values("tree")
+        shape = (len(trees), trees["feature"].map(len).max())
+        columns = {name: np.zeros(shape, kind) for name, kind in _NODE.items()}
+        for i, tree in enumerate(trees.itertuples()):
+            n, depth = len(tree.feature), np.zeros(len(tree.feature))
+            for node in range(n):  # a child always comes after its parent
+                if tree.feature[node] >= 0:
+                    depth[[tree.left_child[node], tree.right_child[node]]] = depth[node] + 1
+            here = np.arange(n)
+            leaf = np.asarray(tree.feature) < 0
+            columns["feature"][i, :n] = np.where(leaf, 0, tree.feature)
+            columns["threshold"][i, :n] = np.where(leaf, np.inf, tree.threshold)
+            columns["left"][i, :n] = np.where(leaf, here, tree.left_child)
+            columns["right"][i, :n] = np.where(leaf, here, tree.right_child)
+            columns["path"][i, :n] = depth + average_path_length(np.asarray(tree.size, float))
+        head = np.array([*shape, trees["psi"].iloc[0], max(1, math.ceil(math.log2(max(trees["psi"].iloc[0], 2))))], np.int64)
+        return pd.DataFrame({"category": [key[0]], "forest": [head.tobytes() + b"".join(c.tobytes() for c in columns.values())]})
+
+    return forests.groupBy("category").applyInPandas(pack, "category string, forest binary")
+
+
+#: Arrays of a packed forest. A leaf leads to itself, so every row takes the same number of steps.
+_NODE = {"threshold": np.float64, "path": np.float64, "feature": np.int32, "left": np.int32, "right": np.int32}
+
+
+class PackedForest:
+    """One category's trees, read from their block of bytes without copying it."""
+
+    def __init__(self, packed: bytes) -> None:
+        trees, width, self.psi, self.steps = np.frombuffer(packed, np.int64, 4)
+        at, self.width = 32, int(width)
+        for name, kind in _NODE.items():
+            setattr(self, name, np.frombuffer(packed, kind, trees * width, at))
+            at += trees * width * np.dtype(kind).itemsize
+        self.roots = np.arange(trees) * self.width
+
+    def score(self, x: np.ndarray) -> np.ndarray:
+        """Raw isolation scores ``−2^(−mean path / c(ψ))`` of the rows of ``x``, all trees at once."""
+        rows, node = np.arange(len(x))[:, None], np.broadcast_to(self.roots, (len(x), len(self.roots)))
+        for _ in range(self.steps):
+            left = x[rows, self.feature[node]] <= self.threshold[node]
+            node = self.roots + np.where(left, self.left[node], self.right[node])
+        return -np.power(2.0, -self.path[node].mean(axis=1) / average_path_length(np.array([float(self.psi)]))[0])
+
+
+class Forests:
+    """Forests ready for scoring: packed by tasks and broadcast in parts of bounded size, once for all the
+    tables that are scored with them."""
+
+    def __init__(self, forests: DataFrame) -> None:
+        spark = forests.sparkSession
+        packed = publish_version(spark, pack_forests(forests), "packed-forests")
+        self.parts = (packed.agg(F.sum(F.length("forest"))).first()[0] or 0) // MAX_BROADCAST_BYTES + 1
+        self.broadcasts = [spark.sparkContext.broadcast({r["category"]: bytes(r["forest"]) for r in packed.filter(self.part() == i).collect()})
+                           for i in range(self.parts)]
+
+    def part(self) -> Column:
+        """The broadcast that holds a row's category."""
+        return F.pmod(F.xxhash64("category"), F.lit(self.parts))
+
+
+def raw_scores(scaled: DataFrame, forests: DataFrame | Forests, keep: list[str] | None = None) -> DataFrame:
     """Raw isolation score of every row of ``scaled`` under its category's forest (NULL if none).
 
     ``keep`` names columns carried through unchanged (default: id and category), so callers need no
     join back to the scored rows.
     """
-    spark = scaled.sparkSession
-    ship_package(spark)
+    ship_package(scaled.sparkSession)
     keep = keep or ["id", "category"]
-    nodes = forests.agg(F.sum(F.size("feature")).alias("n")).first()["n"] or 0
-    passes = nodes // MAX_BROADCAST_NODES + 1
-    if passes > 1:
-        part = F.pmod(F.xxhash64("category"), F.lit(passes))
-        return reduce(DataFrame.union, [_score_part(scaled.filter(part == i), forests.filter(part == i), keep) for i in range(passes)])
-    return _score_part(scaled, forests, keep)
+    forests = forests if isinstance(forests, Forests) else Forests(forests)
+    source = scaled.select(*dict.fromkeys([*keep, "category", *FEATURE_COLUMNS]))
+    parts = [_score_part(source if forests.parts == 1 else source.filter(forests.part() == i), shared, keep) for i, shared in enumerate(forests.broadcasts)]
+    return reduce(DataFrame.union, parts)
 
 
-def _score_part(scaled: DataFrame, forests: DataFrame, keep: list[str]) -> DataFrame:
-    spark = scaled.sparkSession
-    shared = spark.sparkContext.broadcast(_forests_by_category(forests.collect()))
+def _score_part(scaled: DataFrame, shared: Broadcast, keep: list[str]) -> DataFrame:
     # Money columns cross to Python as whole cents: Arrow moves longs far cheaper than decimals.
     money = [f.name for f in scaled.select(*keep).schema.fields if isinstance(f.dataType, T.DecimalType)]
-    source = scaled.select(*[cents(F.col(c)).alias(c) if c in money else F.col(c) for c in dict.fromkeys(keep + ["category"])],
-                           *FEATURE_COLUMNS)
+    source = scaled.select(*[cents(F.col(c)).alias(c) if c in money else F.col(c) for c in scaled.columns])
     out_schema = T.StructType([*source.select(*keep).schema.fields, T.StructField("raw", T.DoubleType())])
-    # Scoring is CPU-bound Python, so its rows are always spread over all cores.
-    source = source.repartition(work_partitions(spark))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = shared.value
+        table: dict[str, PackedForest] = {}
         for pdf in batches:
-            out = np.full(len(pdf), np.nan)
-            cats = pdf["category"].to_numpy()
+            out, cats = np.full(len(pdf), np.nan), pdf["category"].to_numpy()
             x = pdf[FEATURE_COLUMNS].to_numpy(dtype=float)
             for cat in pd.unique(cats):
-                if cat not in table:
-                    continue
-                mask = cats == cat
-                out[mask] = score_matrix(x[mask], table[cat])
-            res = pdf[keep].copy()
-            res["raw"] = out
-            yield res
+                if cat in shared.value:
+                    if cat not in table:
+                        table[cat] = PackedForest(shared.value[cat])
+                    rows = np.flatnonzero(cats == cat)
+                    for some in np.array_split(rows, len(rows) // 4096 + 1):
+                        out[some] = table[cat].score(x[some])
+            yield pdf[keep].assign(raw=out)
 
     scored = source.mapInPandas(score, out_schema)
     return scored.select(*[money_from_cents(F.col(c)).alias(c) if c in money else F.col(c) for c in keep], "raw")

@@ -18,9 +18,9 @@ from vitrine.operators.features import (
 )
 from vitrine.operators.history import DEFAULT_AS_OF, enriched_history
 from vitrine.operators.isolation_forest import (
-    category_thresholds, fit_isolation_forests, label_scores, raw_scores, scoring_gates,
+    Forests, category_thresholds, fit_isolation_forests, label_scores, raw_scores, scoring_gates,
 )
-from vitrine.session import run_dir
+from vitrine.session import run_dir, work_partitions
 from vitrine.sources.tables import read_table
 from vitrine.sources.versions import VersionedTable
 
@@ -39,6 +39,20 @@ class ModelStore:
         self.divisors = VersionedTable(spark, f"{self.base}/coverage")
         self.features = VersionedTable(spark, f"{self.base}/features")
         self.scores = VersionedTable(spark, f"{self.base}/scores")
+        self._ready: tuple[int | None, Forests | None] = None, None
+
+    def ready_forests(self) -> Forests:
+        """The newest forests, packed and broadcast once for each version."""
+        version = self.forests.latest_version()
+        if self._ready[0] != version or self._ready[1] is None:
+            self._ready = version, Forests(self.forests.latest())
+        return self._ready[1]
+
+
+def spread_by_id(history: DataFrame) -> DataFrame:
+    """``history`` dealt out by id over all cores. Removing copies of rows needs this shuffle anyway; done here, it
+    also leaves the rows in enough parts for scoring, which is heavy on the processor, to take them where they lie."""
+    return history.repartition(work_partitions(history.sparkSession), "id")
 
 
 def scaled_features(history: DataFrame, products: DataFrame, store: ModelStore) -> DataFrame:
@@ -48,7 +62,7 @@ def scaled_features(history: DataFrame, products: DataFrame, store: ModelStore)
     divisor, the scaler, the forest sample and the scoring pass all read that table, so the
     history is de-duplicated and joined to the catalogue a single time (and lineage stops there).
     """
-    base = store.features.publish(with_offer_features(enriched_history(history, products)))
+    base = store.features.publish(with_offer_features(enriched_history(spread_by_id(history), products)))
     divisor = store.divisors.publish(coverage_divisor(base))
     features = with_store_coverage(base, divisor).withColumn("price_d", F.col("price").cast("double"))
     scaler = store.scalers.publish(fit_scaler(features))
@@ -67,9 +81,9 @@ def detect(history: DataFrame, products: DataFrame, store: ModelStore) -> DataFr
     later be scored against the same model.
     """
     scaled = scaled_features(history, products, store)
-    forests = trained_forests(scaled, store)
+    trained_forests(scaled, store)
     keep = ["id", "category", *SCORED_KEEP]
-    raw = store.scores.publish(raw_scores(scaled, forests, keep))
+    raw = store.scores.publish(raw_scores(scaled, store.ready_forests(), keep))
     gates = scoring_gates(scaled)
     thresholds = store.thresholds.publish(category_thresholds(raw).join(gates, "category", "right"))
     return label_scores(raw, thresholds, keep)
@@ -78,10 +92,10 @@ def detect(history: DataFrame, products: DataFrame, store: ModelStore) -> DataFr
 def score_new_offers(history: DataFrame, products: DataFrame, store: ModelStore) -> DataFrame:
     """Score new offers against the newest stored model (divisor, scalers, forests, thresholds)."""
     divisor = store.divisors.latest()
-    features = feature_rows(history, products, divisor)
+    features = feature_rows(spread_by_id(history), products, divisor)
     scaled = apply_scaler(features, store.scalers.latest())
     keep = ["id", "category", *SCORED_KEEP]
-    raw = raw_scores(scaled, store.forests.latest(), keep)
+    raw = raw_scores(scaled, store.ready_forests(), keep)
     return label_scores(raw, store.thresholds.latest(), keep)
 
 

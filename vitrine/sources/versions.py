@@ -17,7 +17,7 @@ from collections.abc import Iterable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from vitrine.session import run_dir
 
@@ -95,10 +95,11 @@ class PartitionedTable:
     that began before it still finds the files it knows.
     """
 
-    def __init__(self, spark: SparkSession, base: str, column: str, schema: str):
+    def __init__(self, spark: SparkSession, base: str, column: str, schema: str | StructType):
         self.spark, self.base, self.column = spark, base.rstrip("/"), column
-        self.columns = spark.createDataFrame([], schema).columns
-        self.schema = f"{schema}, v BIGINT, {column} STRING"
+        stored = spark.createDataFrame([], schema).schema
+        self.columns = stored.names
+        self.schema = StructType([*stored, StructField("v", LongType()), StructField(column, StringType())])
 
     def partitions(self) -> dict[str, int]:
         """The newest version of each partition, by the text of its value."""
@@ -114,18 +115,17 @@ class PartitionedTable:
             return self.spark.createDataFrame([], self.schema).select(*self.columns)
         return self.spark.read.schema(self.schema).option("basePath", self.base).parquet(*paths).select(*self.columns)
 
-    def replace(self, rows: DataFrame) -> list[str]:
+    def replace(self, rows: DataFrame, values: Iterable[object] | None = None) -> list[str]:
         """Write ``rows``, which hold ``column`` too, as the new content of the partitions they belong to;
-        returns those partitions."""
+        returns those partitions. A caller that knows them already names them in ``values``."""
         version = _next_version()
         path = f"{self.base}/v={version}"
         rows.select(*self.columns, F.col(self.column).cast("string").alias(self.column)).write.partitionBy(self.column).parquet(path)
-        written = read_or_empty(self.spark, path, f"{self.column} STRING").select(F.col(self.column).alias("value")).distinct()
-        entry = written.select("value", F.lit(version).alias("version")).coalesce(1).persist()
-        entry.write.mode("append").parquet(f"{self.base}/_log")
-        values = sorted(r["value"] for r in entry.collect())
-        entry.unpersist()
-        return values
+        if values is None:
+            values = [r[0] for r in read_or_empty(self.spark, path, f"{self.column} STRING").distinct().collect()]
+        entries = [(str(v), version) for v in values]
+        self.spark.createDataFrame(entries, "value STRING, version BIGINT").coalesce(1).write.mode("append").parquet(f"{self.base}/_log")
+        return sorted(v for v, _ in entries)
 
 
 def publish_version(spark: SparkSession, df: DataFrame, table: str, partition_by: list[str] | None = None, base: str | None = None) -> DataFrame:
