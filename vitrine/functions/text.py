@@ -41,7 +41,7 @@ def parse_price(text: Column) -> Column:
 
 def slug_pattern(host: str = DEFAULT_HOST) -> str:
     """Regex whose first group is the slug: the path after the host and its first segment."""
-    return re.escape(host) + r"/[^/]+/([^?]+)"
+    return re.escape(host) + r"/[^/?]+/([^?]+)"
 
 
 def slug_from_url(url: Column, host: str = DEFAULT_HOST) -> Column:

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -25,18 +26,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions.ranking import number_rows
+from vitrine.functions.trend import advice_of, change_pct, trend_of
 from vitrine.operators.alerts import pending_deals
 from vitrine.operators.history import DEFAULT_AS_OF, enriched_history
 from vitrine.operators.market import current_market
 from vitrine.session import run_dir, ship_package, work_partitions
 from vitrine.sources.tables import read_table
-from vitrine.sources.versions import VersionedTable
+from vitrine.sources.versions import VersionedTable, publish_version
 
 DEFAULT_DAYS = 30
+#: Day from which a backtest compares forecasts with what was observed.
+DEFAULT_CUTOFF = "2026-10-29"
 MILESTONES = (7, 14, 30, 60, 90)
 MIN_DAYS = 2
 WEEKLY_MIN_DAYS = 14
-TREND_PCT = 5.0
 CHANGEPOINT_PRIOR = 0.05
 N_CHANGEPOINTS = 25
 CHANGEPOINT_RANGE = 0.8
@@ -67,7 +70,7 @@ def as_of_date(as_of: str | dt.datetime | dt.date) -> Column:
 
 def daily_price_series(history: DataFrame, products: DataFrame) -> DataFrame:
     """Per product and calendar day: mean ``avg_price`` over rows with a positive mean, and rows."""
-    rows = enriched_history(history, products).filter(F.col("avg_price") > 0)
+    rows = enriched_history(history, products, ["product_id", "avg_price", "collected_at"]).filter(F.col("avg_price") > 0)
     return rows.groupBy("product_id", F.to_date("collected_at").alias("ds")).agg(
         F.avg(F.col("avg_price").cast("double")).alias("y"), F.count(F.lit(1)).alias("rows")
     )
@@ -158,10 +161,6 @@ def future_rows(forecast: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     return number_rows(fut, ["product_id"], [F.col("ds")], "position")
 
 
-def _change(price: Column, base: Column, digits: int) -> Column:
-    return F.round((price - base) / base * 100, digits)
-
-
 def forecast_milestones(forecast: DataFrame, current: DataFrame, days: int = DEFAULT_DAYS, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Forecast at 7, 14, 30, 60 and 90 future days (those within ``days`` and available), with
     values rounded to 2 decimals and the change against the current market mean."""
@@ -171,21 +170,7 @@ def forecast_milestones(forecast: DataFrame, current: DataFrame, days: int = DEF
     yhat = F.round("yhat", 2)
     return fut.join(cur, "product_id").select(
         "product_id", F.col("position").alias("day"), "ds", yhat.alias("yhat"), F.round("yhat_lower", 2).alias("yhat_lower"),
-        F.round("yhat_upper", 2).alias("yhat_upper"), _change(yhat, F.col("current"), 2).alias("change_pct"),
-    )
-
-
-def trend_of(change: Column) -> Column:
-    """'falling' below −5%, 'rising' above 5%, else 'stable'."""
-    return F.when(change < -TREND_PCT, "falling").when(change > TREND_PCT, "rising").otherwise("stable")
-
-
-def advice_of(change: Column, days: int) -> Column:
-    """Buying advice naming the size of the change and the horizon."""
-    return (
-        F.when(change < -TREND_PCT, F.format_string(f"Wait: the price should fall %s%% in {days} days", F.abs(change).cast("string")))
-        .when(change > TREND_PCT, F.format_string(f"Buy now: the price should rise %s%% in {days} days", change.cast("string")))
-        .otherwise(F.format_string(f"The price should hold steady over the next {days} days (%s%%)", change.cast("string")))
+        F.round("yhat_upper", 2).alias("yhat_upper"), change_pct(yhat, F.col("current"), 2).alias("change_pct"),
     )
 
 
@@ -205,7 +190,7 @@ def forecast_report(forecast: DataFrame, current: DataFrame, days: int = DEFAULT
     products = forecast.select("product_id").distinct()
     out = products.join(cur, "product_id").join(at_end, "product_id", "left").join(nested, "product_id", "left")
     last = F.element_at("milestones", -1)
-    end_change = _change(F.col("_end"), F.col("current_price"), 2)
+    end_change = change_pct(F.col("_end"), F.col("current_price"), 2)
     final = F.coalesce(F.col("_end"), last["yhat"], F.col("current_price"))
     change = F.when(F.col("_end").isNotNull(), end_change).otherwise(F.coalesce(last["change_pct"], F.lit(0.0)))
     return out.select(
@@ -215,12 +200,6 @@ def forecast_report(forecast: DataFrame, current: DataFrame, days: int = DEFAULT
     )
 
 
-#: Answers to "buy now or wait?" on alert cards, by the forecast change over the next month.
-INSIGHT_FALLING = "Likely cheaper next month (%s%%): waiting should pay off."
-INSIGHT_RISING = "Likely dearer next month (+%s%%): this is the better moment."
-INSIGHT_STABLE = "No real change expected next month (%s%%): buy when it suits you."
-
-
 def forecast_insight(forecast: DataFrame, deals: DataFrame, as_of: str = DEFAULT_AS_OF, horizon: int = 30, min_future: int = 7) -> DataFrame:
     """Trend insight per pending deal from a 30-day forecast against the deal's own mean.
 
@@ -232,19 +211,14 @@ def forecast_insight(forecast: DataFrame, deals: DataFrame, as_of: str = DEFAULT
         (F.col("n") >= min_future) & (F.col("position") == F.least(F.lit(horizon), F.col("n")))
     ).select("product_id", "yhat")
     base = deals.select("product_id", "anomaly_id", F.col("avg_price").cast("double").alias("base"))
-    change = _change(F.col("yhat"), F.col("base"), 1)
+    change = change_pct(F.col("yhat"), F.col("base"), 1)
     return base.join(pick, "product_id").select("product_id", "anomaly_id", change.alias("change_30d"), trend_of(change).alias("trend"))
 
 
-def insight_text(insights: DataFrame) -> DataFrame:
-    """The card sentence of each insight, keyed by product."""
-    c = F.col("change_30d").cast("string")
-    text = (
-        F.when(F.col("trend") == "falling", F.format_string(INSIGHT_FALLING, c))
-        .when(F.col("trend") == "rising", F.format_string(INSIGHT_RISING, c))
-        .otherwise(F.format_string(INSIGHT_STABLE, c))
-    )
-    return insights.select("product_id", text.alias("insight"))
+def outlook(forecast: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Per forecast product how many forecast days lie after ``as_of``, and the price of the last of them."""
+    future = forecast.filter(F.col("ds") > as_of_date(as_of))
+    return future.groupBy("product_id").agg(F.count(F.lit(1)).cast("int").alias("future_days"), F.max_by("yhat", "ds").alias("last_price"))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -361,17 +335,12 @@ def fit_forecasts(series: DataFrame) -> DataFrame:
     return spread.groupBy("product_id").applyInPandas(_fit_product, MODEL_SCHEMA)
 
 
-def predict_prices(models: DataFrame, days: int = DEFAULT_DAYS) -> DataFrame:
-    """Forecast rows of trained models for the ``days`` days after their last day.
+def predicted(rows: DataFrame) -> DataFrame:
+    """The forecast for each day ``ds`` of ``rows``, which hold a trained model's columns.
 
     Trend and weekly terms are column expressions; the 80% interval combines the noise with the
     variance of future slope changes, so bounds are repeatable and always bracket the estimate.
     """
-    _check_days(days)
-    trained = models.filter(F.col("status") == "trained")
-    rows = trained.select("*", F.explode(F.sequence(F.lit(1), F.lit(days))).alias("h")).withColumn(
-        "ds", F.date_add("last_day", F.col("h"))
-    )
     day = day_number(F.col("ds")).cast("double")
     t = (F.datediff("ds", "first_day").cast("double")) / F.col("t_scale")
     hinge = F.aggregate(
@@ -389,6 +358,68 @@ def predict_prices(models: DataFrame, days: int = DEFAULT_DAYS) -> DataFrame:
     return rows.select("product_id", "ds", yhat.alias("yhat"), (yhat - half).alias("yhat_lower"), (yhat + half).alias("yhat_upper"))
 
 
+def predict_prices(models: DataFrame, days: int = DEFAULT_DAYS) -> DataFrame:
+    """Forecast rows of trained models for the ``days`` days after their last day."""
+    _check_days(days)
+    trained = models.filter(F.col("status") == "trained")
+    return predicted(trained.withColumn("h", F.explode(F.sequence(F.lit(1), F.lit(days)))).withColumn("ds", F.date_add("last_day", F.col("h"))))
+
+
+def model_forecast_report(products: DataFrame, history: DataFrame, models: DataFrame, slugs: Sequence[str] | None = None,
+                          days: int = DEFAULT_DAYS, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Price outlook per catalogue product, or per product of ``slugs``, from stored trend ``models``.
+
+    Products without a model are 'untrained' and have no figures. The final price is the forecast ``days``
+    days ahead, else the last milestone's, else today's price. With ``slugs``, models and history are filtered
+    to these products' ids in the scan, so one product costs one model and its own offers.
+    """
+    chosen = products.select(F.col("id").alias("product_id"), "slug")
+    if slugs is not None:
+        chosen = chosen.filter(F.col("slug").isin(list(slugs)))
+        ids = [r["product_id"] for r in chosen.collect()]  # at most one per slug asked for
+        models, history, products = models.filter(F.col("product_id").isin(ids)), history.filter(F.col("product_id").isin(ids)), products.filter(F.col("id").isin(ids))
+    current = current_market(history, products).select("product_id", F.col("avg_price").alias("current_price"))
+    future = future_rows(predict_prices(models, days), as_of).filter(F.col("position").isin([*MILESTONES, days])).join(current, "product_id")
+    price = F.round("yhat", 2)
+    change = change_pct(price, F.col("current_price").cast("double"), 2)
+    day = F.struct(F.col("position").alias("day"), "ds", price.alias("yhat"), F.round("yhat_lower", 2).alias("yhat_lower"),
+                   F.round("yhat_upper", 2).alias("yhat_upper"), change.alias("change_pct"))
+    found = future.groupBy("product_id").agg(F.sort_array(F.collect_list(F.when(F.col("position").isin([m for m in MILESTONES if m <= days]), day))).alias("milestones"),
+                                             F.max(F.when(F.col("position") == days, day)).alias("end"))
+    trained = models.filter(F.col("status") == "trained").select("product_id", F.lit(True).alias("trained"))
+    rows = chosen.join(trained, "product_id", "left").join(current, "product_id", "left").join(found, "product_id", "left")
+    last = F.coalesce("end", F.try_element_at("milestones", F.lit(-1)))
+    final_change = F.when(F.col("trained"), F.coalesce(last["change_pct"], F.lit(0.0)))
+    none = F.array().cast("array<struct<day:int,ds:date,yhat:double,yhat_lower:double,yhat_upper:double,change_pct:double>>")
+    return rows.select(
+        "product_id", "slug", F.when(F.col("trained"), "trained").otherwise("untrained").alias("status"),
+        F.when(F.col("trained"), F.col("current_price")).alias("current_price"),
+        F.when(F.col("trained"), F.coalesce(last["yhat"], F.col("current_price").cast("double"))).alias("final_price"),
+        final_change.alias("change_pct"), trend_of(final_change).alias("trend"), F.when(F.col("trained"), F.coalesce("milestones", none)).alias("milestones"))
+
+
+def backtest_forecasts(series: DataFrame, products: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """How far forecasts made at ``cutoff`` miss the 30 days from it on, by category and distance.
+
+    Models see only days before the cutoff. The naive forecast, to compare with, repeats the last price before
+    it. Errors are mean absolute percentages over product days; ``inside_share`` is the share of days
+    within the 80% interval. ``band`` 7 is the first week, 14 the second, 30 the rest.
+    """
+    spark, cut = series.sparkSession, F.to_date(F.lit(str(cutoff)[:10]))
+    series = publish_version(spark, series.select("product_id", "ds", "y"), "daily-series")
+    before = series.filter(F.col("ds") < cut)
+    models = publish_version(spark, fit_forecasts(before), "backtest-models").filter(F.col("status") == "trained")
+    naive = before.groupBy("product_id").agg(F.max_by("y", "ds").alias("naive"))
+    observed = series.filter((F.col("ds") >= cut) & (F.col("ds") < F.date_add(cut, 30)))
+    forecast = predicted(observed.select("product_id", "ds").join(models, "product_id"))
+    rows = observed.join(forecast, ["product_id", "ds"]).join(naive, "product_id").join(products.select(F.col("id").alias("product_id"), "category"), "product_id")
+    ahead = F.datediff("ds", cut)
+    error = lambda c: F.avg(F.abs(F.col(c) - F.col("y")) / F.col("y") * 100)
+    return rows.groupBy("category", F.when(ahead < 7, 7).when(ahead < 14, 14).otherwise(30).alias("band")).agg(
+        F.count(F.lit(1)).alias("points"), F.count_distinct("product_id").alias("products"), error("naive").alias("naive_error"), error("yhat").alias("model_error"),
+        F.avg(F.col("y").between(F.col("yhat_lower"), F.col("yhat_upper")).cast("double")).alias("inside_share"))
+
+
 # ---------------------------------------------------------------------------------------------
 # Jobs over a folder of tables
 
@@ -470,6 +501,17 @@ def run_predict_prices(spark: SparkSession, root: str, days: int = DEFAULT_DAYS)
     return predict_prices(run_fit_forecasts(spark, root), days)
 
 
+def run_model_forecast_report(spark: SparkSession, root: str, slugs: Sequence[str] | None = None, days: int = DEFAULT_DAYS, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Train trend models for ``root`` and report every product's outlook from the stored model table."""
+    models = run_fit_forecasts(spark, root)
+    return model_forecast_report(read_table(spark, root, "products"), read_table(spark, root, "price_history"), models, slugs, days, as_of)
+
+
+def run_backtest_forecasts(spark: SparkSession, root: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """How far forecasts made at ``cutoff`` would have missed, from the tables in ``root``."""
+    return backtest_forecasts(_series(spark, root), read_table(spark, root, "products"), cutoff)
+
+
 def run_train_price_forecasts(spark: SparkSession, root: str) -> DataFrame:
     """Train trend models for the tables in ``root`` and report which products got one."""
     models = run_fit_forecasts(spark, root)

@@ -309,6 +309,6 @@ FROM category_map c, range(1, 3) g(page)
 WHERE c.category IN (SELECT category FROM category_map UNION SELECT '{EXTRA_DEFAULT_CATEGORY}')"""
 
 PRODUCT_SLUGS_SQL = r"""
-SELECT source, url, left(nullif(regexp_extract(url, 'comparador\.example/[^/]+/([^?]+)', 1), ''), 200) AS slug
+SELECT source, url, left(nullif(regexp_extract(url, 'comparador\.example/[^/?]+/([^?]+)', 1), ''), 200) AS slug
 FROM (SELECT DISTINCT 'page' AS source, url FROM product_pages
       UNION SELECT DISTINCT 'catalogue', permalink FROM products)"""

@@ -138,7 +138,7 @@ def price_lows(history: DataFrame, products: DataFrame) -> DataFrame:
 
 def store_vs_market(history: DataFrame, products: DataFrame) -> DataFrame:
     """Per store: offers, products, mean gap to the snapshot mean, and share of cheapest offers."""
-    rows = enriched_history(history, products).filter((F.col("avg_price") > 0) & F.col("store_name").isNotNull())
+    rows = enriched_history(history, products, ["product_id", "store_name", "price", "avg_price", "min_price"]).filter((F.col("avg_price") > 0) & F.col("store_name").isNotNull())
     p, a = F.col("price").cast("double"), F.col("avg_price").cast("double")
     return rows.groupBy("store_name").agg(
         F.count(F.lit(1)).alias("offers"),
@@ -169,7 +169,7 @@ def store_reliability(history: DataFrame, products: DataFrame) -> DataFrame:
     An offer more than 50% below its mean is most likely an instalment amount read as a price; one
     more than 30% above is an overpriced seller. Stores with a high share distort means and deals.
     """
-    rows = enriched_history(history, products).filter((F.col("avg_price") > 0) & F.col("store_name").isNotNull())
+    rows = enriched_history(history, products, ["store_name", "price", "avg_price"]).filter((F.col("avg_price") > 0) & F.col("store_name").isNotNull())
     p, a = F.col("price").cast("double"), F.col("avg_price").cast("double")
     gap = (p - a) / a * 100
     out = rows.groupBy("store_name").agg(
@@ -188,7 +188,7 @@ def store_price_leaders(history: DataFrame, products: DataFrame, top: int = 3) -
     snapshot is one page, so the window that finds it is bounded; the per-week ranking keeps
     ``top`` rows per group with a partial limit before the shuffle.
     """
-    rows = enriched_history(history, products).filter(F.col("store_name").isNotNull())
+    rows = enriched_history(history, products, ["product_id", "store_name", "price", "collected_at"]).filter(F.col("store_name").isNotNull())
     snap = Window.partitionBy("product_id", "collected_at")
     cheapest = rows.withColumn("_low", F.min("price").over(snap)).filter(F.col("price") == F.col("_low"))
     week = F.to_date(F.date_trunc("week", F.col("collected_at").cast("timestamp")))

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators.alerts import (
-    BATCH_SIZE, SENDER, batched_cards, apply_notifications, daily_digest, digest_messages, outbox_messages, sent_deal_ids,
+    BATCH_SIZE, INSIGHT_COLUMNS, SENDER, batched_cards, apply_notifications, daily_digest, digest_messages, outbox_messages, sent_deal_ids,
 )
+from vitrine.operators.forecast import outlook, predict_prices, run_fit_forecasts
 from vitrine.operators.history import DEFAULT_AS_OF
 from vitrine.session import run_dir
 from vitrine.sources.tables import ANOMALY_COLUMNS, read_table
@@ -66,10 +67,11 @@ class AlertStore:
 
 def alert_cycle(spark: SparkSession, anomalies: DataFrame, products: DataFrame, history: DataFrame, channels: DataFrame,
                 store: AlertStore, cycle: str, size: int = BATCH_SIZE, sender: str = SENDER,
-                insights: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+                outlook: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Run one cycle: write its outbox messages and log the sent deals, then publish the deal table
-    with flags derived from the log. Returns (numbered cards, outbox rows of the cycle, new deals)."""
-    batched = store.cards.publish(batched_cards(anomalies, products, history, channels, size, insights))
+    with flags derived from the log. With an ``outlook`` from stored forecasts, cards say where the price is
+    going. Returns (numbered cards, outbox rows of the cycle, new deals)."""
+    batched = store.cards.publish(batched_cards(anomalies, products, history, channels, size, outlook))
     outbox = store.append_outbox(outbox_messages(batched, sender), cycle, "alert")
     store.append_log(sent_deal_ids(outbox), cycle)
     deals = store.deals.publish(apply_notifications(anomalies.select(*ANOMALY_COLUMNS), store.log()))
@@ -109,6 +111,15 @@ def run_alert_outbox(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF)
     return outbox.select(*OUTBOX_COLUMNS)
 
 
+def run_card_insights(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """One alert cycle over ``root`` whose cards carry price trends, from trend models trained and stored
+    first; returns what each card says and from which figures."""
+    store = AlertStore(spark)
+    forecast = predict_prices(run_fit_forecasts(spark, root), 30)
+    alert_cycle(spark, *_inputs(spark, root), store, cycle=as_of, outlook=outlook(forecast, as_of))
+    return store.cards.latest().select("channel", "position", "kind", "product_id", *INSIGHT_COLUMNS)
+
+
 def run_mark_notified(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Notified flags after one alert cycle over ``root``, derived from the notification log."""
     store = AlertStore(spark)

@@ -15,13 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.operators.alerts import pending_deals
-from vitrine.operators.forecast import (
-    daily_price_series, fit_forecasts, forecast_insight, insight_text, predict_prices,
-)
+from vitrine.operators.forecast import daily_price_series, fit_forecasts, outlook, predict_prices
 from vitrine.operators.history import DEFAULT_AS_OF
 from vitrine.operators.ingest import discover_product_links
-from vitrine.operators.market import qualifying_offers
 from vitrine.plans.alerting import AlertStore, alert_cycle, digest_cycle
 from vitrine.plans.collect import IngestStore, collect_prices
 from vitrine.plans.detect import ModelStore, detect_anomalies
@@ -30,14 +26,6 @@ from vitrine.sources.tables import read_table
 from vitrine.sources.versions import VersionedTable
 
 
-def card_means(deals: DataFrame, products: DataFrame, history: DataFrame) -> DataFrame:
-    """The market mean on each product's card, which its forecast is compared with: that of its pending deal,
-    or else of its qualifying best offer."""
-    pending = pending_deals(deals, products).select("product_id", "anomaly_id", "avg_price")
-    offers = qualifying_offers(history, products).join(pending, "product_id", "left_anti")
-    return pending.unionByName(offers.select("product_id", F.lit(None).cast("long").alias("anomaly_id"), "avg_price"))
-
-
 def monitoring_cycle(spark: SparkSession, tables: dict[str, DataFrame], base: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Run one full cycle over ``tables`` writing under ``base``; returns (step, rows) counts."""
     ingest = IngestStore(spark, f"{base}/ingest")
@@ -55,12 +43,10 @@ def monitoring_cycle(spark: SparkSession, tables: dict[str, DataFrame], base: st
                              deals_table)
 
     models = VersionedTable(spark, f"{base}/forecast_models").publish(fit_forecasts(daily_price_series(history, products)))
-    forecast = predict_prices(models, 30)
-    insights = insight_text(forecast_insight(forecast, card_means(deals, products, history), as_of))
 
     alerts = AlertStore(spark, f"{base}/alerts", deals_table)
     cards, outbox, _flags = alert_cycle(spark, deals, products, history, tables["channels"], alerts, cycle=as_of,
-                                        insights=insights)
+                                        outlook=outlook(predict_prices(models, 30), as_of))
     digest = digest_cycle(spark, products, history, deals, tables["channels"], alerts, as_of, as_of)
     counts = [
         ("offers_appended", appended), ("pages_quarantined", quarantined), ("links_to_fetch", n_links),
