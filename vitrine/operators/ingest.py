@@ -106,10 +106,10 @@ def _valid_cards(cards) -> F.Column:
     return F.filter(priced, lambda c: c["price"] > 0)
 
 
-def page_rows(product_pages: DataFrame, host: str = DEFAULT_HOST) -> DataFrame:
-    """Every page row with its slug, parsed fields, valid offers and the reason it is unusable.
+def page_rows(product_pages: DataFrame, host: str = DEFAULT_HOST, cards_of_all: bool = False) -> DataFrame:
+    """Every page row with its slug, parsed fields, number of cards, valid offers and the reason it is unusable.
 
-    Only the html of pages with a slug is sent to the parser. ``reason`` is ``no_slug``, ``no_title`` or
+    Only the html of pages with a slug is sent to the parser, unless ``cards_of_all`` asks for every page's. ``reason`` is ``no_slug``, ``no_title`` or
     ``no_offer``, or NULL for a usable page. Already parsed rows are returned as they are, so a job
     can parse once, persist, and derive everything else from the result.
     """
@@ -117,9 +117,9 @@ def page_rows(product_pages: DataFrame, host: str = DEFAULT_HOST) -> DataFrame:
         return product_pages
     ship_package(product_pages.sparkSession)
     pages = product_pages.select(*PAGE_COLUMNS).withColumn("slug", slug_from_url(F.col("url"), host))
-    parsed = pages.withColumn("p", product_fields(F.when(F.col("slug").isNotNull(), F.col("html")))).select(
+    parsed = pages.withColumn("p", product_fields(F.col("html") if cards_of_all else F.when(F.col("slug").isNotNull(), F.col("html")))).select(
         *PAGE_COLUMNS, "slug", F.col("p.has_h1").alias("has_h1"), F.col("p.title").alias("title"),
-        F.col("p.thumbnail").alias("thumbnail"), _valid_cards(F.col("p.cards")).alias("offers"),
+        F.col("p.thumbnail").alias("thumbnail"), F.size("p.cards").alias("n_cards"), _valid_cards(F.col("p.cards")).alias("offers"),
     )
     reason = (
         F.when(F.col("slug").isNull(), "no_slug")
