@@ -6,7 +6,7 @@ import numpy as np
 import xxhash
 
 from tests.llm.rows import SCHEMA, documents
-from vitrine.llm import simhash
+from vitrine.llm import contamination, mixture, simhash
 
 
 def brute_fingerprint(text, n=3):
@@ -89,3 +89,12 @@ def test_one_of_each_group_stays(spark):
     assert kept.count() == groups
     empty = docs.limit(0)
     assert simhash.keep_one_of_each(empty).count() == 0
+
+
+def test_columns_named_like_internal_ones_stay(spark):
+    names = ["_id", "_text", "_size", "kept_id", "row", "trusted"]
+    docs = spark.createDataFrame([(i, " ".join(f"w{i}x{n}" for n in range(900)), "s", *names) for i in range(3)], f"doc_id long, text string, source string, {', '.join(f'{n} string' for n in names)}")
+    benchmark = spark.createDataFrame([("b", "other words")], "item_id string, text string")
+    for stage in (simhash.keep_one_of_each, lambda d: contamination.without_benchmark(d, benchmark), mixture.mixed_documents):
+        kept = stage(docs)
+        assert kept.columns == docs.columns and {tuple(r)[3:] for r in kept.collect()} == {tuple(names)}

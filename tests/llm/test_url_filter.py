@@ -1,5 +1,7 @@
 """Hosts, paths, rules and learned templates."""
 
+from pyspark.sql import functions as F
+
 from vitrine.llm import url_filter
 
 
@@ -49,3 +51,14 @@ def test_sections_keep_their_branches_however_many_there_are(spark):
     few, many = shares(1), shares(40)
     assert few == many
     assert many["/de/1"][1] > 0.8 and many["/fr/1"][1] < 0.3 and many["/en/1"] == ("/en/*", None) and many["/rare0/1"] == ("/*/*", None)
+
+
+def test_sections_nine_levels_down_are_told_apart(spark):
+    start = "https://{}/a/b/c/d/e/f/g/h/{}/page{}"
+    # Blocked and allowed hosts made up for the test; the judged host has no rule of its own.
+    rows = [(start.format(host, section, i),) for i in range(12) for host, section in (("blocked.example", "bad"), ("fine.example", "good"), ("other.example", "bad"), ("other.example", "good"))]
+    rows += [("https://other.example/" + "x/" * 300 + "end",)]
+    pages = spark.createDataFrame(rows, "url string").withColumn("page_id", F.monotonically_increasing_id())
+    found = url_filter.judge(pages, {"blocked.example/": "block", "fine.example/": "allow"}).filter("host = 'other.example'").collect()
+    verdicts = {(r.path.split("/")[9], r.verdict) for r in found}
+    assert verdicts == {("bad", "block"), ("good", "allow"), ("x", "allow")}

@@ -9,6 +9,8 @@ gathered in one place: ``turn`` and ``place`` sort a conversation's rows.
 from __future__ import annotations
 
 import json
+import math
+import re
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
@@ -20,10 +22,31 @@ from vitrine.llm.text import map_batches
 CALLS = ("conv_id long, turn long, place int, call_id string, name string, arguments string, errors array<string>, "
          "needs array<string>")
 _KINDS = {"string": str, "number": (int, float), "integer": int, "boolean": bool, "array": list, "object": dict, "null": type(None)}
+_HALVES = re.compile("[\ud800-\udfff]")
 #: Tools whose schemas are sent to every task at most.
 MAX_TOOLS = 100_000
 
 
+def _written(text: str) -> str:
+    """The text with halves of surrogate pairs, which UTF-8 can't hold, escaped as JSON does."""
+    return _HALVES.sub(lambda half: f"\\u{ord(half[0]):04x}", text)
+
+
+def _finite(number: str) -> float:
+    value = float(number)
+    if math.isinf(value):
+        raise OverflowError(number)
+    return value
+
+
+def parsed_schema(text: str | None) -> object:
+    """A tool's schema; without a readable one any arguments will do."""
+    try:
+        return json.loads(text or "{}")
+    except (ValueError, RecursionError):
+        return True
+
+
 def canonical(value: object) -> str:
     """JSON with sorted keys and no spaces; whole floats are written as integers."""
     def plain(x: object) -> object:
@@ -33,13 +56,19 @@ def canonical(value: object) -> str:
             return {k: plain(v) for k, v in x.items()}
         return [plain(v) for v in x] if isinstance(x, list) else x
 
-    return json.dumps(plain(value), sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    return _written(json.dumps(plain(value), sort_keys=True, separators=(",", ":"), ensure_ascii=False))
 
 
-def schema_errors(value: object, schema: Mapping, at: str = "arguments") -> list[str]:
-    """What breaks a JSON schema of types, enumerations, bounds, required and known properties, and items."""
+def schema_errors(value: object, schema: Mapping | bool, at: str = "arguments") -> list[str]:
+    """What breaks a JSON schema of types, enumerations, bounds, required and known properties, and items.
+
+    The schema ``true`` allows everything and ``false`` nothing. Types that JSON doesn't have allow everything.
+    """
+    if isinstance(schema, bool):
+        return [] if schema else [f"{at}: not allowed"]
     kinds = schema.get("type", [])
     kinds = [kinds] if isinstance(kinds, str) else kinds
+    kinds = kinds if all(k in _KINDS for k in kinds) else []
     is_a = lambda kind: isinstance(value, _KINDS[kind]) and (kind == "boolean" or not isinstance(value, bool)) or kind == "integer" and isinstance(value, float) and value.is_integer()
     if kinds and not any(map(is_a, kinds)):
         return [f"{at}: not of type {' or '.join(kinds)}"]
@@ -88,19 +117,27 @@ def checked_calls(calls: Sequence[Mapping | None] | None, schemas: Mapping[str,
 
     ``needs`` lists referenced calls outside the message. Of calls that share an id the first can be referred to.
     """
-    calls, parsed, errors = [c or {} for c in calls or []], [], []
+    calls, arguments, errors, refers = [c or {} for c in calls or []], [], [], []
     first = {c["id"]: i for i, c in reversed(list(enumerate(calls))) if c.get("id") is not None}
     for c in calls:
+        written, refs = None, set()
         try:
-            value = json.loads(c.get("arguments") or "{}", parse_constant=lambda x: x)
+            value = json.loads(c.get("arguments") or "{}", parse_constant=lambda x: x, parse_float=_finite)
+            written, refs = canonical(value), references(value)
             wrong = schema_errors(value, schemas[c["name"]]) if c.get("name") in schemas else ["unknown tool"]
-        except (ValueError, RecursionError):
-            value, wrong = None, ["arguments: not JSON"]
-        parsed.append(value)
-        errors.append(wrong + ["no id"] * (c.get("id") is None))
-    refers = [references(v) for v in parsed]
+        except RecursionError:
+            written, refs, wrong = None, set(), ["arguments: nested too deeply"]
+        except OverflowError:
+            wrong = ["arguments: a number is too large"]
+        except ValueError:
+            wrong = ["arguments: not JSON"]
+        except (AttributeError, TypeError):
+            wrong = ["schema: not a JSON schema"]
+        arguments.append(written)
+        refers.append({_written(r) for r in refs})
+        errors.append([_written(e) for e in wrong] + ["no id"] * (c.get("id") is None))
     order, stuck = ordered([{first[r] for r in refs if r in first} for refs in refers])
-    return [(calls[i].get("id"), calls[i].get("name"), None if parsed[i] is None else canonical(parsed[i]),
+    return [(calls[i].get("id"), calls[i].get("name"), arguments[i],
              errors[i] + ["refers to itself in a circle"] * (i in stuck), sorted(r for r in refers[i] if r not in first)) for i in order]
 
 
@@ -112,12 +149,13 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     with its result, or ``result`` for a result that no call asked for. The first call and the first
     result of an id belong together; later calls of the same id stay without result and say so in
     ``errors``, later results are kept as kind ``result``. Null ids are never joined. Messages without
-    text or calls give ``content`` null. Empty tables give no rows; other columns are ignored.
+    text or calls give ``content`` null. Arguments that are not JSON, nested too deeply or hold a number beyond
+    double precision are written as null and named in ``errors``. Empty tables give no rows; other columns are ignored.
     """
     known = tools.filter("name is not null").groupBy("name").agg(F.min("parameters").alias("parameters")).limit(MAX_TOOLS + 1).collect()
     if len(known) > MAX_TOOLS:
         raise ValueError(f"more than {MAX_TOOLS} tools")
-    schemas = {r.name: json.loads(r.parameters or "{}") for r in known}
+    schemas = {r.name: parsed_schema(r.parameters) for r in known}
 
     def check(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows = [(m["conv_id"], m["turn"], place, *call) for m in batch.to_pylist() for place, call in enumerate(checked_calls(m["tool_calls"], schemas), 1)]
@@ -150,9 +188,9 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
 
     def write(batch: pa.RecordBatch) -> pa.RecordBatch:
         def text(r: dict) -> str:
-            if r["kind"] == "call":
-                arguments = None if r["arguments"] is None else json.loads(r["arguments"])
-                return canonical({"role": r["role"], "tool_call": {"id": r["call_id"], "name": r["name"], "arguments": arguments}, "result": r["text"]})
+            if r["kind"] == "call":  # the arguments are canonical already
+                result, role, call_id, name = (canonical(r[c]) for c in ("text", "role", "call_id", "name"))
+                return f'{{"result":{result},"role":{role},"tool_call":{{"arguments":{r["arguments"] or "null"},"id":{call_id},"name":{name}}}}}'
             return canonical({"role": r["role"], "content": r["text"]} | ({"tool_call_id": r["call_id"]} if r["kind"] == "result" else {}))
 
         kept = batch.select(["conv_id", "turn", "place", "kind", "call_id", "errors"])

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm.text import keyed, read_table, stored, texts, word_codes
+from vitrine.llm.text import keeps_columns, keyed, read_table, stored, texts, word_codes
 from vitrine.session import ship_package
 
 #: Words that a passage must share with a benchmark item.
@@ -213,6 +213,7 @@ def run_contamination(spark: SparkSession, folder: str) -> DataFrame:
     return contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")).drop("spans", "text_key")
 
 
+@keeps_columns
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without those that repeat a benchmark window, all columns unchanged; rows with a null or
     repeated id are judged by their own text."""

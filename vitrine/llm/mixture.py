@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vitrine.llm.text import WORD, keyed, read_table, stored
+from vitrine.llm.text import WORD, keeps_columns, keyed, read_table, stored
 from vitrine.session import bounded_broadcast
 
 #: Weights of the sources in the order of their names, repeating.
@@ -95,6 +95,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, budget: float = BUD
     return start.select("doc_id", "size", "source_size", "target", sum((lap(n) for n in range(1, repeats)), lap(0)).alias("taken"), "text_key")
 
 
+@keeps_columns
 def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, budget: float = BUDGET, repeats: int = MAX_REPEATS, seed: int = SEED) -> DataFrame:
     """The mix itself: ``docs`` with every document as often as it is taken, the last one of a quota cut
     after the words that are. Columns are unchanged; ``n_chars``, if there, follows the text."""

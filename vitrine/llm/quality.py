@@ -128,7 +128,7 @@ def trusted_sample(labels: DataFrame, max_documents: int = TRUSTED_DOCUMENTS) ->
 
 def run_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Judge every document against documents labelled good."""
-    docs = read_table(spark, folder, "documents")
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
     sample = trusted_sample(read_table(spark, folder, "labels")).withColumn("trusted", F.lit(True))
     marked = docs.join(F.broadcast(sample), "doc_id", "left").select("text", F.coalesce("trusted", F.lit(False)).alias("trusted"))
     return judge(docs, log_ratios(marked))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm.components import connected_components
-from vitrine.llm.text import keyed, map_batches, read_table, stored, texts
+from vitrine.llm.text import keeps_columns, keyed, map_batches, read_table, stored, texts
 from vitrine.session import ship_package
 
 #: Fingerprints under one variant that are compared directly; more are first cut by finer variants.
@@ -167,6 +167,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> Dat
         (F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))).alias("keeper"))
 
 
+@keeps_columns
 def keep_one_of_each(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
     """``docs`` with one row of each group of near duplicates, all columns unchanged."""
     keepers = near_duplicates(docs, shingle, max_bits).filter("keeper").select(

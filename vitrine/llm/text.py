@@ -7,6 +7,7 @@ Texts travel as UTF-8 bytes. ``bytes.split()`` cuts at exactly the ASCII white s
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def keeps_columns(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let ``stage(docs, …)`` return all columns of ``docs`` whatever their names: those that begin with an
+    underscore, as the stage's own columns do, bear another name while it works."""
+    @wraps(stage)
+    def run(docs: DataFrame, *args: object, **options: object) -> DataFrame:
+        inner = {c: f"kept{c}" if c.startswith(("_", "kept")) else c for c in docs.columns}
+        outer = {new: c for c, new in inner.items()}
+        done = stage(docs.toDF(*inner.values()), *args, **options)
+        return done.toDF(*(outer.get(c, c) for c in done.columns))
+
+    return run
+
+
 def keyed(docs: DataFrame) -> DataFrame:
     """``docs`` with ``_id`` and ``_text``, which name a row by its id and its text even where ids are null
     or repeated; both are never null."""

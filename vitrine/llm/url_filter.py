@@ -25,8 +25,6 @@ RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block
 MIN_PAGES = 5
 #: Merged segments that a template's name spells out.
 NAMES_SHOWN = 16
-#: Segments told apart in a path; what follows the last counts as part of it.
-MAX_DEPTH = 8
 #: Labelled pages that the overall share weighs as much as, and the smoothed share above which templates are rejected.
 PRIOR_PAGES, MAX_BLOCKED = 4.0, 0.5
 #: Labelled pages that make a segment a branch and let it be compared, and the score from which two shares differ.
@@ -91,6 +89,13 @@ def domains_of(host: Column) -> Column:
     return F.array_distinct(F.concat(F.array(F.concat(host, F.lit("/"))), above))
 
 
+def paths_by_depth(paths: DataFrame) -> int:
+    """The number of segments that at least ``MIN_PAGES`` of the ``paths(depth)`` have; the most any has if there
+    are fewer paths."""
+    deepest = paths.orderBy(F.desc("depth")).limit(MIN_PAGES).agg(F.min("depth")).first()[0]
+    return deepest or 0
+
+
 def path_templates(pages: DataFrame) -> DataFrame:
     """The template of every distinct ``host, path`` of ``pages(host, path, blocked)``, with ``share``, its
     smoothed share of blocked pages. ``blocked`` is 1 or 0 for labelled pages, else null.
@@ -101,10 +106,12 @@ def path_templates(pages: DataFrame) -> DataFrame:
     """
     trimmed = F.regexp_replace(F.regexp_replace("path", "/+", "/"), "^/|/$", "")
     paths = pages.groupBy("host", "path").agg(F.count("blocked").alias("labelled"), F.coalesce(F.sum("blocked"), F.lit(0)).cast("long").alias("blocked"))
-    split = paths.withColumns({"segments": F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, "/", MAX_DEPTH)), "template": F.lit("")})
+    split = paths.withColumns({"segments": F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, "/")), "template": F.lit("")})
     state = stored(split.select("*", F.posexplode(domains_of(F.col("host"))).alias("distance", "domain")), "paths")
-    depth, labelled, blocked = state.filter("distance = 0").agg(F.max(F.size("segments")), F.sum("labelled"), F.sum("blocked")).first()
-    for level in range(depth or 0):
+    labelled, blocked = state.filter("distance = 0").agg(F.sum("labelled"), F.sum("blocked")).first()
+    # Where fewer paths go on than a branch needs, all that follows is variable.
+    deepest = paths_by_depth(split.select(F.size("segments").alias("depth")))
+    for level in range(deepest):
         inner = state.withColumn("segment", F.get("segments", F.lit(level)))
         below = F.sum((F.size("segments") > level + 1).cast("long"))  # the last segment names a page, not a section
         children = inner.filter("segment is not null").groupBy("domain", "template", "segment").agg(below.alias("pages"), F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"))
@@ -113,6 +120,8 @@ def path_templates(pages: DataFrame) -> DataFrame:
         names = _branch_names(children.filter(compared)).union(own)
         step = F.when(F.col("segment").isNull(), F.lit("")).otherwise(F.concat(F.lit("/"), F.coalesce("name", F.lit("*"))))
         state = stored(inner.join(names, ["domain", "template", "segment"], "left").withColumn("template", F.concat("template", step)).select(*state.columns), "paths")
+    rest = F.repeat(F.lit("/*"), F.greatest(F.lit(0), F.size("segments") - deepest))
+    state = state.withColumn("template", F.concat("template", rest))
     prior = min(MAX_BLOCKED, blocked / labelled) if labelled else 0.0
     share = (F.sum("blocked") + PRIOR_PAGES * prior) / (F.sum("labelled") + PRIOR_PAGES)
     known = state.groupBy("domain", "template").agg(share.alias("share"), F.sum("labelled").alias("evidence"))
