@@ -10,7 +10,7 @@ import pytest
 from vitrine.operators import features as X
 from vitrine.operators import ingest as I
 from vitrine.plans import collect as C
-from vitrine.plans import cycle, detect
+from vitrine.plans import alerting, detect
 from vitrine.sources.tables import SCHEMAS, empty_table, read_table
 
 T0 = dt.datetime(2026, 11, 29, 6)
@@ -83,9 +83,27 @@ def test_detected_deals_are_a_few_cheap_offers(spark, data_dir):
 
 
 def test_deals_and_best_offers_both_get_a_forecast(spark):
+    # Made up for the test: a deal on product 1, whose market has moved since, and a good offer in a category without deals.
     sixty, ninety, hundred = map(Decimal, ("60.00", "90.00", "100.00"))
-    products = spark.createDataFrame([(n, f"s{n}", "P", "tablets", None, None, T0, T0) for n in (1, 2, 3)], SCHEMAS["products"])
+    products = spark.createDataFrame([(n, f"s{n}", "P", "tablets" if n == 1 else "audio", "https://x/p", None, T0, T0) for n in (1, 2, 3)], SCHEMAS["products"])
     deals = spark.createDataFrame([(7, 1, "P", "s", sixty, ninety, -33.3, False, T0)], SCHEMAS["anomalies"])
     history = [(n, n, "s", low, hundred, low, hundred, 2, T0) for n, low in ((1, sixty), (2, sixty), (3, hundred))]
-    got = cycle.card_means(deals, products, spark.createDataFrame(history, SCHEMAS["price_history"])).collect()
-    assert sorted(map(tuple, got)) == [(1, 7, ninety), (2, None, hundred)]
+    channels = spark.createDataFrame([("canal", 1, None, ["tablets", "audio"])], SCHEMAS["channels"])
+    outlook = spark.createDataFrame([(n, 30, 80.0) for n in (1, 2, 3)], "product_id BIGINT, future_days INT, last_price DOUBLE")
+    store = alerting.AlertStore(spark)
+    alerting.alert_cycle(spark, deals, products, spark.createDataFrame(history, SCHEMAS["price_history"]), channels, store, "c", outlook=outlook)
+    got = store.cards.latest().select("product_id", "anomaly_id", "base_price", "change_30d", "trend").collect()
+    assert sorted(map(tuple, got)) == [(1, 7, ninety, -11.1, "falling"), (2, None, hundred, -20.0, "falling")]
+
+
+def test_pages_fetched_at_once_are_decided_by_the_smallest_html(spark):
+    # Pages made up for the test: the smallest html of "a" has no title, so the next one counts; "b" has an earlier page.
+    def page(slug, price, lead, fetched=T0):
+        return f"{SITE}/tablet/{slug}", "tablets", f"{lead}<h1>x</h1>" + _card(f"R$ {price},00"), T0, fetched
+
+    later = T0 + dt.timedelta(hours=1)
+    pages = [page("a", 30, "<i>3</i>"), page("a", 20, "<i>2</i>"), page("a", 20, "<i>2</i>"), page("b", 50, "<i>1</i>", later), page("b", 60, "<i>9</i>"),
+             (f"{SITE}/tablet/a", "tablets", "<i>1</i>" + _card("R$ 10,00"), T0, T0)]
+    got = I.market_stats(spark.createDataFrame(pages, SCHEMAS["product_pages"])).orderBy("slug").collect()
+    assert [(r["slug"], r["avg_price"], r["num_stores"]) for r in got] == [("a", Decimal("20.00"), 1), ("b", Decimal("60.00"), 1)]
+    assert I.dedupe_offers(spark.createDataFrame(pages[1:3], SCHEMAS["product_pages"])).count() == 1

@@ -19,7 +19,7 @@ from vitrine.functions.text import (
     DEFAULT_BASE_URL, DEFAULT_HOST, MAX_KEY_CHARS, UNKNOWN_STORE, absolute_link, parse_price, slug_from_url,
     strip_space,
 )
-from vitrine.session import ship_package
+from vitrine.session import bounded_broadcast, ship_package
 from vitrine.sources.html import listing_cards, product_fields
 from vitrine.sources.tables import read_table
 
@@ -183,8 +183,8 @@ def _dedupe_cards(offers) -> F.Column:
 
 
 def dedupe_offers(product_pages: DataFrame, host: str = DEFAULT_HOST) -> DataFrame:
-    """Per page row, the first offer of each distinct (store, price); exact repeated rows once."""
-    rows = page_rows(product_pages.dropDuplicates(PAGE_COLUMNS), host).filter(F.col("slug").isNotNull())
+    """Per page row, the first offer of each distinct (store, price); repeated rows fall together in the grouping."""
+    rows = page_rows(product_pages, host).filter(F.col("slug").isNotNull())
     one = rows.select(*PAGE_KEY, F.explode("offers").alias("o")).select(
         *PAGE_KEY, F.col("o.pos").alias("pos"), F.col("o.store_name").alias("store_name"), F.col("o.price").alias("price")
     )
@@ -193,13 +193,29 @@ def dedupe_offers(product_pages: DataFrame, host: str = DEFAULT_HOST) -> DataFra
     )
 
 
+def _html_of_ties(pages: DataFrame, product_pages: DataFrame, host: str) -> DataFrame:
+    """``pages`` with their html only where different pages of a snapshot were fetched at the same time.
+
+    Nothing else needs the html once a page is parsed, so the shuffle that picks a snapshot's page goes without
+    it. Ties are found from hashes of the unparsed pages.
+    """
+    key = ["slug", "collected_at", "fetched_at"]
+    hashed = product_pages.select(slug_from_url(F.col("url"), host).alias("slug"), *key[1:], F.xxhash64("html").alias("page"))
+    ties = hashed.filter(F.col("slug").isNotNull()).groupBy(*key).agg(F.min("page").alias("low"), F.max("page").alias("high")).filter("low <> high")
+    tied = bounded_broadcast(ties.select(*(F.col(c).alias(f"tied_{c}") for c in key)))
+    same = [F.col(c).eqNullSafe(F.col(f"tied_{c}")) for c in key]
+    html = F.when(F.col("tied_slug").isNotNull(), F.col("html"))
+    return pages.join(tied, same, "left").withColumn("html", html).drop(*(f"tied_{c}" for c in key))
+
+
 def snapshot_pages(product_pages: DataFrame, host: str = DEFAULT_HOST) -> DataFrame:
     """The deciding page of every snapshot (slug, collected_at): earliest fetched, then smallest html.
 
     Only usable pages (slug, ``h1``, a valid offer) count. The offers are de-duplicated per
     (store, price) and carry the snapshot statistics.
     """
-    winner = top_1(usable_pages(product_pages, host), ["slug", "collected_at"], [F.col("fetched_at").asc(), F.col("html").asc()])
+    usable = _html_of_ties(usable_pages(product_pages, host), product_pages, host)
+    winner = top_1(usable, ["slug", "collected_at"], [F.col("fetched_at").asc(), F.col("html").asc()])
     offers = _dedupe_cards(F.col("offers"))
     with_offers = winner.drop("html").withColumn("offers", offers)
     total = F.aggregate("offers", F.lit(0).cast("long"), lambda a, o: a + cents(o["price"]))
@@ -230,7 +246,8 @@ def snapshot_offers(snapshots: DataFrame) -> DataFrame:
 
 def product_category_conflicts(product_pages: DataFrame, products: DataFrame, host: str = DEFAULT_HOST) -> DataFrame:
     """Catalogue products whose pages were found under another category than their own."""
-    pages = extract_products(product_pages.dropDuplicates(PAGE_COLUMNS), host)
+    hashed = page_rows(product_pages, host).withColumn("html", F.sha2("html", 256))  # repeated rows are told by it
+    pages = extract_products(hashed.dropDuplicates(PAGE_COLUMNS), host)
     cat = products.select("slug", F.col("category").alias("catalogue_category"))
     return (
         pages.join(cat, "slug")
