@@ -33,16 +33,14 @@ def brute(rows, items):
 
 
 @pytest.mark.parametrize("pass_words", [contamination.PASS_WORDS, 60])
-def test_matches_brute_force(spark, monkeypatch, pass_words):
+def test_matches_brute_force(spark, pass_words):
     rows, rnd = documents(), random.Random(5)
     whole = [r[1] for r in rows if r[1] and len(r[1].split()) > 40]
     items = [(i, " ".join(rnd.choice(whole).split()[3 : 3 + rnd.randint(8, 30)])) for i in range(12)]
     items += [(50, "one"), (51, "ÉTÉ, two-words!"), (52, None), (53, ""), (None, "two words"), (1, items[0][1]), (54, "never seen words in a row")]
     rows.append((900, "x " + items[2][1].replace(" ", " , ") + " y", None, None, None, None))
-    real = contamination.benchmark_passes
-    monkeypatch.setattr(contamination, "benchmark_passes", lambda b: real(b, pass_words))
     docs, benchmark = spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(items, "item_id long, text string")
-    found = contamination.contamination(docs, benchmark).collect()
+    found = contamination.contamination(docs, benchmark, pass_words=pass_words).collect()
     expected = sorted(brute(rows, items))
     assert sorted((str(r.doc_id), r.n_words, r.n_hit, r.n_items, r.items_sha256, r.contaminated) for r in found) == expected
     kept = contamination.without_benchmark(docs, benchmark)

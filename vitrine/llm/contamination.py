@@ -25,8 +25,8 @@ from vitrine.session import ship_package
 
 #: Words that a passage must share with a benchmark item.
 WINDOW = 10
-#: Benchmark words looked up in one pass over the index; larger benchmarks take several passes.
-PASS_WORDS = 5_000_000
+#: Benchmark words looked up in one pass over the index, about 300 MB of windows; larger benchmarks take several passes.
+PASS_WORDS = 500_000
 #: Free places between two documents of a segment, more than any window can bridge.
 _GAP = 64
 _SEGMENT_BYTES = 8 << 20
@@ -178,25 +178,28 @@ def search(index: DataFrame, windows: Windows, slop: int = 2) -> DataFrame:
     return index.mapInArrow(run, MATCHES)
 
 
-def benchmark_passes(benchmark: DataFrame, pass_words: int = PASS_WORDS) -> Iterator[Windows]:
-    """The benchmark's windows in portions of bounded size; items without a text are passed over."""
+def benchmark_passes(benchmark: DataFrame, pass_words: int = PASS_WORDS) -> list[DataFrame]:
+    """The benchmark's items in portions of bounded size; items without a text are passed over."""
     items = benchmark.select(F.col("item_id").cast("string").alias("item"), F.col("text").cast("binary").alias("text")).filter("text is not null")
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     passes = size // (6 * pass_words) + 1
-    for n in range(passes):
-        yield Windows([(r.item, bytes(r.text)) for r in items.filter(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == n).collect()])
+    return [items.filter(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == n) for n in range(passes)]
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame, slop: int = 2) -> DataFrame:
+def contamination(docs: DataFrame, benchmark: DataFrame, slop: int = 2, pass_words: int = PASS_WORDS) -> DataFrame:
     """One row per row of ``docs(doc_id, text)`` with what it shares with ``benchmark(item_id, text)``.
 
     ``n_hit`` counts the words inside any occurrence of a window of ten consecutive item words (an
     item of fewer words is one window); ``n_items`` and ``items_sha256`` name the items with such
     windows; ``n_near_items`` counts items with a window whose words are at most ``slop`` places off.
     An item id that repeats is one item. An item without an id counts in ``n_hit`` and ``contaminated`` only. Null and empty texts share nothing; other columns are ignored.
+    A benchmark of more than ``pass_words`` words is searched in portions; each portion's matches are written before the next is
+    loaded, so the driver holds one at a time.
     """
     index = build_index(docs)
-    passes = [search(index, windows, slop) for windows in benchmark_passes(benchmark)]
+    portions = benchmark_passes(benchmark, pass_words)
+    found = lambda items: search(index, Windows([(r.item, bytes(r.text)) for r in items.collect()]), slop)
+    passes = [found(items) if len(portions) == 1 else stored(found(items), "benchmark-matches") for items in portions]
     together = passes[0] if len(passes) == 1 else reduce(DataFrame.union, passes).groupBy("segment", "place", "doc_id", "text_key", "n_words").agg(
         *(F.flatten(F.collect_list(c)).alias(c) for c in ("spans", "items", "near_items")))
     covered = F.aggregate(F.array_sort("spans"), F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).alias("stop")), lambda done, s: F.struct(
