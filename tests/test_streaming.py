@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 from pyspark.sql import functions as F
@@ -34,11 +35,11 @@ def test_stream_collect_equals_batch_after_restart(spark, sf001):
     store = C.IngestStore(spark, f"{tmp}/ingest")
     for i, chunk in enumerate(chunks[:2]):
         _write_chunk(spark, chunk, pages.schema, landing, i)
-    stream = S.table_stream(spark, f"{landing}/*", "product_pages")
+    stream = S.table_stream(spark, f"{landing}/*", "product_pages", max_files=1)
     S._run(S.stream_collect(stream, products, history, store, f"{tmp}/ckpt"))
     for i, chunk in enumerate(chunks[2:], start=2):
         _write_chunk(spark, chunk, pages.schema, landing, i)
-    S._run(S.stream_collect(S.table_stream(spark, f"{landing}/*", "product_pages"), products, history, store, f"{tmp}/ckpt"))
+    S._run(S.stream_collect(S.table_stream(spark, f"{landing}/*", "product_pages", max_files=1), products, history, store, f"{tmp}/ckpt"))
     got = sorted(tuple(r) for r in S.ingested_offers(store, products).collect())
     batch = C.collect_prices(spark, pages, products, history, C.IngestStore(spark, f"{tmp}/batch"))
     want = sorted(tuple(r) for r in batch.collect())
@@ -51,10 +52,10 @@ def test_stream_market_stats_equals_batch(spark, sf001):
     landing = f"{tmp}/pages"
     for i, chunk in enumerate(_land(pages, landing, "fetched_at", 3)):
         _write_chunk(spark, chunk, pages.schema, landing, i)
-    stream = S.table_stream(spark, f"{landing}/*", "product_pages")
+    stream = S.table_stream(spark, f"{landing}/*", "product_pages", max_files=1)
     S._run(S.stream_market_stats(stream, f"{tmp}/stats", f"{tmp}/ckpt"))
     # a restart with nothing new changes nothing
-    S._run(S.stream_market_stats(S.table_stream(spark, f"{landing}/*", "product_pages"), f"{tmp}/stats", f"{tmp}/ckpt"))
+    S._run(S.stream_market_stats(S.table_stream(spark, f"{landing}/*", "product_pages", max_files=1), f"{tmp}/stats", f"{tmp}/ckpt"))
     got = sorted(tuple(r) for r in S.emitted_stats(spark, f"{tmp}/stats").collect())
     want = sorted(tuple(r) for r in I.market_stats(pages).collect())
     assert got == want
@@ -67,11 +68,11 @@ def test_stream_offer_counts_equal_collection_summary(spark, sf001):
     chunks = _land(history, landing, "id", 3)
     for i, chunk in enumerate(chunks[:2]):
         _write_chunk(spark, chunk, history.schema, landing, i)
-    for q in S.stream_offer_counts(S.table_stream(spark, f"{landing}/*", "price_history"), f"{tmp}/counts"):
+    for q in S.stream_offer_counts(S.table_stream(spark, f"{landing}/*", "price_history", max_files=1), f"{tmp}/counts"):
         S._run(q)
     _write_chunk(spark, chunks[2], history.schema, landing, 2)
     _write_chunk(spark, chunks[0], history.schema, landing, 3)          # the first file arrives again
-    for q in S.stream_offer_counts(S.table_stream(spark, f"{landing}/*", "price_history"), f"{tmp}/counts"):
+    for q in S.stream_offer_counts(S.table_stream(spark, f"{landing}/*", "price_history", max_files=1), f"{tmp}/counts"):
         S._run(q)
     got = sorted(tuple(r) for r in S.offer_counts(spark, f"{tmp}/counts").collect())
     want = sorted(tuple(r) for r in H.collection_summary(history).select("run_start", "snapshots", "offers").collect())
@@ -88,7 +89,7 @@ def test_stream_alerts_announce_each_deal_once(spark, sf001):
     from vitrine.plans.alerting import AlertStore
 
     store = AlertStore(spark, f"{tmp}/alerts")
-    S._run(S.stream_alerts(S.table_stream(spark, f"{landing}/*", "anomalies"), products, history, channels, store, f"{tmp}/ckpt"))
+    S._run(S.stream_alerts(S.table_stream(spark, f"{landing}/*", "anomalies", max_files=1), products, history, channels, store, f"{tmp}/ckpt"))
     sent = store.outbox().select(F.explode("sent_ids").alias("id"))
     assert sent.count() == sent.distinct().count() > 0
     pending_before = anomalies.filter(~F.col("notified")).select("id")
@@ -104,7 +105,7 @@ def test_replayed_alert_cycle_sends_nothing_more(spark, sf001):
     _write_chunk(spark, anomalies.collect(), anomalies.schema, f"{tmp}/deals", 0)
     store, sent = AlertStore(spark, f"{tmp}/alerts"), []
     for checkpoint in ("first", "lost"):  # without its checkpoint the stream runs the same batch again
-        deals = S.table_stream(spark, f"{tmp}/deals/*", "anomalies")
+        deals = S.table_stream(spark, f"{tmp}/deals/*", "anomalies", max_files=1)
         S._run(S.stream_alerts(deals, products, history, channels, store, f"{tmp}/{checkpoint}"))
         sent.append(sorted(map(str, store.outbox().collect())))
     assert sent[0] == sent[1] != []
@@ -143,7 +144,7 @@ def test_stream_scoring_of_the_training_history_gives_the_batch_deals(spark, sf0
     landing = f"{tmp}/history"
     for i, chunk in enumerate(_land(history, landing, "id", 3)):
         _write_chunk(spark, chunk, history.schema, landing, i)
-    stream = S.table_stream(spark, f"{landing}/*", "price_history")
+    stream = S.table_stream(spark, f"{landing}/*", "price_history", max_files=1)
     S._run(S.stream_score_offers(stream, products, models, f"{tmp}/deals", f"{tmp}/ckpt"))
     got = sorted(r["id"] for r in spark.read.parquet(f"{tmp}/deals").collect())
     want = sorted(r["id"] for r in batch.collect())
@@ -163,3 +164,23 @@ def test_monitoring_cycle_runs_every_step(spark, data_dir):
     assert steps["offers_appended"] > 0 and steps["deals"] > 0 and steps["digest_messages"] > 0
     # the deal table itself carries the flags of the deals just sent
     assert VersionedTable(spark, f"{base}/anomalies").latest().filter("notified").count() > 0
+
+
+def test_a_backlog_of_many_files_is_one_micro_batch(spark, sf001):
+    tmp = tempfile.mkdtemp(prefix="vitrine-stream-")
+    read_table(spark, sf001, "price_history").repartition(6).write.parquet(f"{tmp}/history")
+    batches = []
+    stream = S.table_stream(spark, f"{tmp}/history", "price_history")
+    S._run(stream.writeStream.foreachBatch(lambda batch, n: batches.append(batch.count())).option(
+        "checkpointLocation", f"{tmp}/ckpt").trigger(availableNow=True).start())
+    assert batches == [read_table(spark, sf001, "price_history").count()]
+
+
+def test_replayed_counts_stay_and_late_copies_count_once(spark):
+    sink = tempfile.mkdtemp(prefix="vitrine-counts-")
+    rows = lambda *ids: spark.createDataFrame([(dt.datetime(2026, 6, day), i) for day, i in ids], "run_start TIMESTAMP_NTZ, id BIGINT")
+    parts = [rows((1, 1), (1, 2), (2, 3)), rows((2, 3), (2, 4), (1, 2), (1, 5))]
+    for n in (0, 1, 1, 0):
+        S.count_batch(parts[n], n, sink)
+    counts = spark.read.parquet(f"{sink}/counts").groupBy("run_start").agg(F.sum("n")).collect()
+    assert sorted((r[0].day, r[1]) for r in counts) == [(1, 3), (2, 2)]

@@ -3,12 +3,15 @@
 Each job reads a table as a file stream with a fixed schema and keeps its progress in a
 checkpoint. Jobs that write tables do it in ``foreachBatch`` with writes keyed by the batch or by
 natural keys, so a replayed micro-batch adds nothing and a restart resumes where it stopped.
-Counting keeps its state in the state store (``dropDuplicates`` feeding an aggregation), with no
-watermark: rows arriving days late still count in their own run.
+Counting keeps the keys it has counted in a table, not in executor memory, and forgets none: rows
+arriving days late still count in their own run.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,10 +34,14 @@ STATS_SCHEMA = (
 )
 
 
-def table_stream(spark: SparkSession, path: str, name: str, max_files: int = 1) -> DataFrame:
-    """Stream of table ``name`` from ``path`` (a folder of Parquet files or a glob), files in
-    arrival order, ``max_files`` per micro-batch."""
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files).parquet(path)
+def table_stream(spark: SparkSession, path: str, name: str, max_files: int | None = None) -> DataFrame:
+    """Stream of table ``name`` from ``path`` (a folder of Parquet files or a glob), files in arrival order.
+
+    A micro-batch takes all files that have arrived since the last one, or at most ``max_files`` of them. Every
+    micro-batch has fixed costs, so a limit makes a long backlog of small files slow.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name])
+    return (reader if max_files is None else reader.option("maxFilesPerTrigger", max_files)).parquet(path)
 
 
 def stored_table_path(root: str, name: str) -> str:
@@ -106,34 +113,47 @@ def emitted_stats(spark: SparkSession, sink: str) -> DataFrame:
 # Run counts
 
 
-def _count_stream(history: DataFrame, keys: list[str], name: str, sink: str, checkpoint: str) -> StreamingQuery:
-    counted = (
-        history.dropDuplicates(keys)
-        .withColumn("run_start", run_start(F.col("collected_at")))
-        .groupBy("run_start").agg(F.count(F.lit(1)).alias(name))
-    )
+def count_batch(batch: DataFrame, batch_id: int, sink: str) -> None:
+    """Add the keys of micro-batch ``batch_id``, rows of ``run_start`` and key columns, to the counts in ``sink``.
+
+    Keys counted by earlier batches are looked up among those of the batch's runs only. The batch has parts of its
+    own in both tables, which a replay rewrites with the same rows.
+    """
+    spark, keys = batch.sparkSession, batch.columns
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in batch.schema)
+    seen = read_or_empty(spark, f"{sink}/keys", f"{schema}, batch_id BIGINT").filter(F.col("batch_id") < batch_id)
+    fresh = batch.distinct()
+    if batch_id > 0:
+        first, last = batch.agg(F.min("run_start"), F.max("run_start")).first()
+        known = seen.filter(F.col("run_start").between(first, last) | F.col("run_start").isNull()).alias("known")
+        fresh = fresh.alias("fresh").join(known, reduce(and_, (F.col(f"fresh.{k}").eqNullSafe(F.col(f"known.{k}")) for k in keys)), "left_anti")
+    fresh.write.mode("overwrite").parquet(f"{sink}/keys/batch_id={batch_id}")
+    counted = spark.read.schema(batch.schema).parquet(f"{sink}/keys/batch_id={batch_id}").groupBy("run_start").agg(F.count(F.lit(1)).alias("n"))
+    counted.write.mode("overwrite").parquet(f"{sink}/counts/batch_id={batch_id}")
 
-    def publish(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(sink)
 
-    return counted.writeStream.outputMode("complete").foreachBatch(publish).option(
-        "checkpointLocation", checkpoint
-    ).trigger(availableNow=True).start()
+def _count_stream(history: DataFrame, keys: list[str], sink: str, checkpoint: str) -> StreamingQuery:
+    def count(batch: DataFrame, batch_id: int) -> None:
+        count_batch(batch, batch_id, sink)
+
+    rows = history.select(run_start(F.col("collected_at")).alias("run_start"), *keys)
+    return rows.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 def stream_offer_counts(history: DataFrame, base: str) -> list[StreamingQuery]:
     """Offers (distinct ids) and snapshots per run, kept current as history rows stream in."""
     return [
-        _count_stream(history, ["id"], "offers", f"{base}/offers", f"{base}/_checkpoint_offers"),
-        _count_stream(history, ["product_id", "collected_at"], "snapshots", f"{base}/snapshots",
-                      f"{base}/_checkpoint_snapshots"),
+        _count_stream(history, ["id"], f"{base}/offers", f"{base}/_checkpoint_offers"),
+        _count_stream(history, ["product_id", "collected_at"], f"{base}/snapshots", f"{base}/_checkpoint_snapshots"),
     ]
 
 
 def offer_counts(spark: SparkSession, base: str) -> DataFrame:
     """The current per-run counts written by ``stream_offer_counts``."""
-    offers = read_or_empty(spark, f"{base}/offers", "run_start TIMESTAMP_NTZ, offers BIGINT")
-    snaps = read_or_empty(spark, f"{base}/snapshots", "run_start TIMESTAMP_NTZ, snapshots BIGINT")
+    offers, snaps = (
+        read_or_empty(spark, f"{base}/{name}/counts", "run_start TIMESTAMP_NTZ, n BIGINT").groupBy("run_start").agg(F.sum("n").alias(name))
+        for name in ("offers", "snapshots")
+    )
     return snaps.join(offers, "run_start", "full").select(
         "run_start", F.coalesce("snapshots", F.lit(0)).alias("snapshots"), F.coalesce("offers", F.lit(0)).alias("offers")
     )
