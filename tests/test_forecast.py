@@ -105,3 +105,12 @@ def test_trend_advice_matches_reference_sql(spark, request, folder):
     for r in df.collect():
         word = {"falling": "fall", "rising": "rise", "stable": "steady"}[r["trend"]]
         assert word in r["advice"] and "30 days" in r["advice"]
+
+
+def test_models_solved_together_equal_models_solved_alone():
+    rng = np.random.default_rng(4)
+    series = [(np.arange(n) * 2 + 20_000, 100 + rng.normal(size=n).cumsum()) for n in (2, 9, 20, 40, 40, 60, 60, 60)]
+    together = FC.fit_trend_models([*series, (np.arange(40), np.full(40, np.nan))])
+    for fit, one in zip(together, series):  # the last one, without prices, spoils no other
+        alone = FC.fit_trend_models([one])[0]
+        assert all(fit[name] == pytest.approx(alone[name], abs=1e-9) for name in alone)

@@ -7,8 +7,8 @@ offer count; missing days stay missing). Two model families share the downstream
   ``regr_intercept``), a plain aggregate that needs no Python and whose results SQL can state exactly;
 * the **trend model** (Taylor and Letham, 2018 family): piecewise-linear trend with up to 25
   changepoints in the first 80% of the series under a Laplace(0.05) prior, plus a weekly Fourier
-  term of order 3 for series of 14 days or more. It is fitted per product with ``applyInPandas``
-  (one small group per product: one row per observed day) and predicted with column expressions.
+  term of order 3 for series of 14 days or more. It is fitted in Python tasks, many products at once,
+  and predicted with column expressions.
 
 Forecast rows are ``(product_id, ds, yhat, yhat_lower, yhat_upper)`` for the ``days`` days after the
 last observed day; milestones, reports and card insights count only rows after ``as_of``.
@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -53,6 +53,10 @@ MODEL_SCHEMA = (
     "fourier ARRAY<DOUBLE>, sigma DOUBLE, cp_rate DOUBLE, laplace_b DOUBLE, status STRING"
 )
 
+MODEL_COLUMNS = [column.split()[0] for column in MODEL_SCHEMA.split(", ")]
+#: Series whose models are solved at once, about 3 MB of matrices.
+FITTED_TOGETHER = 256
+
 
 def _check_days(days: int) -> None:
     if not 1 <= days <= 365:
@@ -237,102 +241,117 @@ def _fourier(days_since_epoch: np.ndarray, order: int) -> np.ndarray:
     return np.column_stack(cols) if cols else np.zeros((len(days_since_epoch), 0))
 
 
-def _lasso(X: np.ndarray, y: np.ndarray, penalized: np.ndarray, lam: float, iters: int = 3000, tol: float = 1e-12) -> np.ndarray:
-    """Minimise ½‖y − Xβ‖² + lam Σ_{penalized} |β_j| by accelerated proximal gradient (FISTA).
+def _lasso(G: np.ndarray, c: np.ndarray, start: np.ndarray, penalized: np.ndarray, lam: np.ndarray, iters: int = 3000, tol: float = 1e-12) -> np.ndarray:
+    """Minimise ½‖y − Xβ‖² + lam Σ_{penalized} |β_j| for many series at once by accelerated proximal gradient (FISTA).
 
-    Works on the Gram matrix, so each step is a small matrix-vector product whatever the series
-    length; unpenalised coefficients start from their least-squares values.
+    Works on each series' Gram matrix ``G = XᵀX`` and ``c = Xᵀy``, so a step is a small matrix-vector product
+    whatever the series length, and one NumPy call takes it for all series. A series that has converged is left as it is.
     """
-    G = X.T @ X
-    c = X.T @ y
-    step = 1.0 / max(np.linalg.eigvalsh(G).max(), 1e-12)
-    beta = np.zeros(X.shape[1])
-    free = ~penalized
-    if free.any():
-        beta[free] = np.linalg.lstsq(X[:, free], y, rcond=None)[0]
-    z, t = beta.copy(), 1.0
-    thresh = lam * step * penalized
+    step = 1.0 / np.maximum(np.linalg.eigvalsh(G).max(axis=1), 1e-12)[:, None]
+    thresh = lam[:, None] * step * penalized
+    out, live, done = start.copy(), np.arange(len(G)), np.zeros(len(G), dtype=bool)
+    beta, z, t = start, start, 1.0
     for _ in range(iters):
-        g = z - step * (G @ z - c)
+        g = z - step * (np.matmul(G, z[:, :, None])[:, :, 0] - c)
         new = np.sign(g) * np.maximum(np.abs(g) - thresh, 0.0)
         t_next = 0.5 * (1.0 + math.sqrt(1.0 + 4.0 * t * t))
-        z = new + ((t - 1.0) / t_next) * (new - beta)
-        done = np.max(np.abs(new - beta)) < tol
+        moved = new - beta
+        z = new + ((t - 1.0) / t_next) * moved
         beta, t = new, t_next
-        if done:
-            break
-    return beta
-
-
-def fit_trend_model(ds: np.ndarray, y: np.ndarray, weekly: bool, prior: float = CHANGEPOINT_PRIOR) -> dict:
-    """Fit the piecewise-linear trend (plus weekly term) to one product's daily series."""
-    order = np.argsort(ds)
-    ds, y = ds[order], y[order].astype(float)
-    day = (ds - np.datetime64(EPOCH, "D")).astype(np.int64).astype(float)
-    first, span = day[0], max(day[-1] - day[0], 1.0)
-    t = (day - first) / span
+        ended = ~done & (np.abs(moved).max(axis=1) < tol)
+        if ended.any():
+            out[live[ended]] = beta[ended]
+            done |= ended
+            if done.all():
+                return out
+            if 4 * done.sum() > len(done):
+                G, c, step, thresh, beta, z, live = (x[~done] for x in (G, c, step, thresh, beta, z, live))
+                done = np.zeros(len(live), dtype=bool)
+    out[live[~done]] = beta[~done]
+    return out
+
+
+def _design(day: np.ndarray, y: np.ndarray) -> dict:
+    """What the fit of one daily series needs: its scales, changepoints, regressors and their products."""
+    order = np.argsort(day)
+    day, y = day[order].astype(float), y[order].astype(float)
+    span = max(day[-1] - day[0], 1.0)
+    t = (day - day[0]) / span
     y_scale = float(np.max(np.abs(y))) or 1.0
-    ys = y / y_scale
-    n = len(ys)
+    ys, n = y / y_scale, len(y)
     hist = int(math.floor(n * CHANGEPOINT_RANGE))
     n_cp = max(0, min(N_CHANGEPOINTS, hist - 1))
     cps = t[np.linspace(0, hist - 1, n_cp + 1).round().astype(int)[1:]] if n_cp > 0 else np.zeros(0)
-    A = _changepoint_matrix(t, cps)
-    S = _fourier(day, FOURIER_ORDER) if weekly else np.zeros((n, 0))
-    X = np.column_stack([t, np.ones(n), A, S])
+    S = _fourier(day, FOURIER_ORDER) if n >= WEEKLY_MIN_DAYS else np.zeros((n, 0))
+    X = np.column_stack([t, np.ones(n), _changepoint_matrix(t, cps), S])
     penalized = np.zeros(X.shape[1], dtype=bool)
-    penalized[2 : 2 + len(cps)] = True
-    sigma = 0.0
-    for _ in range(2):
-        s2 = max(sigma, 1e-3) ** 2
-        beta = _lasso(X, ys, penalized, lam=s2 / prior)
-        resid = ys - X @ beta
-        sigma = float(np.sqrt(np.mean(resid**2))) if n > 2 else 0.0
-    sigma = max(sigma, 1e-4)
-    deltas = beta[2 : 2 + len(cps)]
-    b = float(np.mean(np.abs(deltas))) if len(deltas) else 0.0
-    return {
-        "k": float(beta[0]), "m": float(beta[1]), "changepoints": cps.tolist(), "deltas": deltas.tolist(),
-        "fourier": beta[2 + len(cps):].tolist(), "sigma": sigma, "cp_rate": float(len(cps)),
-        "laplace_b": b, "t_scale": float(span), "y_scale": y_scale,
-        "first_day": ds[0], "last_day": ds[-1],
-    }
-
-
-def _fit_product(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-    pid = int(key[0])
-    n = len(pdf)
-    ds = pd.to_datetime(pdf["ds"]).to_numpy().astype("datetime64[D]")
-    weekly = n >= WEEKLY_MIN_DAYS
-    row = {"product_id": pid, "n_days": n, "weekly": weekly, "first_day": None, "last_day": None,
-           "t_scale": None, "y_scale": None, "k": None, "m": None, "changepoints": None, "deltas": None,
-           "fourier": None, "sigma": None, "cp_rate": None, "laplace_b": None}
-    if n < MIN_DAYS:
-        row["status"] = "skipped"
-        row["last_day"] = pd.Timestamp(ds.max()).date()
-    else:
+    penalized[2 : 2 + n_cp] = True
+    start = np.zeros(X.shape[1])
+    start[~penalized] = np.linalg.lstsq(X[:, ~penalized], ys, rcond=None)[0]
+    return {"X": X, "ys": ys, "G": X.T @ X, "c": X.T @ ys, "start": start, "penalized": penalized, "cps": cps,
+            "t_scale": float(span), "y_scale": y_scale}
+
+
+def fit_trend_models(series: Sequence[tuple[np.ndarray, np.ndarray]], prior: float = CHANGEPOINT_PRIOR) -> list[dict | None]:
+    """Fit the piecewise-linear trend (plus weekly term) to each daily series of day numbers and prices.
+
+    Series with the same number of changepoints and terms are solved together. A series that can't be fitted gives None.
+    """
+    designs: list[dict | None] = []
+    alike: dict[tuple[int, int], list[int]] = {}
+    for i, (day, y) in enumerate(series):
         try:
-            fit = fit_trend_model(ds, pdf["y"].to_numpy(dtype=float), weekly)
-            row.update(fit)
-            row["first_day"] = pd.Timestamp(fit["first_day"]).date()
-            row["last_day"] = pd.Timestamp(fit["last_day"]).date()
-            row["status"] = "trained"
-        except Exception:
-            row["status"] = "failed"
-            row["last_day"] = pd.Timestamp(ds.max()).date()
-    return pd.DataFrame([row])
+            designs.append(_design(day, y))
+            alike.setdefault((len(designs[i]["cps"]), len(designs[i]["start"])), []).append(i)
+        except (np.linalg.LinAlgError, ValueError):
+            designs.append(None)
+    out: list[dict | None] = [None] * len(designs)
+    for (n_cp, _), members in alike.items():
+        group = [designs[i] for i in members]
+        G, c, start = (np.stack([d[name] for d in group]) for name in ("G", "c", "start"))
+        sigma = np.zeros(len(group))
+        for _ in range(2):
+            beta = _lasso(G, c, start, group[0]["penalized"], np.maximum(sigma, 1e-3) ** 2 / prior)
+            sigma = np.array([np.sqrt(np.mean((d["ys"] - d["X"] @ b) ** 2)) if len(d["ys"]) > 2 else 0.0 for d, b in zip(group, beta)])
+        for i, d, b, s in zip(members, group, beta, sigma):
+            deltas = b[2 : 2 + n_cp]
+            out[i] = {
+                "k": float(b[0]), "m": float(b[1]), "changepoints": d["cps"].tolist(), "deltas": deltas.tolist(),
+                "fourier": b[2 + n_cp :].tolist(), "sigma": max(float(s), 1e-4), "cp_rate": float(n_cp),
+                "laplace_b": float(np.mean(np.abs(deltas))) if n_cp else 0.0, "t_scale": d["t_scale"], "y_scale": d["y_scale"],
+            }
+    return out
+
+
+def _fit_products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Model-table rows of products, each a row with its observed ``days`` and their prices ``ys``."""
+    date = lambda day: dt.date(1970, 1, 1) + dt.timedelta(days=int(day))
+    for whole in batches:
+        for at in range(0, len(whole), FITTED_TOGETHER):
+            pdf = whole.iloc[at : at + FITTED_TOGETHER]
+            series = [(np.asarray(days), np.asarray(ys, dtype=float)) for days, ys in zip(pdf["days"], pdf["ys"])]
+            fits = iter(fit_trend_models([s for s in series if len(s[0]) >= MIN_DAYS]))
+            rows = []
+            for product_id, (days, _) in zip(pdf["product_id"], series):
+                fit = next(fits) if len(days) >= MIN_DAYS else None
+                status = "skipped" if len(days) < MIN_DAYS else "failed" if fit is None else "trained"
+                rows.append({**dict.fromkeys(MODEL_COLUMNS), "product_id": product_id, "n_days": len(days), "weekly": len(days) >= WEEKLY_MIN_DAYS,
+                             "first_day": date(days.min()) if fit else None, "last_day": date(days.max()), **(fit or {}), "status": status})
+            yield pd.DataFrame(rows)
 
 
 def fit_forecasts(series: DataFrame) -> DataFrame:
     """Fit the trend model to every product's daily series; one model-table row per product.
 
     ``status`` is 'trained', 'skipped' (under 2 days) or 'failed'; only trained rows carry
-    parameters. Groups hold one row per observed day of one product, so they stay small.
+    parameters. A product's row holds one price per observed day, so it stays small.
     """
     spark = series.sparkSession
     ship_package(spark)
-    spread = series.select("product_id", "ds", "y").repartition(work_partitions(spark), "product_id")
-    return spread.groupBy("product_id").applyInPandas(_fit_product, MODEL_SCHEMA)
+    spread = series.filter(F.col("ds").isNotNull()).select("product_id", F.struct(F.unix_date("ds").alias("day"), "y").alias("seen")).repartition(
+        work_partitions(spark), "product_id")
+    products = spread.groupBy("product_id").agg(F.sort_array(F.collect_list("seen")).alias("seen"))
+    return products.select("product_id", F.col("seen.day").alias("days"), F.col("seen.y").alias("ys")).mapInPandas(_fit_products, MODEL_SCHEMA)
 
 
 def predicted(rows: DataFrame) -> DataFrame:
