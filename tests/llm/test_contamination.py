@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.rows import SCHEMA, documents
@@ -55,3 +56,10 @@ def test_near_matches_and_empty_tables(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert contamination.contamination(docs, none).filter("contaminated").count() == 0
     assert contamination.contamination(docs.limit(0), none).count() == 0
+
+
+def test_index_segments_are_written_and_read_one_by_one(spark, monkeypatch):
+    monkeypatch.setattr(contamination, "_SEGMENT_BYTES", 10)
+    docs = spark.createDataFrame([(i, "some words") for i in range(6)], "doc_id long, text string").coalesce(1)
+    files = [pq.ParquetFile(f.removeprefix("file:").replace("///", "/")).metadata for f in contamination.build_index(docs).inputFiles()]
+    assert all(f.num_row_groups == f.num_rows for f in files) and max(f.num_rows for f in files) > 1

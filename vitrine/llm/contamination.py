@@ -77,7 +77,7 @@ def build_index(docs: DataFrame) -> DataFrame:
                 yield segment(number, ids, keys, held)
                 number += 1
 
-    return stored(docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text").mapInArrow(run, INDEX), "positional-index")
+    return stored(docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text").mapInArrow(run, INDEX), "positional-index", rows_at_once=1)
 
 
 class Windows:

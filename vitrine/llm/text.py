@@ -48,11 +48,15 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.withColumns({"_id": F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "_text": F.xxhash64("text")})
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, rows_at_once: int | None = None) -> DataFrame:
     """Write ``df`` once under the shared folder and read it back: a cut in the lineage that survives
-    the loss of any executor."""
+    the loss of any executor.
+
+    Parquet holds at least 100 rows in memory before it writes them, and reads thousands at once. For tables with
+    rows of megabytes, ``rows_at_once`` sets how many are held.
+    """
     path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    (df.write if rows_at_once is None else df.write.option("parquet.block.row.count.limit", rows_at_once)).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
