@@ -182,13 +182,21 @@ class PackedForest:
             setattr(self, name, np.frombuffer(packed, kind, trees * width, at))
             at += trees * width * np.dtype(kind).itemsize
         self.roots = np.arange(trees) * self.width
+        own = np.repeat(self.roots, self.width)
+        #: Both children of every node side by side, the right one first.
+        self.children = np.stack([self.right + own, self.left + own], axis=1).ravel()
+        self.column = self.feature.astype(np.int64)
 
     def score(self, x: np.ndarray) -> np.ndarray:
-        """Raw isolation scores ``−2^(−mean path / c(ψ))`` of the rows of ``x``, all trees at once."""
-        rows, node = np.arange(len(x))[:, None], np.broadcast_to(self.roots, (len(x), len(self.roots)))
-        for _ in range(self.steps):
-            left = x[rows, self.feature[node]] <= self.threshold[node]
-            node = self.roots + np.where(left, self.left[node], self.right[node])
+        """Raw isolation scores ``−2^(−mean path / c(ψ))`` of the rows of ``x``."""
+        values, first = np.ascontiguousarray(x).ravel(), np.arange(len(x)) * x.shape[1]
+        node = np.empty((len(x), len(self.roots)), np.int64)
+        for tree, root in enumerate(self.roots):  # one tree's nodes fit the processor's nearest cache
+            at = np.full(len(x), root)
+            for _ in range(self.steps):
+                left = values.take(first + self.column.take(at)) <= self.threshold.take(at)
+                at = self.children.take(2 * at + left)
+            node[:, tree] = at
         return -np.power(2.0, -self.path[node].mean(axis=1) / average_path_length(np.array([float(self.psi)]))[0])
 
 
