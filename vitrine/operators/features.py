@@ -66,9 +66,9 @@ def with_store_coverage(rows: DataFrame, divisor: DataFrame | None = None) -> Da
     ).drop("_m")
 
 
-def feature_rows(history: DataFrame, products: DataFrame, divisor: DataFrame | None = None) -> DataFrame:
-    """Enriched history with all four raw model features."""
-    rows = with_offer_features(enriched_history(history, products))
+def feature_rows(history: DataFrame, products: DataFrame, divisor: DataFrame | None = None, parts: int | None = None) -> DataFrame:
+    """Enriched history, in ``parts`` if given, with all four raw model features."""
+    rows = with_offer_features(enriched_history(history, products, parts=parts))
     return with_store_coverage(rows, divisor).withColumn("price_d", F.col("price").cast("double"))
 
 

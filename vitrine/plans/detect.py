@@ -49,20 +49,16 @@ class ModelStore:
         return self._ready[1]
 
 
-def spread_by_id(history: DataFrame) -> DataFrame:
-    """``history`` dealt out by id over all cores. Removing copies of rows needs this shuffle anyway; done here, it
-    also leaves the rows in enough parts for scoring, which is heavy on the processor, to take them where they lie."""
-    return history.repartition(work_partitions(history.sparkSession), "id")
-
-
 def scaled_features(history: DataFrame, products: DataFrame, store: ModelStore) -> DataFrame:
     """Z-scored features of every offer, with the coverage divisor and scaler written to ``store`` first.
 
     The enriched rows with their gap and spread features are written once to the model folder; the
     divisor, the scaler, the forest sample and the scoring pass all read that table, so the
-    history is de-duplicated and joined to the catalogue a single time (and lineage stops there).
+    history is de-duplicated and joined to the catalogue a single time (and lineage stops there). Its rows are dealt
+    out over all cores, so that scoring, which is heavy on the processor, takes them where they lie.
     """
-    base = store.features.publish(with_offer_features(enriched_history(spread_by_id(history), products)))
+    parts = work_partitions(history.sparkSession)
+    base = store.features.publish(with_offer_features(enriched_history(history, products, parts=parts)))
     divisor = store.divisors.publish(coverage_divisor(base))
     features = with_store_coverage(base, divisor).withColumn("price_d", F.col("price").cast("double"))
     scaler = store.scalers.publish(fit_scaler(features))
@@ -92,7 +88,7 @@ def detect(history: DataFrame, products: DataFrame, store: ModelStore) -> DataFr
 def score_new_offers(history: DataFrame, products: DataFrame, store: ModelStore) -> DataFrame:
     """Score new offers against the newest stored model (divisor, scalers, forests, thresholds)."""
     divisor = store.divisors.latest()
-    features = feature_rows(spread_by_id(history), products, divisor)
+    features = feature_rows(history, products, divisor, work_partitions(history.sparkSession))
     scaled = apply_scaler(features, store.scalers.latest())
     keep = ["id", "category", *SCORED_KEEP]
     raw = raw_scores(scaled, store.ready_forests(), keep)
