@@ -48,3 +48,8 @@ def test_page_health_adds_up(spark, sf001):
     assert [sum(r[c] for r in health) for c in ("no_slug", "no_title", "no_offer", "usable")] == [reasons[r] for r in ("no_slug", "no_title", "no_offer", None)]
     prices = [r["price"] for r in parse_prices(pages).collect()]
     assert sum(r["cards"] for r in health) == len(prices) and sum(r["priced_cards"] for r in health) == sum(p is not None and p > 0 for p in prices)
+
+
+def test_restoring_statistics_deals_the_history_out_by_snapshot_only(spark, sf001):
+    plan = checks.restore_snapshot_stats(read_table(spark, sf001, "price_history"))._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(product_id" in plan and "hashpartitioning(id" not in plan

@@ -55,9 +55,10 @@ def restore_snapshot_stats(history: DataFrame) -> DataFrame:
     """The history, one row per id, with missing snapshot statistics filled in and ``restored`` where one was.
 
     Stored figures never change, so repairing a repaired history changes nothing. Only snapshots with a gap are
-    grouped; the other rows are read, compared with these few, and written.
+    grouped; the other rows are read, compared with these few, and written. Rows are dealt out by snapshot once,
+    which serves to drop copies as well as to join.
     """
-    rows = history.select(*HISTORY_COLUMNS).distinct()
+    rows = history.select(*HISTORY_COLUMNS).repartition(*SNAPSHOT).distinct()
     gap: Column = F.greatest(*[F.col(c).isNull() for c in STATS])
     fills = missing_stats(rows.join(rows.filter(gap).select(*SNAPSHOT).distinct(), SNAPSHOT, "left_semi"))
     filled = [F.coalesce(c, f"new_{c}").alias(c) if c in STATS else F.col(c) for c in HISTORY_COLUMNS]
