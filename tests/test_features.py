@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -66,3 +68,8 @@ def test_constant_feature_is_exactly_zero(spark):
     rows = spark.range(0, 1000, 1, 7).select(F.lit("c").alias("category"), "id", *[F.lit(7 / 23).alias(raw) for raw in RAW_FEATURES.values()])
     scaled = apply_scaler(rows, fit_scaler(rows))
     assert {tuple(r) for r in scaled.select(*RAW_FEATURES).distinct().collect()} == {(0.0,) * len(RAW_FEATURES)}
+
+
+def test_copies_are_looked_for_after_dealing_rows_out_by_id(spark, sf001):
+    plan = X.run_offer_features(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(id#\d+L?, \d+\)", plan)
