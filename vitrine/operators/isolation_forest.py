@@ -172,32 +172,75 @@ def pack_forests(forests: DataFrame) -> DataFrame:
 _NODE = {"threshold": np.float64, "path": np.float64, "feature": np.int32, "left": np.int32, "right": np.int32}
 
 
+#: Rows scored at once in a task: every array operation has fixed costs, and a batch holds few rows of each category.
+SCORED_AT_ONCE = 1 << 16
+#: The lowest ``k`` of 64 bits, for every ``k``.
+_LOWEST = np.array([(1 << k) - 1 for k in range(65)], np.uint64)
+
+
 class PackedForest:
-    """One category's trees, read from their block of bytes without copying it."""
+    """One category's trees, made ready for scoring from their block of bytes.
+
+    A tree's leaves are numbered from left to right, one bit each. A row that goes right at a node can't end in the
+    leaves to the node's left. So the row ends in the leftmost leaf that none of its four features rules out, and what a
+    feature rules out depends only on how many of the tree's thresholds for it are below the row's value.
+    """
 
     def __init__(self, packed: bytes) -> None:
-        trees, width, self.psi, self.steps = np.frombuffer(packed, np.int64, 4)
-        at, self.width = 32, int(width)
+        trees, width, self.psi, _steps = (int(n) for n in np.frombuffer(packed, np.int64, 4))
+        at, nodes = 32, {}
         for name, kind in _NODE.items():
-            setattr(self, name, np.frombuffer(packed, kind, trees * width, at))
+            nodes[name] = np.frombuffer(packed, kind, trees * width, at).reshape(trees, width)
             at += trees * width * np.dtype(kind).itemsize
-        self.roots = np.arange(trees) * self.width
-        own = np.repeat(self.roots, self.width)
-        #: Both children of every node side by side, the right one first.
-        self.children = np.stack([self.right + own, self.left + own], axis=1).ravel()
-        self.column = self.feature.astype(np.int64)
+        inner = nodes["left"] != nodes["right"]
+        #: All thresholds of each feature, sorted: a value's place among them is looked up once for all trees.
+        self.thresholds = [np.sort(nodes["threshold"][inner & (nodes["feature"] == f)]) for f in range(len(FEATURE_COLUMNS))]
+        self.trees = [self._tree(*(nodes[name][i] for name in ("feature", "threshold", "left", "right", "path"))) for i in range(trees)]
+
+    def _tree(self, feature: np.ndarray, threshold: np.ndarray, left: np.ndarray, right: np.ndarray, path: np.ndarray) -> tuple[list, list, np.ndarray]:
+        """For each feature the place among the tree's own thresholds for every place among all, and the leaves
+        left at each of those, in words of 64 bits; then the leaves' paths."""
+        leaf = left == np.arange(len(left))
+        before = np.concatenate([[0], np.cumsum(leaf)])  # nodes are stored with a left branch before the right one
+        inner = np.flatnonzero(left != right)
+        inner = inner[np.argsort(threshold[inner])]
+        starts = np.arange(0, leaf.sum(), 64)[:, None]
+        places, remaining = [], []
+        for f, every in enumerate(self.thresholds):
+            own = inner[feature[inner] == f]
+            ruled_out = _LOWEST[np.clip(before[right[own]] - starts, 0, 64)] ^ _LOWEST[np.clip(before[left[own]] - starts, 0, 64)]
+            remaining.append(np.bitwise_and.accumulate(np.hstack([np.full_like(starts, _LOWEST[64], np.uint64), ~ruled_out]), axis=1))
+            places.append(np.searchsorted(threshold[own], np.append(every, np.inf)).astype(np.min_scalar_type(len(own))))
+        return places, remaining, path[leaf]
 
     def score(self, x: np.ndarray) -> np.ndarray:
         """Raw isolation scores ``−2^(−mean path / c(ψ))`` of the rows of ``x``."""
-        values, first = np.ascontiguousarray(x).ravel(), np.arange(len(x)) * x.shape[1]
-        node = np.empty((len(x), len(self.roots)), np.int64)
-        for tree, root in enumerate(self.roots):  # one tree's nodes fit the processor's nearest cache
-            at = np.full(len(x), root)
-            for _ in range(self.steps):
-                left = values.take(first + self.column.take(at)) <= self.threshold.take(at)
-                at = self.children.take(2 * at + left)
-            node[:, tree] = at
-        return -np.power(2.0, -self.path[node].mean(axis=1) / average_path_length(np.array([float(self.psi)]))[0])
+        among_all = [every.searchsorted(values) for every, values in zip(self.thresholds, np.ascontiguousarray(x.T))]
+        paths = np.empty((len(self.trees), len(x)))
+        for tree, (places, remaining, path) in enumerate(self.trees):
+            own = [place.take(at) for place, at in zip(places, among_all)]
+            end = np.zeros(len(x), np.int64)
+            for word in reversed(range(len(remaining[0]))):
+                leaves = remaining[0][word].take(own[0])
+                for masks, at in zip(remaining[1:], own[1:]):
+                    leaves &= masks[word].take(at)
+                _, lowest = np.frexp((leaves & (~leaves + np.uint64(1))).astype(float))
+                end = np.where(leaves != 0, lowest + (64 * word - 1), end)
+            paths[tree] = path.take(end)
+        return -np.power(2.0, -np.ascontiguousarray(paths.T).mean(axis=1) / average_path_length(np.array([float(self.psi)]))[0])
+
+
+def gathered(batches: Iterator[pd.DataFrame], rows: int = SCORED_AT_ONCE) -> Iterator[list[pd.DataFrame]]:
+    """The batches in lists of at least ``rows`` rows together, except for the last one."""
+    some, n = [], 0
+    for pdf in batches:
+        some.append(pdf)
+        n += len(pdf)
+        if n >= rows:
+            yield some
+            some, n = [], 0
+    if some:
+        yield some
 
 
 class Forests:
@@ -238,17 +281,19 @@ def _score_part(scaled: DataFrame, shared: Broadcast, keep: list[str]) -> DataFr
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         table: dict[str, PackedForest] = {}
-        for pdf in batches:
-            out, cats = np.full(len(pdf), np.nan), pdf["category"].to_numpy()
-            x = pdf[FEATURE_COLUMNS].to_numpy(dtype=float)
+        for some in gathered(batches):
+            cats = np.concatenate([pdf["category"].to_numpy() for pdf in some])
+            x = np.concatenate([pdf[FEATURE_COLUMNS].to_numpy(dtype=float) for pdf in some])
+            out = np.full(len(x), np.nan)
             for cat in pd.unique(cats):
                 if cat in shared.value:
                     if cat not in table:
                         table[cat] = PackedForest(shared.value[cat])
                     rows = np.flatnonzero(cats == cat)
-                    for some in np.array_split(rows, len(rows) // 4096 + 1):
-                        out[some] = table[cat].score(x[some])
-            yield pdf[keep].assign(raw=out)
+                    for part in np.array_split(rows, len(rows) // 4096 + 1):
+                        out[part] = table[cat].score(x[part])
+            for pdf, raw in zip(some, np.split(out, np.cumsum([len(pdf) for pdf in some])[:-1])):
+                yield pdf[keep].assign(raw=raw)
 
     scored = source.mapInPandas(score, out_schema)
     return scored.select(*[money_from_cents(F.col(c)).alias(c) if c in money else F.col(c) for c in keep], "raw")
