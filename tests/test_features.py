@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.oracle import assert_matches_sql, duck_rows
 from vitrine.operators import features as X
+from vitrine.operators import history as H
 
 CASES = [
     ("offer_features", X.run_offer_features, X.OFFER_FEATURES_SQL),
@@ -73,3 +74,14 @@ def test_constant_feature_is_exactly_zero(spark):
 def test_copies_are_looked_for_after_dealing_rows_out_by_id(spark, sf001):
     plan = X.run_offer_features(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"hashpartitioning\(id#\d+L?, \d+\)", plan)
+
+
+def test_a_long_history_is_dealt_into_more_parts(spark, monkeypatch):
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions")) + 3
+    history = spark.range(100 * parts).selectExpr("id", "id % 7 AS product_id", "id * 0.5 AS price")
+    products = spark.range(7).selectExpr("id", "'a title' AS title", "'a-slug' AS slug", "'tools' AS category")
+    monkeypatch.setattr(H, "ROWS_PER_TASK", 100)
+    for asked in (None, 2):
+        rows = H.enriched_history(history.union(history), products, ["id", "price"], asked)
+        assert rows.count() == 100 * parts
+        assert rows.select(F.spark_partition_id()).distinct().count() > parts

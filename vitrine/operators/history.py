@@ -25,17 +25,25 @@ DEFAULT_AS_OF = "2026-11-28 00:00:00"
 
 SNAPSHOT = ["product_id", "collected_at"]
 
+#: History rows that one task compares with each other at most, on average.
+ROWS_PER_TASK = 1_000_000
+
 
 def enriched_history(history: DataFrame, products: DataFrame, columns: Sequence[str] = HISTORY_COLUMNS, parts: int | None = None) -> DataFrame:
     """History rows (one per id) with their product's title, slug and category; orphans dropped.
 
     Exported copies of a row are identical, so comparing the ``columns`` asked for, the id among them, drops
     them by hashing; no sort is needed and no other column is read. Rows are dealt out by id first (into ``parts``, if
-    given): hardly any are copies, so hashing them where they are read would only hold a whole file in memory.
+    given): hardly any are copies, so hashing them where they are read would only hold a whole file in memory. A long
+    history is dealt into more parts, so that a task's memory does not grow with it.
     """
     dims = products.select(F.col("id").alias("product_id"), "title", "slug", "category")
     rows = history.select(*dict.fromkeys(["id", "product_id", *columns]))
-    rows = (rows.repartition("id") if parts is None else rows.repartition(parts, "id")).distinct()
+    needed = -(-history.count() // ROWS_PER_TASK)
+    if parts is not None or needed > int(history.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        rows = rows.repartition(max(parts or 1, needed), "id").distinct()
+    else:
+        rows = rows.repartition("id").distinct()
     return rows.join(dims, "product_id").select(*columns, "title", "slug", "category")
 
 
