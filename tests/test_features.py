@@ -85,3 +85,16 @@ def test_a_long_history_is_dealt_into_more_parts(spark, monkeypatch):
         rows = H.enriched_history(history.union(history), products, ["id", "price"], asked)
         assert rows.count() == 100 * parts
         assert rows.select(F.spark_partition_id()).distinct().count() > parts
+
+
+def test_the_history_is_not_sorted_to_join_a_large_catalogue(spark):
+    history = spark.range(100).selectExpr("id", "id % 7 AS product_id", "id * 0.5 AS price")
+    products = spark.range(7).selectExpr("id", "'a title' AS title", "'a-slug' AS slug", "'tools' AS category")
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the catalogue were too large for it
+    try:
+        rows = H.enriched_history(history, products, ["id", "price"])
+        assert rows.count() == 100
+        assert "SortMergeJoin" not in rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)

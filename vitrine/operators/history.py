@@ -16,7 +16,7 @@ from vitrine.functions.money import cents, mean_half_up
 from vitrine.functions.ranking import top_1
 from vitrine.functions.sqltext import cents_sql, mean_half_up_sql
 from vitrine.functions.time import hours_between, ntz_literal, run_start
-from vitrine.session import shared_dir, work_partitions
+from vitrine.session import bounded_broadcast, shared_dir, work_partitions
 from vitrine.sources.tables import HISTORY_COLUMNS, read_table
 from vitrine.sources.versions import publish_version
 
@@ -27,6 +27,8 @@ SNAPSHOT = ["product_id", "collected_at"]
 
 #: History rows that one task compares with each other at most, on average.
 ROWS_PER_TASK = 1_000_000
+#: Products up to which the catalogue is broadcast, so that the history is not sorted by product to be joined.
+CATALOGUE_ROWS = 500_000
 
 
 def enriched_history(history: DataFrame, products: DataFrame, columns: Sequence[str] = HISTORY_COLUMNS, parts: int | None = None) -> DataFrame:
@@ -44,7 +46,7 @@ def enriched_history(history: DataFrame, products: DataFrame, columns: Sequence[
         rows = rows.repartition(max(parts or 1, needed), "id").distinct()
     else:
         rows = rows.repartition("id").distinct()
-    return rows.join(dims, "product_id").select(*columns, "title", "slug", "category")
+    return rows.join(bounded_broadcast(dims, CATALOGUE_ROWS), "product_id").select(*columns, "title", "slug", "category")
 
 
 def dedupe_history(history: DataFrame) -> DataFrame:
